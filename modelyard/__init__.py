@@ -16,4 +16,13 @@ Layout:
 - ``streaming``: Structured Streaming versions of scoring and run metrics.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package run inside Spark tasks (Arrow-batched decoders,
+# stream batch handlers).  Pickling them by value means executors need not have
+# the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

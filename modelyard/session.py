@@ -11,16 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-import modelyard
-
-# Functions defined in this package run inside Spark tasks (Arrow-batched
-# decoders, stream batch handlers).  Pickling them by value means executors do
-# not need the package installed to run them.
-cloudpickle.register_pickle_by_value(modelyard)
-
 _CKPT_KEY = "spark.checkpoint.dir"
 
 
