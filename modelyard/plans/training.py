@@ -210,3 +210,88 @@ def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = model.transform(complete.select(KEY, *FEATURES))
     return scored.select(KEY, MD.margin().alias("margin"), MD.positive_probability().alias("probability"),
                          "prediction")
+
+
+# --- sweep experiment with run logging ---------------------------------------------------
+
+SWEEP_EXPERIMENT = "income-sweep"
+
+
+def _child_events(parent: str, run_name: str, param: str, value: float, metrics: dict,
+                  columns: list[str]) -> list[tuple]:
+    run_id = f"{parent}-{run_name}"
+    rows = [(param, None, float(value), None)]
+    names = {"auc_roc": "au_roc", "auc_pr": "au_prc", "tp": "truePositive", "fp": "falsePositive",
+             "tn": "trueNegative", "fn": "falseNegative"}
+    rows += [(names[k], None, float(metrics[k]) if metrics[k] is not None else None, None) for k in names]
+    rows += [("columns", i, None, c) for i, c in enumerate(columns)]
+    return [(SWEEP_EXPERIMENT, run_id, parent, name, idx, val, text) for name, idx, val, text in rows]
+
+
+def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression and tree sweeps on one split, each fit logged as a child run.
+
+    Encoders are fitted on the training rows only and the encoded features are
+    cached across the eight fits.  Every child logs its own parameter, metrics
+    and column list once under one parent run, and is saved as a whole
+    pipeline (encoders plus classifier).
+    """
+    from modelyard.operators.runs import append_run_events
+
+    out_dir = new_work_dir(spark, "income-sweep")
+    parent = f"sweep-{out_dir.rsplit('-', 1)[-1]}"
+    records = with_split(clean_records(spark, data_dir).drop("label"))
+    train_raw = records.where(F.col("split") == "train").drop("split")
+    test_raw = records.where(F.col("split") == "test").drop("split")
+    stages = FT.feature_stages(CATEGORICAL, NUMERIC, label_text_col=LABEL, handle_invalid="skip")
+    feature_model = Pipeline(stages=stages).fit(train_raw)
+    train = feature_model.transform(train_raw).select(KEY, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    test = feature_model.transform(test_raw).select(KEY, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        children = [(f"reg-{v}", "regParam", float(v), MD.logistic_regression(reg_param=float(v)))
+                    for v in REG_PARAMS]
+        children += [(f"maxd-{d}", "maxDepth", float(d), MD.decision_tree(d)) for d in MAX_DEPTHS]
+        scored = None
+        for name, _param, _value, estimator in children:
+            fitted = estimator.fit(train)
+            PipelineModel(stages=feature_model.stages + [fitted]).write().overwrite().save(
+                f"{out_dir}/models/{name}")
+            part = _scored_columns(fitted.transform(test)).withColumn("run_name", F.lit(name))
+            scored = part if scored is None else scored.unionByName(part)
+        metrics = {r["run_name"]: r.asDict() for r in evaluate(scored, ["run_name"]).collect()}
+    finally:
+        train.unpersist()
+        test.unpersist()
+    columns = [c for c in records.columns if c not in (KEY, "split")]
+    events = []
+    for name, param, value, _ in children:
+        events += _child_events(parent, name, param, value, metrics[name], columns)
+    logged_at = F.current_timestamp()
+    event_rows = spark.createDataFrame(
+        events, "experiment string, run_id string, parent_run_id string, name string, idx int, "
+                "value double, text string")
+    event_rows = event_rows.select(
+        F.xxhash64("run_id", "name", "idx").alias("event_id"), "experiment", "run_id", "parent_run_id",
+        "name", "idx", "value", "text", logged_at.alias("logged_at"))
+    append_run_events(spark, event_rows, f"{out_dir}/runs")
+    rows = [(name, param, value, metrics[name]["auc_roc"], metrics[name]["auc_pr"], metrics[name]["tp"],
+             metrics[name]["fp"], metrics[name]["tn"], metrics[name]["fn"]) for name, param, value, _ in children]
+    return spark.createDataFrame(
+        rows, "run_name string, param string, param_value double, auc_roc double, auc_pr double, "
+              "tp bigint, fp bigint, tn bigint, fn bigint")
+
+
+def save_and_reload(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Save the release model to ``model_path`` (replacing what is there), reload it and score.
+
+    Scores the test records with complete features, labelled or not, with the
+    reloaded model: record_id, probability of class 1 and prediction.
+    """
+    run = fit_release_model(spark, data_dir)
+    run.model.write().overwrite().save(model_path)
+    reloaded = PipelineModel.load(model_path)
+    prepared = with_split(prepared_records(census_records(spark, data_dir)))
+    complete = prepared.where((F.col("split") == "test")
+                              & (F.greatest(*[F.col(c).isNull() for c in FEATURES]) == F.lit(False)))
+    scored = reloaded.transform(complete.select(KEY, *FEATURES))
+    return scored.select(KEY, MD.positive_probability().alias("probability"), "prediction")
