@@ -125,3 +125,38 @@ def filter_by_property(store: DataFrame, name: str, value: str, show: list[str])
     """Entities whose property ``name`` equals ``value`` exactly (string comparison)."""
     hit = store.where(F.col("props").getItem(name) == F.lit(value))
     return hit.select("PartitionKey", "RowKey", *[F.col("props").getItem(p).alias(p) for p in show])
+
+
+# Reference SQL (DuckDB) of the entity store, used by the tests.  It replays the
+# rule per (key, batch): a key is stored by the first batch holding it exactly once.
+_OUTCOMES_SQL = """
+WITH w AS (SELECT DISTINCT ON (write_id) * FROM entity_writes),
+k AS (SELECT * FROM w WHERE "PartitionKey" IS NOT NULL AND "RowKey" IS NOT NULL),
+kb AS (SELECT "PartitionKey", "RowKey", batch_id, count(*) AS n FROM k GROUP BY ALL),
+fs AS (SELECT "PartitionKey", "RowKey", min(batch_id) AS stored_batch FROM kb WHERE n = 1 GROUP BY ALL),
+outcomes AS (
+  SELECT k.*, CASE WHEN kb.n > 1 THEN 'repeated_in_batch'
+                   WHEN k.batch_id > fs.stored_batch THEN 'already_stored' END AS reason
+  FROM k JOIN kb USING ("PartitionKey", "RowKey", batch_id)
+  LEFT JOIN fs USING ("PartitionKey", "RowKey")
+  UNION ALL
+  SELECT *, 'null_key' AS reason FROM w WHERE "PartitionKey" IS NULL OR "RowKey" IS NULL)
+"""
+
+ENTITY_INSERT_BATCHES_SQL = _OUTCOMES_SQL + """
+SELECT "PartitionKey", "RowKey", write_id, batch_id, props FROM outcomes WHERE reason IS NULL
+"""
+
+ENTITY_INSERT_REJECTS_SQL = _OUTCOMES_SQL + """
+SELECT write_id, batch_id, "PartitionKey", "RowKey", reason FROM outcomes WHERE reason IS NOT NULL
+"""
+
+ENTITY_FILTER_PRICE_SQL = _OUTCOMES_SQL + """
+SELECT "PartitionKey", "RowKey", props['text'] AS text, props['color'] AS color
+FROM outcomes WHERE reason IS NULL AND props['price'] = '5'
+"""
+
+ENTITY_GET_SQL = _OUTCOMES_SQL + """
+SELECT "PartitionKey", "RowKey", props FROM outcomes
+WHERE reason IS NULL AND "PartitionKey" = 'Car' AND "RowKey" = 'Voltara'
+"""

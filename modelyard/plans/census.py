@@ -169,3 +169,88 @@ def feature_table_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     order, categorical, numeric = auto_feature_roles(clean)
     model = FT.fit_features(clean, categorical, numeric, order=order)
     return FT.vector_entries(model.transform(clean), [KEY, "label"])
+
+
+# Reference SQL (DuckDB) stating what the census jobs return, used by the tests.
+_LABEL_TEXT = r"regexp_replace(trim(income), '\.$', '')"
+
+CENSUS_PROJECT_COLUMNS_SQL = "SELECT record_id, age, education_num, hours_per_week, income FROM census_rows"
+
+CENSUS_BAND_FILTER_SQL = f"""
+SELECT record_id, hours_per_week, {_LABEL_TEXT} AS income
+FROM census_rows WHERE hours_per_week > 65 AND hours_per_week < 69
+"""
+
+KEYED_RANDOM_SPLIT_SQL = """
+SELECT record_id,
+       CASE WHEN ('0x' || substr(md5('122423:' || record_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 < 0.7
+            THEN 'train' ELSE 'test' END AS split
+FROM census_rows
+"""
+
+LABEL_INDEX_SQL = f"""
+WITH t AS (SELECT {_LABEL_TEXT} AS income FROM census_rows WHERE income IS NOT NULL)
+SELECT income, count(*)::BIGINT AS n,
+       (row_number() OVER (ORDER BY count(*) DESC, income) - 1)::DOUBLE AS label
+FROM t GROUP BY income
+"""
+
+_CATEGORY_COUNTS_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT trim(workclass) AS workclass, trim(education) AS education,
+                  trim(marital_status) AS marital_status, trim(occupation) AS occupation,
+                  trim(relationship) AS relationship, trim(race) AS race, trim(sex) AS sex,
+                  trim(native_country) AS native_country FROM census_rows)
+  ON workclass, education, marital_status, occupation, relationship, race, sex, native_country
+  INTO NAME "column" VALUE value),
+counts AS (SELECT "column", value, count(*)::BIGINT AS n FROM long WHERE value IS NOT NULL GROUP BY ALL),
+indexed AS (
+  SELECT "column", value, n,
+         (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1)::INTEGER AS idx
+  FROM counts)
+"""
+
+CATEGORY_INDEX_SQL = _CATEGORY_COUNTS_SQL + 'SELECT "column", value, n, idx FROM indexed'
+
+_FEATURE_NULL = " OR ".join(f"{c} IS NULL" for c in FEATURES)
+
+_QUARANTINE_SQL = f"""
+SELECT *, CASE WHEN income IS NULL THEN 'null_label'
+               WHEN {_LABEL_TEXT} NOT IN ('<=50K', '>50K') THEN 'bad_label'
+               WHEN {_FEATURE_NULL} THEN 'null_feature' END AS reason
+FROM census_rows
+"""
+
+CENSUS_VALIDATE_QUARANTINE_SQL = f"SELECT record_id, reason FROM ({_QUARANTINE_SQL}) WHERE reason IS NOT NULL"
+
+CENSUS_CLEAN_TABLE_SQL = f"""
+SELECT record_id, {", ".join(f"trim({c}) AS {c}" if c in CATEGORICAL else c for c in FEATURES)},
+       {_LABEL_TEXT} AS income,
+       CASE WHEN {_LABEL_TEXT} = '>50K' THEN 1.0 ELSE 0.0 END::DOUBLE AS label
+FROM ({_QUARANTINE_SQL}) WHERE reason IS NULL
+"""
+
+ONE_HOT_SPARSE_SQL = _CATEGORY_COUNTS_SQL + """,
+sizes AS (SELECT "column", (count(*) - 1)::INTEGER AS size FROM indexed GROUP BY "column"),
+records AS (
+  UNPIVOT (SELECT record_id, trim(workclass) AS workclass, trim(education) AS education,
+                  trim(marital_status) AS marital_status, trim(occupation) AS occupation,
+                  trim(relationship) AS relationship, trim(race) AS race, trim(sex) AS sex,
+                  trim(native_country) AS native_country FROM census_rows)
+  ON workclass, education, marital_status, occupation, relationship, race, sex, native_country
+  INTO NAME "column" VALUE value)
+SELECT r.record_id, r."column", i.idx, s.size, CASE WHEN i.idx < s.size THEN i.idx END AS position
+FROM records r JOIN indexed i USING ("column", value) JOIN sizes s USING ("column")
+"""
+
+ASSEMBLE_FEATURES_SQL = " UNION ALL ".join(
+    f"SELECT record_id, {i}::INTEGER AS position, {c}::DOUBLE AS value FROM census_rows "
+    f"WHERE {' AND '.join(f'{n} IS NOT NULL' for n in NUMERIC)}"
+    for i, c in enumerate(NUMERIC))
+
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i}::INTEGER AS position, '{f.name}' AS name, '{f.dataType.simpleString()}' AS spark_type, "
+    f"count(*)::BIGINT AS n_rows, {len(CENSUS_SCHEMA.fields)}::INTEGER AS n_columns, "
+    f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS n_null FROM census_rows"
+    for i, f in enumerate(CENSUS_SCHEMA.fields))

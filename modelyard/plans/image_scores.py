@@ -99,7 +99,7 @@ FROM image_scores s LEFT JOIN class_names c ON c.class_idx = s.label
 """
 
 ONE_HOT_DENSE_LABELS_SQL = """
-SELECT score_id, label, list_transform(range(10), i -> CASE WHEN i = label THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS one_hot
+SELECT score_id, label, list_transform(range(10), lambda i: CASE WHEN i = label THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS one_hot
 FROM image_scores WHERE label IS NOT NULL
 """
 

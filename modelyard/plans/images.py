@@ -250,3 +250,25 @@ def classify_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     names = class_names(spark, data_dir).withColumnRenamed("class_idx", "predicted")
     out = scored.unionByName(failed).join(F.broadcast(names), "predicted", "left")
     return out.select("request_id", "status", "class_name")
+
+
+# Reference SQL (DuckDB) of the name-based image jobs, used by the tests.
+_NAMES_SQL = r"""
+WITH f AS (SELECT blob_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM image_blobs
+           WHERE NOT path LIKE '%.zip'),
+p AS (SELECT *, regexp_extract(file_name, '^([^_]+)_([0-9]+)\.png$', 1) AS word,
+             TRY_CAST(regexp_extract(file_name, '^([^_]+)_([0-9]+)\.png$', 2) AS INTEGER) AS n FROM f),
+named AS (SELECT p.*, c.class_name, c.class_idx FROM p LEFT JOIN class_names c ON c.class_name = p.word)
+"""
+
+PARSE_IMAGE_NAMES_SQL = _NAMES_SQL + """
+SELECT blob_id, file_name, CASE WHEN class_idx IS NOT NULL AND n IS NOT NULL THEN class_name END AS class_name,
+       CASE WHEN class_idx IS NOT NULL AND n IS NOT NULL THEN n END AS num,
+       class_idx IS NOT NULL AND n IS NOT NULL AS valid
+FROM named WHERE path LIKE '%.png'
+"""
+
+IMAGE_ORDINAL_SPLIT_SQL = _NAMES_SQL + """
+SELECT blob_id, class_name, n AS num, CASE WHEN n < 181 THEN 'train' ELSE 'test' END AS split
+FROM named WHERE class_idx IS NOT NULL AND n IS NOT NULL
+"""

@@ -141,3 +141,23 @@ def request_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = (F.unix_micros("first_received_at") - F.unix_micros("_sent_at")) / F.lit(1e6)
     return per.select("request_id", "n_rows", "n_deliveries", "first_received_at", "last_received_at",
                       delay.cast("double").alias("delay_seconds"))
+
+
+# Reference SQL (DuckDB) of the request-log reports, used by the tests.
+REQUEST_DELIVERY_AUDIT_SQL = """
+SELECT request_id, count(*)::BIGINT AS n_rows, count(DISTINCT received_at)::BIGINT AS n_deliveries,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       ((epoch_us(min(received_at)) - epoch_us(arg_min(sent_at, received_at))) / 1e6)::DOUBLE AS delay_seconds
+FROM score_requests GROUP BY request_id
+"""
+
+REQUEST_VOLUME_BY_MODEL_DAY_SQL = """
+WITH f AS (
+  SELECT request_id, arg_min(model_name, received_at) AS model_name, min(received_at) AS received_at,
+         arg_min(payload, received_at) AS payload
+  FROM score_requests GROUP BY request_id)
+SELECT model_name, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*)::BIGINT AS n_requests,
+       sum(CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'ARRAY'
+                THEN json_array_length(payload::JSON) ELSE 0 END)::BIGINT AS n_records
+FROM f GROUP BY ALL
+"""
