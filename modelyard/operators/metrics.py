@@ -127,7 +127,7 @@ def _areas_from_points(points: DataFrame, group_cols: Sequence[str]) -> DataFram
 
 
 def curve_areas(scored: DataFrame, group_cols: Sequence[str], score_col: str = "probability",
-                label_col: str = "label", num_bins: int = 0) -> DataFrame:
+                label_col: str = "label", num_bins: int = 0, num_parts: int | None = None) -> DataFrame:
     """Exact (``num_bins=0``) or binned areas under the ROC and PR curves per group.
 
     Distinct scores are ranked from highest to lowest; tied scores form one
@@ -135,11 +135,13 @@ def curve_areas(scored: DataFrame, group_cols: Sequence[str], score_col: str = "
     scores as bins, runs of ``n_distinct // num_bins`` consecutive scores are
     merged into one point, as Spark's evaluator does by default.
 
-    Returns ``group_cols + [n_pos, n_neg, auc_roc, auc_pr]``.
+    ``num_parts`` sets how many range slices carry the running totals (by
+    default the session's shuffle partitions).  Returns
+    ``group_cols + [n_pos, n_neg, auc_roc, auc_pr]``.
     """
     group_cols = list(group_cols)
     pts = score_points(scored, group_cols, score_col, label_col)
-    cum = running_totals(pts, group_cols, "score", ["pos", "neg"], descending=True)
+    cum = running_totals(pts, group_cols, "score", ["pos", "neg"], descending=True, num_parts=num_parts)
     if num_bins > 0:
         n_distinct = cum.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n_distinct"))
         grouping = F.floor(F.col("_n_distinct") / num_bins)

@@ -8,8 +8,6 @@ micro-batch of the stream.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +15,6 @@ from pyspark.sql import functions as F
 from modelyard.operators import models as MD
 from modelyard.operators.features import category_labels
 from modelyard.sources import requests as RQ
-from modelyard.sources.census import FEATURES
-
-ELEMENT_COLUMNS = ["request_id", "pos", "model_name", "received_at", "input", "status", "reason",
-                   "probability", "prediction"]
 
 
 def utc_date(ts: Column) -> Column:
@@ -28,86 +22,85 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-@dataclass
-class ScoredRequests:
-    """Per-request summary (payload reason, length) and per-element outcomes."""
-    requests: DataFrame
-    elements: DataFrame
+OUTCOME_COLUMNS = ["request_id", "pos", "model_name", "received_at", "payload_reason", "n_records",
+                   "input", "status", "reason", "probability", "prediction"]
 
 
-def score_payloads(requests: DataFrame, model: PipelineModel) -> ScoredRequests:
-    """Validate and score the payloads of distinct requests.
+def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
+    """Validate and score the payloads of distinct requests in one pass.
 
     ``requests`` has one row per request: request_id, model_name, received_at,
-    payload.  Elements are validated against the model's own category
-    vocabulary before scoring, so the model never drops or fails on a row.
+    payload.  The result has one row per array element (``status`` 'scored'
+    or 'rejected' with its ``reason``) and, for a payload that yields no
+    records, one row with ``pos`` NULL and its ``payload_reason``.  Elements
+    are validated against the model's own category vocabulary before scoring,
+    so the model never drops or fails on a row.
     """
     vocabulary = category_labels(model)
     parsed = requests.select("request_id", "model_name", "received_at",
                              RQ.parsed_payload(F.col("payload")).alias("_v"))
-    summary = parsed.select(
-        "request_id", "model_name", "received_at",
-        RQ.payload_reason(F.col("_v")).alias("reason"),
-        F.coalesce(F.size(RQ.payload_elements(F.col("_v"))), F.lit(0)).cast("int").alias("n_records"))
-    exploded = parsed.select(
+    rows = parsed.select(
         "request_id", "model_name", "received_at",
-        F.posexplode(RQ.payload_elements(F.col("_v"))).alias("pos", "element"))
-    checked = exploded.select(
+        RQ.payload_reason(F.col("_v")).alias("payload_reason"),
+        F.coalesce(F.size(RQ.payload_elements(F.col("_v"))), F.lit(0)).cast("int").alias("n_records"),
+        F.posexplode_outer(RQ.payload_elements(F.col("_v"))).alias("pos", "element"))
+    fields = rows.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "model_name", "received_at",
-        F.to_json(F.col("element")).alias("input"),
-        RQ.element_reason(F.col("element"), vocabulary).alias("reason"),
-        *RQ.typed_fields(F.col("element")))
-    valid = checked.where(F.col("reason").isNull())
+        "payload_reason", "n_records", F.to_json(F.col("element")).alias("input"),
+        RQ.element_fields(F.col("element")).alias("_fields"))
+    checked = fields.select(
+        *[c for c in fields.columns if c != "_fields"],
+        F.when(F.col("pos").isNotNull(), RQ.element_reason(F.col("_fields"), vocabulary)).alias("reason"),
+        *RQ.typed_fields(F.col("_fields")))
+    valid = checked.where(F.col("pos").isNotNull() & F.col("reason").isNull())
     scored = model.transform(valid).select(
-        "request_id", "pos", "model_name", "received_at", "input",
-        F.lit("scored").alias("status"), F.lit(None).cast("string").alias("reason"),
+        *OUTCOME_COLUMNS[:7], F.lit("scored").alias("status"), F.lit(None).cast("string").alias("reason"),
         MD.positive_probability().alias("probability"), F.col("prediction"))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "request_id", "pos", "model_name", "received_at", "input",
-        F.lit("rejected").alias("status"), "reason",
+    others = checked.where(F.col("pos").isNull() | F.col("reason").isNotNull()).select(
+        *OUTCOME_COLUMNS[:7],
+        F.when(F.col("pos").isNotNull(), F.lit("rejected")).alias("status"), "reason",
         F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"))
-    return ScoredRequests(summary, scored.unionByName(rejected).select(*ELEMENT_COLUMNS))
+    return scored.unionByName(others).select(*OUTCOME_COLUMNS)
 
 
-def request_results(summary: DataFrame, elements: DataFrame) -> DataFrame:
+def request_results(outcomes: DataFrame) -> DataFrame:
     """One result document per request.
 
     ``{"result": "p0,p1,..."}`` joins predictions in position order with an
     empty slot per rejected element; a payload that yields no records gives
-    ``{"error": "<reason>"}``.  Each request's elements come from one payload,
-    so every group is bounded by the size of a single request.
+    ``{"error": "<reason>"}``.  Each request's rows come from one payload, so
+    every group is bounded by the size of a single request.
     """
     slot = F.when(F.col("status") == "scored", F.col("prediction").cast("string")).otherwise(F.lit(""))
-    grouped = elements.groupBy("request_id").agg(
+    grouped = outcomes.groupBy("request_id").agg(
         F.first("model_name").alias("model_name"),
-        F.count(F.lit(1)).cast("int").alias("n_records"),
+        F.first("payload_reason", ignorenulls=True).alias("_payload_reason"),
+        F.count_if(F.col("pos").isNotNull()).cast("int").alias("n_records"),
         F.count_if(F.col("status") == "rejected").cast("int").alias("n_rejected"),
-        F.sort_array(F.collect_list(F.struct(F.col("pos"), slot.alias("slot")))).alias("_slots"))
-    ok = grouped.select(
-        "request_id", "model_name", "n_records", "n_rejected",
-        F.concat(F.lit('{"result": "'), F.array_join(F.col("_slots.slot"), ","), F.lit('"}')).alias("result"))
-    failed = summary.where(F.col("reason").isNotNull()).select(
-        "request_id", "model_name", F.lit(0).alias("n_records"), F.lit(0).alias("n_rejected"),
-        F.concat(F.lit('{"error": "'), F.col("reason"), F.lit('"}')).alias("result"))
-    return ok.unionByName(failed)
+        F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(),
+                                           F.struct(F.col("pos"), slot.alias("slot"))))).alias("_slots"))
+    result = F.when(F.col("_payload_reason").isNotNull(),
+                    F.concat(F.lit('{"error": "'), F.col("_payload_reason"), F.lit('"}'))).otherwise(
+        F.concat(F.lit('{"result": "'), F.array_join(F.col("_slots.slot"), ","), F.lit('"}')))
+    return grouped.select("request_id", "model_name", "n_records", "n_rejected", result.alias("result"))
 
 
-def request_rejects(summary: DataFrame, elements: DataFrame) -> DataFrame:
+def request_rejects(outcomes: DataFrame) -> DataFrame:
     """Every payload or element that cannot be scored: request_id, pos, reason."""
-    whole = summary.where(F.col("reason").isNotNull()).select(
-        "request_id", F.lit(None).cast("int").alias("pos"), "reason")
-    parts = elements.where(F.col("status") == "rejected").select("request_id", "pos", "reason")
-    return whole.unionByName(parts)
+    refused = outcomes.where(F.col("payload_reason").isNotNull() | (F.col("status") == "rejected"))
+    return refused.select("request_id", "pos", F.coalesce("payload_reason", "reason").alias("reason"))
 
 
-def audit_inputs(elements: DataFrame) -> DataFrame:
+def audit_inputs(outcomes: DataFrame) -> DataFrame:
     """Audit rows of inputs, keyed by (request_id, pos), with partition columns."""
+    elements = outcomes.where(F.col("pos").isNotNull())
     return elements.select("request_id", "pos", "model_name", "received_at", "input",
                            utc_date(F.col("received_at")).alias("day"))
 
 
-def audit_predictions(elements: DataFrame) -> DataFrame:
+def audit_predictions(outcomes: DataFrame) -> DataFrame:
     """Audit rows of outcomes, keyed by (request_id, pos), with partition columns."""
+    elements = outcomes.where(F.col("pos").isNotNull())
     return elements.select("request_id", "pos", "model_name", "status", "reason", "probability",
                            "prediction", utc_date(F.col("received_at")).alias("day"))
 
@@ -116,12 +109,10 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     """Write ``df`` replacing only the partitions it contains.
 
     Rewriting the same batch replaces its partitions instead of adding rows, so
-    a retried batch leaves no duplicates.  A failed write raises and fails the
-    job rather than the result being reported as written.
+    a retried batch leaves no duplicates.  Rows are rebalanced on the partition
+    columns first, so each partition gets few files while adaptive execution
+    still splits an oversized one.  A failed write raises and fails the job
+    rather than the result being reported as written.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
-
-
-def features_of(df: DataFrame) -> list[str]:
-    return [c for c in FEATURES if c in df.columns]
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))

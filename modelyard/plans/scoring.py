@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,6 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 @dataclass
 class ScoringRun:
     """Paths of the tables one scoring run wrote."""
-    elements: str
     results: str
     rejects: str
     audit_inputs: str
@@ -43,30 +43,24 @@ def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
                 batch_id: int = 0) -> ScoringRun:
     """Score distinct requests and write every output table under ``out_dir``.
 
-    The per-element outcomes are written once and the other tables derive from
-    that written table, so parsing and scoring run a single time.  All tables
-    are partitioned by ``batch_id`` (audit tables also by model and day) and
-    written with dynamic partition overwrite: running a batch again replaces
-    its rows.
+    Outcomes are computed once and kept (memory, then disk) while the four
+    tables are written from them.  All tables are partitioned by ``batch_id``
+    (audit tables also by model and day) and written with dynamic partition
+    overwrite: running a batch again replaces its rows.
     """
     run = ScoringRun(*(f"{out_dir}/{name}" for name in
-                       ("elements", "results", "rejects", "audit_inputs", "audit_predictions")))
-    scored = SC.score_payloads(requests, model)
-    tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-    SC.write_partitioned(scored.elements.select("*", tag), run.elements, ["batch_id"])
-    summary_path = f"{out_dir}/requests"
-    SC.write_partitioned(scored.requests.select("*", tag), summary_path, ["batch_id"])
-
-    def batch(path: str) -> DataFrame:
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    elements, summary = batch(run.elements), batch(summary_path)
-    SC.write_partitioned(SC.request_results(summary, elements).select("*", tag), run.results, ["batch_id"])
-    SC.write_partitioned(SC.request_rejects(summary, elements).select("*", tag), run.rejects, ["batch_id"])
-    SC.write_partitioned(SC.audit_inputs(elements).select("*", tag), run.audit_inputs,
-                         ["model_name", "day", "batch_id"])
-    SC.write_partitioned(SC.audit_predictions(elements).select("*", tag), run.audit_predictions,
-                         ["model_name", "day", "batch_id"])
+                       ("results", "rejects", "audit_inputs", "audit_predictions")))
+    outcomes = SC.score_payloads(requests, model).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+        SC.write_partitioned(SC.request_results(outcomes).select("*", tag), run.results, ["batch_id"])
+        SC.write_partitioned(SC.request_rejects(outcomes).select("*", tag), run.rejects, ["batch_id"])
+        SC.write_partitioned(SC.audit_inputs(outcomes).select("*", tag), run.audit_inputs,
+                             ["model_name", "day", "batch_id"])
+        SC.write_partitioned(SC.audit_predictions(outcomes).select("*", tag), run.audit_predictions,
+                             ["model_name", "day", "batch_id"])
+    finally:
+        outcomes.unpersist()
     return run
 
 

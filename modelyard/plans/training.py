@@ -9,6 +9,7 @@ preparation and evaluate every fit by its own predictions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -59,7 +60,7 @@ def single_feature_model(spark: SparkSession, data_dir: str):
     pipe = Pipeline(stages=[
         FT.feature_stages([], ["hours_per_week"], label_text_col=LABEL)[0],
         VectorAssembler(inputCols=["hours_per_week"], outputCol="features"),
-        MD.logistic_regression(tol=1e-12, max_iter=200)])
+        MD.logistic_regression(tol=1e-10, max_iter=200)])
     return pipe.fit(train.select(KEY, "hours_per_week", LABEL)), records
 
 
@@ -115,8 +116,7 @@ def _sweep(spark: SparkSession, data_dir: str, estimator, param, values, tag: st
     try:
         train = encoded.where(F.col("split") == "train")
         test = encoded.where(F.col("split") == "test")
-        maps = [{param: v} for v in values]
-        fitted = dict(estimator.fitMultiple(train, maps))
+        fitted = dict(enumerate(fit_concurrently([estimator.copy({param: v}) for v in values], train)))
         scored = None
         for i, v in enumerate(values):
             part = _scored_columns(fitted[i].transform(test)).withColumn(tag, F.lit(v))
@@ -142,6 +142,12 @@ def sweep_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("max_depth", F.col("max_depth").cast("int"))
 
 
+def fit_concurrently(estimators: list, train: DataFrame, max_workers: int = 4) -> list:
+    """Fit several estimators on the same cached data, their Spark jobs running side by side."""
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        return list(pool.map(lambda est: est.fit(train), estimators))
+
+
 # --- release model ---------------------------------------------------------------------
 
 def release_pipeline(classifier=None) -> Pipeline:
@@ -251,9 +257,9 @@ def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
         children = [(f"reg-{v}", "regParam", float(v), MD.logistic_regression(reg_param=float(v)))
                     for v in REG_PARAMS]
         children += [(f"maxd-{d}", "maxDepth", float(d), MD.decision_tree(d)) for d in MAX_DEPTHS]
+        fitted_all = fit_concurrently([c[3] for c in children], train)
         scored = None
-        for name, _param, _value, estimator in children:
-            fitted = estimator.fit(train)
+        for (name, _param, _value, _est), fitted in zip(children, fitted_all):
             PipelineModel(stages=feature_model.stages + [fitted]).write().overwrite().save(
                 f"{out_dir}/models/{name}")
             part = _scored_columns(fitted.transform(test)).withColumn("run_name", F.lit(name))
@@ -287,8 +293,7 @@ def save_and_reload(spark: SparkSession, data_dir: str, model_path: str) -> Data
     Scores the test records with complete features, labelled or not, with the
     reloaded model: record_id, probability of class 1 and prediction.
     """
-    run = fit_release_model(spark, data_dir)
-    run.model.write().overwrite().save(model_path)
+    load_release_model(spark, data_dir).write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
     prepared = with_split(prepared_records(census_records(spark, data_dir)))
     complete = prepared.where((F.col("split") == "test")

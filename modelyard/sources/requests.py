@@ -48,20 +48,28 @@ def payload_reason(variant: Column) -> Column:
             .when(F.size(elements) == 0, F.lit("empty")))
 
 
-def field_type(element: Column, name: str) -> Column:
+def element_fields(element: Column) -> Column:
+    """The fields of an object element as ``map<string, variant>`` (NULL if not an object).
+
+    Computing it once per element lets every field check be a map lookup.
+    """
+    return F.try_variant_get(element, "$", "map<string,variant>")
+
+
+def field_type(fields: Column, name: str) -> Column:
     """JSON type of a field: NULL if absent, 'VOID' for null, else the variant type."""
-    return F.schema_of_variant(F.variant_get(element, f"$.{name}", "variant"))
+    return F.schema_of_variant(fields[name])
 
 
-def element_reason(element: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
+def element_reason(fields: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
     """First reason a payload element cannot be scored, or NULL if it can.
 
-    Reasons in order: 'not_object', 'missing_field', 'null_field', 'wrong_type'
-    and, when a vocabulary of seen category values is given, 'unseen_category'
-    (compared exactly: case and spaces count).
+    ``fields`` is the element's ``element_fields`` map.  Reasons in order:
+    'not_object', 'missing_field', 'null_field', 'wrong_type' and, when a
+    vocabulary of seen category values is given, 'unseen_category' (compared
+    exactly: case and spaces count).
     """
-    types = {c: field_type(element, c) for c in FEATURES}
-    is_object = F.schema_of_variant(element).startswith("OBJECT")
+    types = {c: field_type(fields, c) for c in FEATURES}
     missing = F.lit(False)
     nulls = F.lit(False)
     wrong = F.lit(False)
@@ -69,11 +77,11 @@ def element_reason(element: Column, vocabulary: dict[str, list[str]] | None = No
         missing = missing | types[c].isNull()
         nulls = nulls | (types[c] == "VOID")
         if c in NUMERIC:
-            ok = types[c].isin(_INTEGER_TYPES) & F.try_variant_get(element, f"$.{c}", "int").isNotNull()
+            ok = types[c].isin(_INTEGER_TYPES) & F.try_variant_get(fields[c], "$", "int").isNotNull()
         else:
             ok = types[c] == "STRING"
         wrong = wrong | ~ok
-    reason = (F.when(~is_object, F.lit("not_object"))
+    reason = (F.when(fields.isNull(), F.lit("not_object"))
               .when(missing, F.lit("missing_field"))
               .when(nulls, F.lit("null_field"))
               .when(wrong, F.lit("wrong_type")))
@@ -82,23 +90,23 @@ def element_reason(element: Column, vocabulary: dict[str, list[str]] | None = No
         for c in CATEGORICAL:
             # The vocabulary is the fitted model's own category list: small and
             # already on the driver, so it travels with the expression.
-            unseen = unseen | ~F.try_variant_get(element, f"$.{c}", "string").isin(vocabulary[c])
+            unseen = unseen | ~F.try_variant_get(fields[c], "$", "string").isin(vocabulary[c])
         reason = reason.when(unseen, F.lit("unseen_category"))
     return reason
 
 
-def typed_fields(element: Column) -> list[Column]:
+def typed_fields(fields: Column) -> list[Column]:
     """The 14 features of an element: JSON integers as int, JSON strings as string.
 
     A missing field, a null or a value of another JSON type gives NULL.
     """
     out = []
     for c in FEATURES:
-        t = field_type(element, c)
+        t = field_type(fields, c)
         if c in NUMERIC:
-            value = F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(element, f"$.{c}", "int"))
+            value = F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(fields[c], "$", "int"))
         else:
-            value = F.when(t == "STRING", F.try_variant_get(element, f"$.{c}", "string"))
+            value = F.when(t == "STRING", F.try_variant_get(fields[c], "$", "string"))
         out.append(value.alias(c))
     return out
 
@@ -117,4 +125,5 @@ def request_json_scan(requests: DataFrame) -> DataFrame:
     """Typed rows of the first delivery of every request, in array order."""
     distinct = first_deliveries(requests.select("request_id", "received_at", "payload"))
     elements = explode_payloads(distinct, ["request_id"])
-    return elements.select("request_id", "pos", *typed_fields(F.col("element")))
+    fields = elements.select("request_id", "pos", element_fields(F.col("element")).alias("_fields"))
+    return fields.select("request_id", "pos", *typed_fields(F.col("_fields")))
