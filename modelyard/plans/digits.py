@@ -11,7 +11,8 @@ from modelyard.sources.tables import read_table
 
 
 def shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "digit_shards").select("path", "content")
+    """Stored IDX files with their shard stem and kind."""
+    return LD.idx_files(read_table(spark, data_dir, "digit_shards").select("path", "content"))
 
 
 def shard_pairs(files: DataFrame) -> DataFrame:
@@ -52,9 +53,7 @@ def load_digit_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per digit image of a valid pair: shard, position, label and pixels."""
     files = shard_files(spark, data_dir)
     valid = shard_pairs(files).where(F.col("valid")).select("shard")
-    items = LD.idx_items(files.join(
-        valid.select(F.concat(F.col("shard"), F.lit("-")).alias("_prefix")),
-        F.col("path").startswith(F.col("_prefix")), "left_semi"))
+    items = LD.idx_items(files.join(valid, "shard", "left_semi"))
     images = items.where(F.col("kind") == "images").select(
         "shard", "pos", "height", "width", F.col("values").alias("pixels"))
     labels = items.where(F.col("kind") == "labels").select(

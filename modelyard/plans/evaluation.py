@@ -27,12 +27,16 @@ METRICS_DOCUMENT_SCHEMA = T.StructType([
 
 
 def holdout_rows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Stored holdout predictions with repeated rows removed, optionally of one run."""
+    """Stored holdout predictions with repeated rows removed, optionally of one run.
+
+    Rows sharing a ``score_id`` are identical copies, so a plain ``distinct``
+    of the needed columns removes them with a hash aggregation.
+    """
     cols = ["score_id", "run_id", "label", "probability", "prediction"]
     table = read_table(spark, data_dir, "holdout_scores").select(*cols)
     if run_id is not None:
         table = table.where(F.col("run_id") == run_id)
-    return table.dropDuplicates(["score_id"])
+    return table.distinct()
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

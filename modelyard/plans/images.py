@@ -145,8 +145,8 @@ def expand_image_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- image requests ---------------------------------------------------------------------
 
 def distinct_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_requests").select("request_id", "body").dropDuplicates(
-        ["request_id"])
+    """Image requests with stored copies removed (copies share the id and the body)."""
+    return read_table(spark, data_dir, "image_requests").select("request_id", "body").distinct()
 
 
 def decode_image_payload(spark: SparkSession, data_dir: str) -> DataFrame:

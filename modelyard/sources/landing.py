@@ -163,11 +163,11 @@ def idx_files(files: DataFrame, path_col: str = "path", content_col: str = "cont
         F.col(content_col).alias("content")).where(F.col("kind") != "")
 
 
-def idx_headers(files: DataFrame) -> DataFrame:
-    """Per IDX file: shard, kind, magic, count, rows, cols and problem (NULL if intact)."""
-    return idx_files(files).mapInPandas(_idx_file_batches, IDX_FILE)
+def idx_headers(shard_files: DataFrame) -> DataFrame:
+    """Per IDX file of ``idx_files``: shard, kind, magic, count, rows, cols and problem."""
+    return shard_files.mapInPandas(_idx_file_batches, IDX_FILE)
 
 
-def idx_items(files: DataFrame) -> DataFrame:
-    """Every item of every intact IDX file: shard, kind, pos and its byte values."""
-    return idx_files(files).mapInPandas(_idx_item_batches, IDX_ITEM)
+def idx_items(shard_files: DataFrame) -> DataFrame:
+    """Every item of every intact IDX file of ``idx_files``: shard, kind, pos and its bytes."""
+    return shard_files.mapInPandas(_idx_item_batches, IDX_ITEM)
