@@ -173,7 +173,7 @@ def multiclass_accuracy(scored: DataFrame, group_cols: Sequence[str], label_col:
 def true_class_probability(probs: Column, label: Column) -> Column:
     """Probability of the true class after normalising the vector to sum 1."""
     total = F.aggregate(probs, F.lit(0.0), lambda acc, x: acc + x)
-    return F.try_element_at(probs, label + 1) / total
+    return F.try_divide(F.try_element_at(probs, label + 1), total)
 
 
 def clipped_log_loss(p: Column, eps: float = 1e-7) -> Column:
