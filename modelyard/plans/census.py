@@ -254,3 +254,42 @@ TABLE_PROFILE_SQL = " UNION ALL ".join(
     f"count(*)::BIGINT AS n_rows, {len(CENSUS_SCHEMA.fields)}::INTEGER AS n_columns, "
     f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS n_null FROM census_rows"
     for i, f in enumerate(CENSUS_SCHEMA.fields))
+
+
+def _feature_table_sql(order: list[str]) -> str:
+    """Reference SQL of the non-zero entries of the feature vector in ``order``."""
+    kept = f"SELECT * FROM ({_QUARANTINE_SQL}) WHERE reason IS NULL"
+    unpivot_cols = ", ".join(f"trim({c}) AS {c}" for c in CATEGORICAL)
+    blocks = []
+    offset = "0"
+    for c in order:
+        if c in CATEGORICAL:
+            blocks.append(
+                f"SELECT record_id, ({offset}) + i.idx AS position, 1.0 AS value FROM kept_long k "
+                f"JOIN idx i ON i.\"column\" = '{c}' AND i.value = k.value "
+                f"WHERE k.\"column\" = '{c}' AND i.idx < (SELECT size FROM sizes WHERE \"column\" = '{c}')")
+            offset = f"{offset} + (SELECT size FROM sizes WHERE \"column\" = '{c}')"
+        else:
+            blocks.append(f"SELECT record_id, ({offset}) AS position, {c}::DOUBLE AS value FROM kept "
+                          f"WHERE {c} <> 0")
+            offset = f"{offset} + 1"
+    return f"""
+WITH kept AS ({kept}),
+kept_long AS (
+  UNPIVOT (SELECT record_id, {unpivot_cols} FROM kept)
+  ON {", ".join(CATEGORICAL)} INTO NAME "column" VALUE value),
+counts AS (SELECT "column", value, count(*) AS n FROM kept_long GROUP BY ALL),
+idx AS (SELECT "column", value,
+               row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1 AS idx FROM counts),
+sizes AS (SELECT "column", count(*) - 1 AS size FROM counts GROUP BY "column"),
+labels AS (SELECT {_LABEL_TEXT} AS income, (row_number() OVER (ORDER BY count(*) DESC, {_LABEL_TEXT}) - 1)::DOUBLE AS label
+           FROM kept GROUP BY 1),
+entries AS ({" UNION ALL ".join(blocks)})
+SELECT e.record_id, l.label, e.position::INTEGER AS position, e.value::DOUBLE AS value
+FROM entries e JOIN kept k USING (record_id)
+JOIN labels l ON l.income = regexp_replace(trim(k.income), '\\.$', '')
+"""
+
+
+FEATURE_TABLE_EXPLICIT_SQL = _feature_table_sql(CATEGORICAL + NUMERIC)
+FEATURE_TABLE_AUTO_SQL = _feature_table_sql(FEATURES)
