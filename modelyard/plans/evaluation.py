@@ -164,3 +164,30 @@ SELECT run_id, (tp + fp + tn + fn)::BIGINT AS n, auc_roc, auc_pr, tp, fp, tn, fn
        (row_number() OVER (ORDER BY auc_roc DESC NULLS LAST, run_id))::INTEGER AS rank
 FROM c JOIN r USING (run_id) JOIN p USING (run_id)
 """
+
+AUC_ROC_BINNED_SQL = """
+WITH rows AS (SELECT DISTINCT score_id, run_id, label, probability FROM holdout_scores),
+pts AS (
+  SELECT run_id, probability AS s,
+         count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM rows GROUP BY run_id, probability),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY s DESC) - 1 AS r,
+         count(*) OVER (PARTITION BY run_id) AS n_distinct
+  FROM pts),
+binned AS (
+  SELECT run_id, CASE WHEN n_distinct // 1000 < 2 THEN r ELSE r // (n_distinct // 1000) END AS b,
+         sum(pos) AS pos, sum(neg) AS neg
+  FROM ranked GROUP BY ALL),
+cum AS (SELECT *, sum(pos) OVER (PARTITION BY run_id ORDER BY b) AS cp FROM binned),
+tot AS (SELECT run_id, sum(pos) AS np, sum(neg) AS nn FROM binned GROUP BY run_id)
+SELECT run_id, CASE WHEN np > 0 AND nn > 0 THEN sum(neg * (cp - pos / 2.0)) / (np * nn) END AS auc_roc
+FROM cum JOIN tot USING (run_id) GROUP BY run_id, np, nn
+"""
+
+METRICS_JSON_ROUNDTRIP_SQL = f"""
+WITH c AS ({CONFUSION_COUNTS_SQL}), r AS ({AUC_ROC_EXACT_SQL}), p AS ({AUC_PR_EXACT_SQL})
+SELECT r.auc_roc AS Area_Under_ROC, p.auc_pr AS Area_Under_PR, c.tp AS True_Positives,
+       c.fp AS False_Positives, c.tn AS True_Negatives, c.fn AS False_Negatives
+FROM c JOIN r USING (run_id) JOIN p USING (run_id) WHERE run_id = 'release'
+"""

@@ -62,7 +62,7 @@ def test_rejects_match_python_rules(spark, data_root, scale):
     expected = sorted((r.request_id, pos, reason) for r in firsts
                       for pos, reason in python_reasons(r.payload, vocabulary))
     got = sorted(tuple(r) for r in scoring.score_request_rejects(spark, data_dir).collect())
-    key = lambda t: (t[0], -1 if t[1] is None else t[1])
+    key = lambda t: (t[0], -1 if t[1] is None else t[1])
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
@@ -113,3 +113,31 @@ def test_request_json_scan_types(spark):
     assert rows[(1, 0)].age == 39 and rows[(1, 0)].native_country == "United-States"
     assert rows[(1, 1)].age is None and rows[(1, 1)].fnlwgt == 77516
     assert all(rows[(1, 2)][c] is None for c in FEATURES)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_request_json_scan_matches_python(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    firsts = scoring.distinct_requests(spark, data_dir).select("request_id", "payload").collect()
+    expected = []
+    for r in firsts:
+        try:
+            doc = json.loads(r.payload, object_pairs_hook=_no_duplicates, parse_constant=_reject_constant)
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(doc, list):
+            continue
+        for pos, e in enumerate(doc):
+            e = e if isinstance(e, dict) else {}
+            vals = []
+            for c in FEATURES:
+                v = e.get(c)
+                if c in NUMERIC:
+                    ok = isinstance(v, int) and not isinstance(v, bool) and -2**31 <= v < 2**31
+                else:
+                    ok = isinstance(v, str)
+                vals.append(v if ok else None)
+            expected.append((r.request_id, pos, *vals))
+    got = [tuple(row) for row in scoring.request_json_scan(spark, data_dir).collect()]
+    key = lambda t: (t[0], t[1])
+    assert sorted(got, key=key) == sorted(expected, key=key)
