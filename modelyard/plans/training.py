@@ -23,7 +23,7 @@ from modelyard.operators import metrics as M
 from modelyard.operators import models as MD
 from modelyard.operators import prep
 from modelyard.plans.census import clean_records, explicit_feature_frame, prepared_records, census_records
-from modelyard.plans.evaluation import metrics_document, write_metrics_document
+from modelyard.plans.evaluation import METRICS_DOCUMENT_SCHEMA, write_metrics_document
 from modelyard.session import new_work_dir
 from modelyard.sources.census import CATEGORICAL, FEATURES, KEY, LABEL, NUMERIC
 
@@ -43,11 +43,21 @@ def _scored_columns(pred: DataFrame, *extra: str) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Counts and both exact AUCs (by probability of class 1) per group."""
-    counts = M.confusion_counts(scored, group_cols)
-    areas = M.curve_areas(scored, group_cols, "probability").select(*group_cols, "auc_roc", "auc_pr")
-    return counts.join(areas, group_cols).withColumn(
-        "n_test", (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).cast("bigint"))
+    """Counts and both exact AUCs (by probability of class 1) per evaluated model.
+
+    The scored rows are kept while both passes read them.  There is one group
+    per model the caller evaluates, so the small result is computed eagerly
+    and the cached rows released.
+    """
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = M.confusion_counts(scored, group_cols)
+        areas = M.curve_areas(scored, group_cols, "probability").select(*group_cols, "auc_roc", "auc_pr")
+        result = counts.join(areas, group_cols).withColumn(
+            "n_test", (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).cast("bigint"))
+        return scored.sparkSession.createDataFrame(result.collect(), result.schema)
+    finally:
+        scored.unpersist()
 
 
 # --- single-feature probe -------------------------------------------------------------
@@ -121,9 +131,7 @@ def _sweep(spark: SparkSession, data_dir: str, estimator, param, values, tag: st
         for i, v in enumerate(values):
             part = _scored_columns(fitted[i].transform(test)).withColumn(tag, F.lit(v))
             scored = part if scored is None else scored.unionByName(part)
-        result = evaluate(scored, [tag]).select(tag, "n_test", "auc_roc", "auc_pr", "tp", "fp", "tn", "fn")
-        # One row per setting: materialise before the cached features are released.
-        return spark.createDataFrame(result.collect(), result.schema)
+        return evaluate(scored, [tag]).select(tag, "n_test", "auc_roc", "auc_pr", "tp", "fp", "tn", "fn")
     finally:
         encoded.unpersist()
 
@@ -163,10 +171,15 @@ class ReleaseRun:
     metrics_path: str
     train: DataFrame
     test: DataFrame
+    metrics: dict
 
 
 def fit_release_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> ReleaseRun:
-    """Fit the release pipeline on the train split, save it and its metrics document."""
+    """Fit the release pipeline on the train split, save it and its metrics document.
+
+    Test predictions are computed once and kept while the counts and both
+    areas are taken from them; the one-row result is the metrics document.
+    """
     out_dir = out_dir or new_work_dir(spark, "release")
     records = with_split(clean_records(spark, data_dir).drop("label"))
     train = records.where(F.col("split") == "train").drop("split")
@@ -174,10 +187,14 @@ def fit_release_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = release_pipeline().fit(train)
     model_path = f"{out_dir}/model/{RELEASE_MODEL_NAME}"
     model.write().overwrite().save(model_path)
+    scored = _scored_columns(model.transform(test)).withColumn("_all", F.lit(1))
+    metrics = evaluate(scored, ["_all"]).first().asDict()
     metrics_path = f"{out_dir}/{RELEASE_MODEL_NAME}_metrics.json"
-    scored = _scored_columns(model.transform(test))
-    write_metrics_document(metrics_document(scored), metrics_path)
-    return ReleaseRun(model, model_path, metrics_path, train, test)
+    doc = spark.createDataFrame(
+        [(metrics["auc_roc"], metrics["auc_pr"], metrics["tp"], metrics["fp"], metrics["tn"], metrics["fn"])],
+        METRICS_DOCUMENT_SCHEMA)
+    write_metrics_document(doc, metrics_path)
+    return ReleaseRun(model, model_path, metrics_path, train, test, metrics)
 
 
 _RELEASE_CACHE: dict[tuple[str, str], str] = {}
@@ -199,12 +216,11 @@ def train_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release job: one row of test size, scored size, counts and AUCs."""
     run = fit_release_model(spark, data_dir)
     _RELEASE_CACHE[(spark.sparkContext.applicationId, data_dir)] = run.model_path
-    scored = _scored_columns(run.model.transform(run.test)).withColumn("_all", F.lit(1))
-    metrics = evaluate(scored, ["_all"])
-    n_test = run.test.agg(F.count(F.lit(1)).cast("bigint").alias("n_test_all"))
-    row = metrics.join(n_test.withColumn("_all", F.lit(1)), "_all")
-    return row.select(F.col("n_test_all").alias("n_test"), F.col("n_test").alias("n_scored"),
-                      "auc_roc", "auc_pr", "tp", "fp", "tn", "fn")
+    m = run.metrics
+    row = (run.test.count(), m["n_test"], m["auc_roc"], m["auc_pr"], m["tp"], m["fp"], m["tn"], m["fn"])
+    return spark.createDataFrame(
+        [row], "n_test bigint, n_scored bigint, auc_roc double, auc_pr double, "
+               "tp bigint, fp bigint, tn bigint, fn bigint")
 
 
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
