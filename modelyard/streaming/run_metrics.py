@@ -19,11 +19,20 @@ from modelyard.operators.runs import RUN_EVENT_SCHEMA
 
 
 def start_run_metrics_stream(spark: SparkSession, source_dir: str, versions_dir: str, checkpoint_dir: str,
-                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start maintaining current scalar run metrics from event files in ``source_dir``."""
+                             files_per_batch: int = 1, available_now: bool = True,
+                             retry_horizon: str | None = None) -> StreamingQuery:
+    """Start maintaining current scalar run metrics from event files in ``source_dir``.
+
+    Retried event ids are remembered forever by default; ``retry_horizon``
+    (for example ``"7 days"``) bounds that state by ``logged_at`` instead.
+    """
     events = (spark.readStream.schema(RUN_EVENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    scalars = events.dropDuplicates(["event_id"]).where(F.col("idx").isNull() & F.col("value").isNotNull())
+    if retry_horizon is None:
+        distinct = events.dropDuplicates(["event_id"])
+    else:
+        distinct = events.withWatermark("logged_at", retry_horizon).dropDuplicatesWithinWatermark(["event_id"])
+    scalars = distinct.where(F.col("idx").isNull() & F.col("value").isNotNull())
     latest = F.max_by(F.struct("experiment", "value"), F.struct("logged_at", "event_id"))
     current = scalars.groupBy("run_id", "name").agg(
         latest.alias("_latest"), F.count(F.lit(1)).cast("bigint").alias("n_logged"))

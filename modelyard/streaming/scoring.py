@@ -29,21 +29,30 @@ REQUEST_SCHEMA = T.StructType([
 
 
 def start_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         model_path: str, files_per_batch: int = 1,
-                         available_now: bool = True) -> StreamingQuery:
+                         model_path: str, files_per_batch: int = 1, available_now: bool = True,
+                         redelivery_horizon: str | None = None) -> StreamingQuery:
     """Start scoring the request files landing in ``source_dir``.
 
     The model is loaded once when the stream starts and reused by every
     micro-batch.  Outputs (results, rejects, audit inputs and predictions)
     go under ``out_dir`` exactly as the batch job writes them.
+
+    By default every request id ever seen stays in the state store, so a
+    redelivery is dropped however late it comes.  ``redelivery_horizon`` (for
+    example ``"30 days"``) bounds that state instead: ids are forgotten once
+    ``received_at`` has moved that far past them.
     """
     from modelyard.plans.scoring import run_scoring
 
     model = PipelineModel.load(model_path)
     requests = (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                 .parquet(source_dir))
-    firsts = requests.select("request_id", "model_name", "received_at", "payload").dropDuplicates(
-        ["request_id"])
+    requests = requests.select("request_id", "model_name", "received_at", "payload")
+    if redelivery_horizon is None:
+        firsts = requests.dropDuplicates(["request_id"])
+    else:
+        firsts = requests.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
+            ["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_scoring(batch.sparkSession, batch, model, out_dir, batch_id=batch_id)
