@@ -64,6 +64,12 @@ def flag_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("predicted") != F.col("label")).alias("wrong"))
 
 
+def image_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per image model run: labelled rows per (true class, predicted class) pair."""
+    scored = with_prediction(image_scores(spark, data_dir).where(F.col("label").isNotNull()))
+    return scored.groupBy("run_id", "label", "predicted").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
 def class_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class name of every score row's label (NULL when missing or unknown)."""
     scores = image_scores(spark, data_dir).select("score_id", "label")
@@ -111,3 +117,8 @@ SELECT s.score_id, s.run_id, s.blob_id, l.class_name AS label_name, s.predicted,
        p.class_name AS predicted_name, s.predicted <> s.label AS wrong
 FROM s LEFT JOIN class_names l ON l.class_idx = s.label LEFT JOIN class_names p ON p.class_idx = s.predicted
 """
+
+IMAGE_MODEL_CONFUSION_SQL = """
+SELECT run_id, label, (list_position(probs, list_max(probs)) - 1)::INTEGER AS predicted, count(*)::BIGINT AS n
+FROM image_scores WHERE label IS NOT NULL GROUP BY ALL
+"""

@@ -137,6 +137,28 @@ def request_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       delay.cast("double").alias("delay_seconds"))
 
 
+def request_delivery_by_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per caller and UTC day of first receipt: requests, redelivered ones and mean delay.
+
+    A request counts once, on the day it was first received; it is redelivered
+    when it arrived at more than one ``received_at``.  The delay is the first
+    receipt minus ``sent_at``, in seconds.
+    """
+    raw = read_table(spark, data_dir, "score_requests").select("request_id", "caller", "sent_at", "received_at")
+    per = raw.groupBy("request_id").agg(
+        F.min("received_at").alias("first_received_at"),
+        F.min_by("caller", "received_at").alias("caller"),
+        F.min_by("sent_at", "received_at").alias("sent_at"),
+        F.count_distinct("received_at").alias("n_deliveries"))
+    delay = (F.unix_micros("first_received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    return (per.select("caller", SC.utc_date(F.col("first_received_at")).alias("day"),
+                       (F.col("n_deliveries") > 1).alias("_again"), delay.alias("_delay"))
+            .groupBy("caller", "day")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_requests"),
+                 F.count_if("_again").cast("bigint").alias("n_redelivered"),
+                 F.avg("_delay").alias("mean_delay_seconds")))
+
+
 # Reference SQL (DuckDB) of the request-log reports, used by the tests.
 REQUEST_DELIVERY_AUDIT_SQL = """
 SELECT request_id, count(*)::BIGINT AS n_rows, count(DISTINCT received_at)::BIGINT AS n_deliveries,
@@ -155,3 +177,14 @@ SELECT model_name, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*)::
                 THEN json_array_length(payload::JSON) ELSE 0 END)::BIGINT AS n_records
 FROM f GROUP BY ALL
 """
+
+REQUEST_DELIVERY_BY_CALLER_SQL = """
+WITH per AS (
+  SELECT request_id, min(received_at) AS first_received_at, arg_min(caller, received_at) AS caller,
+         arg_min(sent_at, received_at) AS sent_at, count(DISTINCT received_at) AS n_deliveries
+  FROM score_requests GROUP BY request_id)
+SELECT caller, CAST(timezone('UTC', first_received_at) AS DATE) AS day, count(*)::BIGINT AS n_requests,
+       count(*) FILTER (WHERE n_deliveries > 1)::BIGINT AS n_redelivered,
+       avg((epoch_us(first_received_at) - epoch_us(sent_at)) / 1e6) AS mean_delay_seconds
+FROM per GROUP BY ALL
+"""
