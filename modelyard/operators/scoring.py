@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from modelyard.operators import models as MD
 from modelyard.operators.features import category_labels
 from modelyard.sources import requests as RQ
+from modelyard.sources.census import FEATURES
 
 
 def utc_date(ts: Column) -> Column:
@@ -32,9 +33,12 @@ def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
     ``requests`` has one row per request: request_id, model_name, received_at,
     payload.  The result has one row per array element (``status`` 'scored'
     or 'rejected' with its ``reason``) and, for a payload that yields no
-    records, one row with ``pos`` NULL and its ``payload_reason``.  Elements
-    are validated against the model's own category vocabulary before scoring,
-    so the model never drops or fails on a row.
+    records, one row with ``pos`` NULL and its ``payload_reason``.
+
+    Elements are validated against the model's own category vocabulary.  So
+    that every row goes through the model in the same pass, a rejected element
+    is given placeholder values the model accepts (each column's most frequent
+    category, zero for numbers) and its prediction is dropped afterwards.
     """
     vocabulary = category_labels(model)
     parsed = requests.select("request_id", "model_name", "received_at",
@@ -48,19 +52,22 @@ def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
         "request_id", F.col("pos").cast("int").alias("pos"), "model_name", "received_at",
         "payload_reason", "n_records", F.to_json(F.col("element")).alias("input"),
         RQ.element_fields(F.col("element")).alias("_fields"))
-    checked = fields.select(
-        *[c for c in fields.columns if c != "_fields"],
-        F.when(F.col("pos").isNotNull(), RQ.element_reason(F.col("_fields"), vocabulary)).alias("reason"),
-        *RQ.typed_fields(F.col("_fields")))
-    valid = checked.where(F.col("pos").isNotNull() & F.col("reason").isNull())
-    scored = model.transform(valid).select(
-        *OUTCOME_COLUMNS[:7], F.lit("scored").alias("status"), F.lit(None).cast("string").alias("reason"),
-        MD.positive_probability().alias("probability"), F.col("prediction"))
-    others = checked.where(F.col("pos").isNull() | F.col("reason").isNotNull()).select(
+    typed = RQ.with_field_types(fields, "_fields")
+    reason = F.when(F.col("pos").isNotNull(), RQ.reason_from_types(F.col("_fields"), vocabulary))
+    checked = typed.select(*OUTCOME_COLUMNS[:7], reason.alias("reason"), *RQ.values_from_types(F.col("_fields")))
+    ok = F.col("pos").isNotNull() & F.col("reason").isNull()
+    placeholders = {c: vocabulary[c][0] if c in vocabulary else 0 for c in FEATURES}
+    model_input = checked.select(
+        *OUTCOME_COLUMNS[:7], "reason",
+        *[F.when(ok, F.col(c)).otherwise(F.lit(placeholders[c])).alias(c) for c in FEATURES])
+    scored = model.transform(model_input)
+    ok = F.col("pos").isNotNull() & F.col("reason").isNull()
+    return scored.select(
         *OUTCOME_COLUMNS[:7],
-        F.when(F.col("pos").isNotNull(), F.lit("rejected")).alias("status"), "reason",
-        F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction"))
-    return scored.unionByName(others).select(*OUTCOME_COLUMNS)
+        F.when(ok, F.lit("scored")).when(F.col("pos").isNotNull(), F.lit("rejected")).alias("status"),
+        "reason",
+        F.when(ok, MD.positive_probability()).alias("probability"),
+        F.when(ok, F.col("prediction")).alias("prediction"))
 
 
 def request_results(outcomes: DataFrame) -> DataFrame:
@@ -105,14 +112,18 @@ def audit_predictions(outcomes: DataFrame) -> DataFrame:
                            "prediction", utc_date(F.col("received_at")).alias("day"))
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it contains.
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows as the ``batch_id=<id>`` partition of the table at ``root``.
 
-    Rewriting the same batch replaces its partitions instead of adding rows, so
-    a retried batch leaves no duplicates.  Rows are rebalanced on the partition
-    columns first, so each partition gets few files while adaptive execution
-    still splits an oversized one.  A failed write raises and fails the job
-    rather than the result being reported as written.
+    The batch's folder is replaced as a whole, so writing the same batch again
+    (a retry or a replayed micro-batch) replaces its rows instead of adding
+    them, and other batches are untouched.  Inside it, rows are partitioned by
+    ``partition_cols`` after a rebalance on them: each partition gets few
+    files while adaptive execution still splits an oversized one.  A failed
+    write raises and fails the job rather than being reported as written.
     """
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
+    rows = df.hint("rebalance", *partition_cols) if partition_cols else df
+    writer = rows.write.mode("overwrite")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(f"{root}/batch_id={batch_id}")

@@ -44,21 +44,18 @@ def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
     """Score distinct requests and write every output table under ``out_dir``.
 
     Outcomes are computed once and kept (memory, then disk) while the four
-    tables are written from them.  All tables are partitioned by ``batch_id``
-    (audit tables also by model and day) and written with dynamic partition
-    overwrite: running a batch again replaces its rows.
+    tables are written from them.  Every table is partitioned by ``batch_id``
+    (audit tables also by model and day), and a batch's partition is replaced
+    as a whole: running a batch again replaces its rows.
     """
     run = ScoringRun(*(f"{out_dir}/{name}" for name in
                        ("results", "rejects", "audit_inputs", "audit_predictions")))
     outcomes = SC.score_payloads(requests, model).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        SC.write_partitioned(SC.request_results(outcomes).select("*", tag), run.results, ["batch_id"])
-        SC.write_partitioned(SC.request_rejects(outcomes).select("*", tag), run.rejects, ["batch_id"])
-        SC.write_partitioned(SC.audit_inputs(outcomes).select("*", tag), run.audit_inputs,
-                             ["model_name", "day", "batch_id"])
-        SC.write_partitioned(SC.audit_predictions(outcomes).select("*", tag), run.audit_predictions,
-                             ["model_name", "day", "batch_id"])
+        SC.write_batch(SC.request_results(outcomes), run.results, batch_id)
+        SC.write_batch(SC.request_rejects(outcomes), run.rejects, batch_id)
+        SC.write_batch(SC.audit_inputs(outcomes), run.audit_inputs, batch_id, ("model_name", "day"))
+        SC.write_batch(SC.audit_predictions(outcomes), run.audit_predictions, batch_id, ("model_name", "day"))
     finally:
         outcomes.unpersist()
     return run

@@ -61,15 +61,28 @@ def field_type(fields: Column, name: str) -> Column:
     return F.schema_of_variant(fields[name])
 
 
-def element_reason(fields: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
-    """First reason a payload element cannot be scored, or NULL if it can.
+def type_column(name: str) -> str:
+    """Name of the column holding a field's JSON type in ``with_field_types``."""
+    return f"_type_{name}"
 
-    ``fields`` is the element's ``element_fields`` map.  Reasons in order:
-    'not_object', 'missing_field', 'null_field', 'wrong_type' and, when a
-    vocabulary of seen category values is given, 'unseen_category' (compared
-    exactly: case and spaces count).
+
+def with_field_types(df: DataFrame, fields_col: str) -> DataFrame:
+    """Add the JSON type of each of the 14 feature fields as its own column.
+
+    Computing the types once lets the validity reason and the typed values
+    share them.
+    """
+    return df.select("*", *[field_type(F.col(fields_col), c).alias(type_column(c)) for c in FEATURES])
+
+
+def reason_from_types(fields: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
+    """First reason an element cannot be scored (NULL if it can), from ``with_field_types`` columns.
+
+    Reasons in order: 'not_object', 'missing_field', 'null_field', 'wrong_type'
+    and, when a vocabulary of seen category values is given, 'unseen_category'
+    (compared exactly: case and spaces count).
     """
-    types = {c: field_type(fields, c) for c in FEATURES}
+    types = {c: F.col(type_column(c)) for c in FEATURES}
     missing = F.lit(False)
     nulls = F.lit(False)
     wrong = F.lit(False)
@@ -95,14 +108,14 @@ def element_reason(fields: Column, vocabulary: dict[str, list[str]] | None = Non
     return reason
 
 
-def typed_fields(fields: Column) -> list[Column]:
-    """The 14 features of an element: JSON integers as int, JSON strings as string.
+def values_from_types(fields: Column) -> list[Column]:
+    """The 14 features from ``with_field_types`` columns: JSON integers as int, strings as string.
 
     A missing field, a null or a value of another JSON type gives NULL.
     """
     out = []
     for c in FEATURES:
-        t = field_type(fields, c)
+        t = F.col(type_column(c))
         if c in NUMERIC:
             value = F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(fields[c], "$", "int"))
         else:
@@ -126,4 +139,4 @@ def request_json_scan(requests: DataFrame) -> DataFrame:
     distinct = first_deliveries(requests.select("request_id", "received_at", "payload"))
     elements = explode_payloads(distinct, ["request_id"])
     fields = elements.select("request_id", "pos", element_fields(F.col("element")).alias("_fields"))
-    return fields.select("request_id", "pos", *typed_fields(F.col("_fields")))
+    return with_field_types(fields, "_fields").select("request_id", "pos", *values_from_types(F.col("_fields")))

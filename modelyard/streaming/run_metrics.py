@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.runs import RUN_EVENT_SCHEMA
+from modelyard.operators.scoring import write_batch
 
 
 def start_run_metrics_stream(spark: SparkSession, source_dir: str, versions_dir: str, checkpoint_dir: str,
@@ -39,10 +40,8 @@ def start_run_metrics_stream(spark: SparkSession, source_dir: str, versions_dir:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("_latest.experiment").alias("experiment"), "run_id", "name",
-                            F.col("_latest.value").alias("value"), "n_logged",
-                            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(versions_dir))
+                            F.col("_latest.value").alias("value"), "n_logged")
+        write_batch(rows, versions_dir, batch_id)
 
     writer = (current.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint_dir))
