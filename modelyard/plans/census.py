@@ -19,6 +19,25 @@ from modelyard.session import new_work_dir
 from modelyard.sources.census import CATEGORICAL, CENSUS_SCHEMA, FEATURES, KEY, LABEL, NUMERIC
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "normalize_column_names",
+    "census_project_columns",
+    "census_band_filter",
+    "table_profile",
+    "preview_rows",
+    "keyed_random_split",
+    "seeded_random_split",
+    "census_validate_quarantine",
+    "census_clean_table",
+    "label_index",
+    "category_index",
+    "one_hot_sparse",
+    "assemble_features",
+    "feature_table_explicit",
+    "feature_table_auto",
+)
+
 
 def census_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw census records read with the declared schema, names normalised."""

@@ -9,6 +9,13 @@ from modelyard.functions.idx import IMAGES_MAGIC, LABELS_MAGIC
 from modelyard.sources import landing as LD
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "load_digit_shards",
+    "digit_class_counts",
+    "digit_shard_problems",
+)
+
 
 def shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored IDX files with their shard stem and kind."""

@@ -10,6 +10,14 @@ from modelyard.operators import entities as EN
 from modelyard.session import new_work_dir
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "entity_insert_batches",
+    "entity_insert_rejects",
+    "entity_get",
+    "entity_filter_price",
+)
+
 
 @dataclass
 class EntityStore:

@@ -15,6 +15,17 @@ from modelyard.operators import metrics as M
 from modelyard.session import new_work_dir
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "confusion_counts",
+    "precision_recall",
+    "auc_roc_exact",
+    "auc_pr_exact",
+    "auc_roc_binned",
+    "compare_binary_runs",
+    "metrics_json_roundtrip",
+)
+
 # Field names and types of the metrics document a release run writes.
 METRICS_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("Area_Under_ROC", T.DoubleType()),

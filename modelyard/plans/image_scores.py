@@ -13,6 +13,17 @@ from modelyard.functions import image_columns as IC
 from modelyard.operators import metrics as M
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "multiclass_accuracy",
+    "cross_entropy_loss",
+    "compare_image_models",
+    "flag_misclassified",
+    "image_model_confusion",
+    "class_code_lookup",
+    "one_hot_dense_labels",
+)
+
 # Keras clips probabilities to [eps, 1 - eps] with this eps before the log.
 KERAS_EPSILON = 1e-7
 

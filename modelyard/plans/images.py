@@ -20,6 +20,25 @@ from modelyard.session import new_work_dir
 from modelyard.sources import landing as LD
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "parse_image_names",
+    "image_ordinal_split",
+    "image_blob_scan",
+    "image_blob_quarantine",
+    "image_class_balance",
+    "image_sample_with_replacement",
+    "scale_pixels",
+    "resize_image_32",
+    "expand_image_archives",
+    "decode_image_payload",
+    "image_to_rgb",
+    "train_image_classifier",
+    "image_training_history",
+    "classify_image_folder",
+    "classify_image_requests",
+)
+
 SAMPLE_DRAWS = 100
 SAMPLE_SEED = 122423
 

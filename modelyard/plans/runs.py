@@ -8,6 +8,14 @@ from modelyard.operators import runs as RN
 from modelyard.session import new_work_dir
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "run_metrics_log",
+    "latest_run_metrics",
+    "run_metric_series",
+    "best_child_per_sweep",
+)
+
 
 def run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_events")

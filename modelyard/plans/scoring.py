@@ -22,6 +22,18 @@ from modelyard.session import new_work_dir
 from modelyard.sources import requests as RQ
 from modelyard.sources.tables import read_table
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "score_requests_batch",
+    "score_request_rejects",
+    "collect_request_results",
+    "audit_capture",
+    "request_json_scan",
+    "request_volume_by_model_day",
+    "request_delivery_audit",
+    "request_delivery_by_caller",
+)
+
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every request id."""

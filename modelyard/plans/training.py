@@ -27,6 +27,19 @@ from modelyard.plans.evaluation import METRICS_DOCUMENT_SCHEMA, write_metrics_do
 from modelyard.session import new_work_dir
 from modelyard.sources.census import CATEGORICAL, FEATURES, KEY, LABEL, NUMERIC
 
+# Jobs of this module that take (spark, data_dir), by name.
+JOBS = (
+    "logreg_single_feature",
+    "boundary_probe",
+    "logreg_all_features",
+    "decision_tree_depth3",
+    "sweep_regularization",
+    "sweep_tree_depth",
+    "train_release_model",
+    "predict_rows",
+    "income_sweep_experiment",
+)
+
 # Regularisation strengths and tree depths explored by the sweeps.
 REG_PARAMS = [0, 0.01, 0.5, 2.0]
 MAX_DEPTHS = [1, 3, 5, 10]
