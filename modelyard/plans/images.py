@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import image_columns as IC
 from modelyard.operators import images as IM
+from modelyard.operators import landed_images as LI
 from modelyard.session import new_work_dir
 from modelyard.sources import landing as LD
 from modelyard.sources.tables import read_table
@@ -48,100 +49,40 @@ def class_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files that are not archives, with their parsed names."""
-    blobs = read_table(spark, data_dir, "image_blobs").where(~F.col("path").endswith(".zip"))
-    name = IC.file_name(F.col("path"))
-    return blobs.select("blob_id", "path", "content", name.alias("file_name"),
-                        IC.name_class(name).alias("_word"), IC.name_number(name).alias("num"))
-
-
-def named_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files whose name is <class>_<n>.png with a known class (content unchecked)."""
-    files = landed_files(spark, data_dir).where(F.col("_word").isNotNull() & F.col("num").isNotNull())
-    # The class vocabulary is a fixed ten-row table; the join broadcasts it.
-    return files.join(F.broadcast(class_names(spark, data_dir)), files["_word"] == F.col("class_name"))
+    """The stored table of landed files (blob_id, path, content, ...)."""
+    return read_table(spark, data_dir, "image_blobs")
 
 
 def parse_image_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every '.png' file with its parsed class and number, and whether the name is valid."""
-    files = landed_files(spark, data_dir).where(F.col("path").endswith(".png"))
-    known = files.join(F.broadcast(class_names(spark, data_dir)),
-                       files["_word"] == F.col("class_name"), "left")
-    valid = F.col("class_idx").isNotNull() & F.col("num").isNotNull()
-    return known.select("blob_id", "file_name", F.when(valid, F.col("class_name")).alias("class_name"),
-                        F.when(valid, F.col("num")).alias("num"), valid.alias("valid"))
+    return LI.parse_names(landed_files(spark, data_dir), class_names(spark, data_dir))
 
 
 def image_ordinal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train/test split of well-named images by file number."""
-    return named_images(spark, data_dir).select(
-        "blob_id", "class_name", "num", IC.ordinal_split(F.col("num")).alias("split"))
-
-
-def decoded_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-named images with their decoded pixels (``img.ok`` false if undecodable)."""
-    return named_images(spark, data_dir).withColumn("img", LD.decode_png_column(F.col("content"))).drop("content")
+    return LI.ordinal_split(landed_files(spark, data_dir), class_names(spark, data_dir))
 
 
 def image_blob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable landed images as RGB pixels with class labels from their names."""
-    ok = decoded_images(spark, data_dir).where(F.col("img.ok"))
-    return ok.select("blob_id", "path", "class_name", "class_idx", "num",
-                     F.col("img.height").alias("height"), F.col("img.width").alias("width"),
-                     IC.rgb_samples(F.col("img.pixels"), F.col("img.channels")).alias("pixels"))
+    return LI.scan(landed_files(spark, data_dir), class_names(spark, data_dir))
 
 
 def image_blob_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files the loader cannot use, with the first reason that applies."""
-    files = landed_files(spark, data_dir)
-    known = files.join(F.broadcast(class_names(spark, data_dir)),
-                       files["_word"] == F.col("class_name"), "left")
-    well_named = F.col("_word").isNotNull() & F.col("num").isNotNull()
-    checked = known.withColumn(
-        "_decodes", F.when(well_named & F.col("class_idx").isNotNull(),
-                           LD.decode_png_column(F.col("content")).getField("ok")))
-    reason = (F.when(~F.col("path").endswith(".png"), F.lit("not_png_name"))
-              .when(~well_named, F.lit("bad_name"))
-              .when(F.col("class_idx").isNull(), F.lit("unknown_class"))
-              .when(~F.col("_decodes"), F.lit("undecodable")))
-    return checked.select("blob_id", "path", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return LI.quarantine(landed_files(spark, data_dir), class_names(spark, data_dir))
 
 
 def image_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable images per class and split, every class listed."""
-    scan = image_blob_scan(spark, data_dir).select("class_idx", IC.ordinal_split(F.col("num")).alias("split"))
-    counts = scan.groupBy("class_idx").agg(
-        F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
-        F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"))
-    out = class_names(spark, data_dir).join(counts, "class_idx", "left")
-    return out.select("class_idx", "class_name", F.coalesce("n_train", F.lit(0)).alias("n_train"),
-                      F.coalesce("n_test", F.lit(0)).alias("n_test"))
+    return LI.class_balance(image_blob_scan(spark, data_dir), class_names(spark, data_dir))
 
 
 def image_sample_with_replacement(spark: SparkSession, data_dir: str, draws: int = SAMPLE_DRAWS,
                                   seed: int = SAMPLE_SEED) -> DataFrame:
-    """``draws`` images drawn uniformly with replacement from the well-named images.
-
-    Each population row gets a dense position from running counts over a
-    range-partitioned order (no single-task window); each draw picks a position
-    from a seeded uniform number and is joined to the row holding it.
-    """
-    from modelyard.operators.metrics import running_totals
-
-    pop = image_ordinal_split(spark, data_dir).select("blob_id", "class_name", "num")
-    indexed = running_totals(pop.withColumn("_g", F.lit(0)).withColumn("_one", F.lit(1)),
-                             ["_g"], "blob_id", ["_one"], descending=False)
-    indexed = indexed.select("blob_id", "class_name", "num", (F.col("cum_rows") - 1).alias("_pos"))
-    n = indexed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    picks = spark.range(0, draws, 1, numPartitions=1).select(
-        F.col("id").cast("int").alias("draw"), F.rand(seed).alias("_u"))
-    if n == 0:
-        return picks.select("draw", F.lit(None).cast("bigint").alias("blob_id"),
-                            F.lit(None).cast("string").alias("class_name"),
-                            F.lit(None).cast("int").alias("num")).limit(0)
-    # The draws are a fixed number of rows; the join ships them to the population.
-    picks = picks.withColumn("_pos", F.floor(F.col("_u") * n).cast("long"))
-    return F.broadcast(picks).join(indexed, "_pos").select("draw", "blob_id", "class_name", "num")
+    """``draws`` well-named images drawn uniformly with replacement, repeatable for a seed."""
+    population = image_ordinal_split(spark, data_dir).select("blob_id", "class_name", "num")
+    return LI.sample_with_replacement(population, "blob_id", draws, seed)
 
 
 def scale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:

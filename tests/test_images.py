@@ -135,3 +135,22 @@ def test_digit_shards_pair_and_report(spark):
     problems = {r.shard: r.reason for r in digits.digit_shard_problems(spark, tmp).collect()}
     assert problems == {"d/b": "count_mismatch", "d/c": "images_bad_magic", "d/e": "images_bad_length",
                         "d/f": "missing_labels"}
+
+
+def test_folder_read_through_binary_file(spark):
+    folder = tempfile.mkdtemp(prefix="landing-folder-", dir="/tmp")
+    os.makedirs(f"{folder}/batch")
+    for name, data in [("cat_3.png", _png(6, 6, 3, 30)), ("dog_200.png", _png(5, 7, 1, 90)),
+                       ("readme.txt", b"not an image"), ("bird_9.png", b"\x89PNG broken")]:
+        with open(f"{folder}/batch/{name}", "wb") as fh:
+            fh.write(data)
+    from modelyard.operators import landed_images
+    from modelyard.sources.landing import read_landing_files
+    files = read_landing_files(spark, folder)
+    classes = spark.createDataFrame(list(enumerate(CLASSES)), "class_idx int, class_name string")
+    scanned = {r.path.rsplit("/", 1)[-1]: r for r in landed_images.scan(files, classes, key="path").collect()}
+    assert set(scanned) == {"cat_3.png", "dog_200.png"}
+    assert set(scanned["dog_200.png"].pixels) == {90} and scanned["dog_200.png"].class_idx == 5
+    reasons = {r.path.rsplit("/", 1)[-1]: r.reason
+               for r in landed_images.quarantine(files, classes, key="path").collect()}
+    assert reasons == {"readme.txt": "not_png_name", "bird_9.png": "undecodable"}
