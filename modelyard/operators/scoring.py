@@ -42,32 +42,29 @@ def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
     """
     vocabulary = category_labels(model)
     parsed = requests.select("request_id", "model_name", "received_at",
-                             RQ.parsed_payload(F.col("payload")).alias("_v"))
+                             RQ.payload_elements(RQ.parsed_payload(F.col("payload"))).alias("_elements"))
     rows = parsed.select(
         "request_id", "model_name", "received_at",
-        RQ.payload_reason(F.col("_v")).alias("payload_reason"),
-        F.coalesce(F.size(RQ.payload_elements(F.col("_v"))), F.lit(0)).cast("int").alias("n_records"),
-        F.posexplode_outer(RQ.payload_elements(F.col("_v"))).alias("pos", "element"))
-    fields = rows.select(
+        F.when(F.col("_elements").isNull(), F.lit("not_json_array"))
+        .when(F.size("_elements") == 0, F.lit("empty")).alias("payload_reason"),
+        F.coalesce(F.size("_elements"), F.lit(0)).cast("int").alias("n_records"),
+        F.posexplode_outer(RQ.checked_elements(F.col("_elements"), vocabulary)).alias("pos", "c"))
+    checked = rows.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "model_name", "received_at",
-        "payload_reason", "n_records", F.to_json(F.col("element")).alias("input"),
-        RQ.element_fields(F.col("element")).alias("_fields"))
-    typed = RQ.with_field_types(fields, "_fields")
-    reason = F.when(F.col("pos").isNotNull(), RQ.reason_from_types(F.col("_fields"), vocabulary))
-    checked = typed.select(*OUTCOME_COLUMNS[:7], reason.alias("reason"), *RQ.values_from_types(F.col("_fields")))
+        "payload_reason", "n_records", F.col("c.input").alias("input"), F.col("c.reason").alias("reason"),
+        *[F.col(f"c.{f}").alias(f) for f in FEATURES])
     ok = F.col("pos").isNotNull() & F.col("reason").isNull()
     placeholders = {c: vocabulary[c][0] if c in vocabulary else 0 for c in FEATURES}
     model_input = checked.select(
-        *OUTCOME_COLUMNS[:7], "reason",
+        *OUTCOME_COLUMNS[:7], "reason", ok.alias("_ok"),
         *[F.when(ok, F.col(c)).otherwise(F.lit(placeholders[c])).alias(c) for c in FEATURES])
     scored = model.transform(model_input)
-    ok = F.col("pos").isNotNull() & F.col("reason").isNull()
     return scored.select(
         *OUTCOME_COLUMNS[:7],
-        F.when(ok, F.lit("scored")).when(F.col("pos").isNotNull(), F.lit("rejected")).alias("status"),
+        F.when(F.col("_ok"), F.lit("scored")).when(F.col("pos").isNotNull(), F.lit("rejected")).alias("status"),
         "reason",
-        F.when(ok, MD.positive_probability()).alias("probability"),
-        F.when(ok, F.col("prediction")).alias("prediction"))
+        F.when(F.col("_ok"), MD.positive_probability()).alias("probability"),
+        F.when(F.col("_ok"), F.col("prediction")).alias("prediction"))
 
 
 def request_results(outcomes: DataFrame) -> DataFrame:

@@ -41,13 +41,6 @@ def payload_elements(variant: Column) -> Column:
     return F.try_variant_get(variant, "$", "array<variant>")
 
 
-def payload_reason(variant: Column) -> Column:
-    """'not_json_array' or 'empty' for a payload that yields no records, else NULL."""
-    elements = payload_elements(variant)
-    return (F.when(elements.isNull(), F.lit("not_json_array"))
-            .when(F.size(elements) == 0, F.lit("empty")))
-
-
 def element_fields(element: Column) -> Column:
     """The fields of an object element as ``map<string, variant>`` (NULL if not an object).
 
@@ -62,27 +55,11 @@ def field_type(fields: Column, name: str) -> Column:
 
 
 def type_column(name: str) -> str:
-    """Name of the column holding a field's JSON type in ``with_field_types``."""
+    """Name of the field holding a feature's JSON type in ``checked_elements``."""
     return f"_type_{name}"
 
 
-def with_field_types(df: DataFrame, fields_col: str) -> DataFrame:
-    """Add the JSON type of each of the 14 feature fields as its own column.
-
-    Computing the types once lets the validity reason and the typed values
-    share them.
-    """
-    return df.select("*", *[field_type(F.col(fields_col), c).alias(type_column(c)) for c in FEATURES])
-
-
-def reason_from_types(fields: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
-    """First reason an element cannot be scored (NULL if it can), from ``with_field_types`` columns.
-
-    Reasons in order: 'not_object', 'missing_field', 'null_field', 'wrong_type'
-    and, when a vocabulary of seen category values is given, 'unseen_category'
-    (compared exactly: case and spaces count).
-    """
-    types = {c: F.col(type_column(c)) for c in FEATURES}
+def _reason(fields: Column, types: dict[str, Column], vocabulary: dict[str, list[str]] | None) -> Column:
     missing = F.lit(False)
     nulls = F.lit(False)
     wrong = F.lit(False)
@@ -108,22 +85,47 @@ def reason_from_types(fields: Column, vocabulary: dict[str, list[str]] | None =
     return reason
 
 
-def values_from_types(fields: Column) -> list[Column]:
-    """The 14 features from ``with_field_types`` columns: JSON integers as int, strings as string.
-
-    A missing field, a null or a value of another JSON type gives NULL.
-    """
+def _values(fields: Column, types: dict[str, Column]) -> list[Column]:
     out = []
     for c in FEATURES:
-        t = F.col(type_column(c))
         if c in NUMERIC:
-            value = F.when(t.isin(_INTEGER_TYPES), F.try_variant_get(fields[c], "$", "int"))
+            value = F.when(types[c].isin(_INTEGER_TYPES), F.try_variant_get(fields[c], "$", "int"))
         else:
-            value = F.when(t == "STRING", F.try_variant_get(fields[c], "$", "string"))
+            value = F.when(types[c] == "STRING", F.try_variant_get(fields[c], "$", "string"))
         out.append(value.alias(c))
     return out
 
 
+def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
+    """Per element of an ``array<variant>``: struct(input, reason, the 14 typed features).
+
+    ``input`` is the element as JSON text.  ``reason`` is the first reason the
+    element cannot be scored, or NULL: 'not_object', 'missing_field',
+    'null_field', 'wrong_type' and, when a vocabulary of seen category values
+    is given, 'unseen_category' (compared exactly: case and spaces count).
+    The features are JSON integers as int and JSON strings as string; a
+    missing field, a null or another JSON type gives NULL.
+
+    The work is staged in chained array transforms so that each element's
+    field map and field types are computed once, and the result is exploded
+    by the caller: the generator keeps the optimiser from copying the checks
+    into every column that uses them.
+    """
+    with_fields = F.transform(
+        elements, lambda e: F.struct(e.alias("element"), element_fields(e).alias("fields")))
+    with_types = F.transform(with_fields, lambda s: F.struct(
+        s["element"].alias("element"), s["fields"].alias("fields"),
+        *[field_type(s["fields"], c).alias(type_column(c)) for c in FEATURES]))
+
+    def check(s: Column) -> Column:
+        types = {c: s[type_column(c)] for c in FEATURES}
+        return F.struct(F.to_json(s["element"]).alias("input"),
+                        _reason(s["fields"], types, vocabulary).alias("reason"),
+                        *_values(s["fields"], types))
+
+    return F.transform(with_types, check)
+
+
 def explode_payloads(requests: DataFrame, keep: list[str], payload_col: str = "payload") -> DataFrame:
     """One row per element of each array payload: ``keep + [pos, element]``.
 
@@ -137,6 +139,6 @@ def explode_payloads(requests: DataFrame, keep: list[str], payload_col: str = "p
 def request_json_scan(requests: DataFrame) -> DataFrame:
     """Typed rows of the first delivery of every request, in array order."""
     distinct = first_deliveries(requests.select("request_id", "received_at", "payload"))
-    elements = explode_payloads(distinct, ["request_id"])
-    fields = elements.select("request_id", "pos", element_fields(F.col("element")).alias("_fields"))
-    return with_field_types(fields, "_fields").select("request_id", "pos", *values_from_types(F.col("_fields")))
+    checked = checked_elements(payload_elements(parsed_payload(F.col("payload"))))
+    rows = distinct.select("request_id", F.posexplode(checked).alias("pos", "c"))
+    return rows.select("request_id", F.col("pos").cast("int").alias("pos"), *[F.col(f"c.{f}").alias(f) for f in FEATURES])
