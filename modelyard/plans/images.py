@@ -111,9 +111,8 @@ def distinct_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_image_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and decoded pixels of every distinct image request."""
-    decoded = distinct_image_requests(spark, data_dir).select(
-        "request_id", IM.decode_image_body(F.col("body")).alias("d"))
-    return decoded.select("request_id", "d.status", "d.height", "d.width", "d.channels", "d.pixels")
+    decoded = IM.decode_image_bodies(distinct_image_requests(spark, data_dir))
+    return decoded.select("request_id", "status", "height", "width", "channels", "pixels")
 
 
 def image_to_rgb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,20 +195,25 @@ def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One class name per distinct image request, or the reason it could not be read."""
+    """One class name per distinct image request, or the reason it could not be read.
+
+    Every request goes through the model in one pass: a request that cannot be
+    decoded is given an all-zero placeholder image and its class is dropped.
+    """
     run = train_image_model(spark, data_dir)
     model = MultilayerPerceptronClassificationModel.load(run.model_path)
-    decoded = distinct_image_requests(spark, data_dir).select(
-        "request_id", IM.decode_image_body(F.col("body")).alias("d")).select(
-        "request_id", "d.status", "d.height", "d.width",
-        IC.rgb_samples(F.col("d.pixels"), F.col("d.channels")).alias("rgb"))
-    ok = IM.model_input(decoded.where(F.col("status") == "ok"), "rgb", "height", "width")
-    scored = IM.scored_classes(model, ok).select("request_id", "status", "predicted")
-    failed = decoded.where(F.col("status") != "ok").select(
-        "request_id", "status", F.lit(None).cast("int").alias("predicted"))
+    decoded = IM.decode_image_bodies(distinct_image_requests(spark, data_dir))
+    ok = F.col("status") == "ok"
+    blank = F.array_repeat(F.lit(0).cast("smallint"), IM.N_FEATURES)
+    prepared = decoded.select(
+        "request_id", "status",
+        F.when(ok, IC.rgb_samples(F.col("pixels"), F.col("channels"))).otherwise(blank).alias("rgb"),
+        F.when(ok, F.col("height")).otherwise(F.lit(IM.IMAGE_SIZE)).alias("height"),
+        F.when(ok, F.col("width")).otherwise(F.lit(IM.IMAGE_SIZE)).alias("width"))
+    scored = IM.scored_classes(model, IM.model_input(prepared, "rgb", "height", "width"))
     names = class_names(spark, data_dir).withColumnRenamed("class_idx", "predicted")
-    out = scored.unionByName(failed).join(F.broadcast(names), "predicted", "left")
-    return out.select("request_id", "status", "class_name")
+    out = scored.select("request_id", "status", F.when(F.col("status") == "ok", F.col("predicted")).alias("predicted"))
+    return out.join(F.broadcast(names), "predicted", "left").select("request_id", "status", "class_name")
 
 
 # Reference SQL (DuckDB) of the name-based image jobs, used by the tests.
