@@ -14,7 +14,6 @@ import zipfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from modelyard.functions.png import encode_png
 from modelyard.plans import digits, images
