@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.idx import IMAGES_MAGIC, LABELS_MAGIC
 from modelyard.sources import landing as LD
+from modelyard.session import new_work_dir
 from modelyard.sources.tables import read_table
 
 # Jobs of this module that take (spark, data_dir), by name.
@@ -57,9 +58,15 @@ def digit_shard_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_digit_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per digit image of a valid pair: shard, position, label and pixels."""
+    """One row per digit image of a valid pair: shard, position, label and pixels.
+
+    The pair check is written first (``digit-shards-*/pairs``), so every
+    invalid pair is reported with its reason, and only valid pairs are read.
+    """
     files = shard_files(spark, data_dir)
-    valid = shard_pairs(files).where(F.col("valid")).select("shard")
+    pairs_path = f"{new_work_dir(spark, 'digit-shards')}/pairs"
+    shard_pairs(files).write.mode("overwrite").parquet(pairs_path)
+    valid = spark.read.parquet(pairs_path).where(F.col("valid")).select("shard")
     items = LD.idx_items(files.join(valid, "shard", "left_semi"))
     images = items.where(F.col("kind") == "images").select(
         "shard", "pos", "height", "width", F.col("values").alias("pixels"))

@@ -149,6 +149,8 @@ def train_image_model(spark: SparkSession, data_dir: str) -> ImageModelRun:
     if key in _IMAGE_RUNS:
         return _IMAGE_RUNS[key]
     out = new_work_dir(spark, "image-model")
+    # Files set aside (bad names, unknown classes, undecodable data) are listed beside the model.
+    image_blob_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
     features_path = f"{out}/features"
     labelled_features(spark, data_dir).write.mode("overwrite").parquet(features_path)
     data = spark.read.parquet(features_path)
