@@ -51,10 +51,11 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str,
     each slice with a window, and the totals of earlier slices of the same group
     are added from a small per-slice table.  No task ever holds a whole group.
     """
-    spark = df.sparkSession
-    parts = num_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in group_cols], order)
+    keys = [*[F.col(c) for c in group_cols], order]
+    # Without a fixed count, adaptive execution may merge neighbouring slices;
+    # merged slices stay contiguous and in order, so the offsets stay right.
+    ranged = df.repartitionByRange(num_parts, *keys) if num_parts else df.repartitionByRange(*keys)
     ranged = cut_lineage(ranged.withColumn("_slice", F.spark_partition_id()))
 
     slice_key = [*group_cols, "_slice"]
