@@ -48,10 +48,12 @@ RELEASE_MODEL_NAME = "income-release"
 
 
 def with_split(df: DataFrame) -> DataFrame:
+    """Add the keyed 70/30 'train'/'test' split of each record."""
     return df.withColumn("split", prep.keyed_split(F.col(KEY)))
 
 
 def _scored_columns(pred: DataFrame, *extra: str) -> DataFrame:
+    """Label, probability of class 1 and predicted class of a model's output."""
     return pred.select(*extra, "label", MD.positive_probability().alias("probability"), "prediction")
 
 
@@ -110,6 +112,7 @@ def boundary_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- all-feature models on the explicit feature table -----------------------------------
 
 def explicit_split(spark: SparkSession, data_dir: str):
+    """Encoded clean records (categoricals first) with their keyed split."""
     feature_model, encoded = explicit_feature_frame(spark, data_dir)
     encoded = with_split(encoded).select(KEY, "label", "features", "split")
     return feature_model, encoded
