@@ -52,3 +52,13 @@ def test_rules_and_reruns(spark):
     assert EN.get_entity(store_df, "car", "Tesla").count() == 0
     price5 = {(r.PartitionKey, r.RowKey) for r in EN.filter_by_property(store_df, "price", "5", ["text"]).collect()}
     assert price5 == {("Car", "Tesla"), ("Bike", "Audi")}
+
+
+def test_lookup_by_table_of_keys(spark):
+    rows = [(1, 1, "Car", "A", {"price": "5"}), (2, 1, "Car", "B", {}), (3, 2, "Bike", "A", {})]
+    work = tempfile.mkdtemp(prefix="entities-keys-", dir="/tmp")
+    EN.insert_entities(spark, _writes(spark, rows), f"{work}/store", f"{work}/rejects", f"{work}/s")
+    keys = spark.createDataFrame([("Car", "A"), ("Car", "A"), ("Bike", "A"), ("Boat", "Z")],
+                                 "PartitionKey string, RowKey string")
+    found = sorted((r.PartitionKey, r.RowKey) for r in EN.get_entities(EN.read_store(spark, f"{work}/store"), keys).collect())
+    assert found == [("Bike", "A"), ("Car", "A")]

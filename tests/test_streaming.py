@@ -70,3 +70,12 @@ def test_run_metrics_stream_equals_batch_with_replay(spark, sf0001):
     _drop_last_commit(ckpt)
     start_run_metrics_stream(spark, landing, versions, ckpt).awaitTermination()
     assert _rows(current_run_metrics(spark, versions)) == _rows(RN.scalar_metrics(events))
+
+
+def test_run_metrics_stream_with_retry_horizon(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-stream-horizon-", dir="/tmp")
+    events = read_table(spark, sf0001, "run_events")
+    events.write.parquet(f"{work}/landing")
+    start_run_metrics_stream(spark, f"{work}/landing", f"{work}/versions", f"{work}/ckpt",
+                             retry_horizon="30 days").awaitTermination()
+    assert _rows(current_run_metrics(spark, f"{work}/versions")) == _rows(RN.scalar_metrics(events))
