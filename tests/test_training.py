@@ -80,3 +80,16 @@ def test_sweep_experiment_logs_each_child_once(spark, sf001):
     assert log.select("parent_run_id").distinct().count() == 1
     saved = glob.glob(f"{os.path.dirname(logs[-1])}/models/*")
     assert len(saved) == 8
+
+
+def test_release_job_writes_its_metrics_document(spark, sf001):
+    from modelyard.plans.evaluation import read_metrics_document
+    run = training.fit_release_model(spark, sf001)
+    doc = read_metrics_document(spark, run.metrics_path).collect()
+    assert len(doc) == 1
+    m = run.metrics
+    assert (doc[0].True_Positives, doc[0].False_Positives, doc[0].True_Negatives, doc[0].False_Negatives) == (
+        m["tp"], m["fp"], m["tn"], m["fn"])
+    assert doc[0].Area_Under_ROC == m["auc_roc"] and doc[0].Area_Under_PR == m["auc_pr"]
+    reloaded = training.PipelineModel.load(run.model_path)
+    assert len(reloaded.stages) == len(run.model.stages)
