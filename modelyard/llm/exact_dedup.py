@@ -16,10 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm.columns import BLANKS
 from modelyard.llm.storage import stored
 from modelyard.sources.tables import read_table
 
-BLANKS = " \t\n\x0b\f\r"
 FINGERPRINT_BITS = 48
 BLOCK_VALUES = 4_000_000
 
