@@ -260,18 +260,22 @@ def links_between_components(sets: DataFrame, components: DataFrame) -> DataFram
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tasks = pairs.select("set", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                          (F.col("own") > F.col("other")).alias("side"))
-    return tasks.join(labelled, "set").groupBy("cell", "i", "j").applyInArrow(search, "a bigint, b bigint")
+    # A fixed number of partitions: the rows are few, but each group takes long.
+    held = tasks.join(labelled, "set").repartition(cells // 4, "cell", "i", "j")
+    return held.groupBy("cell", "i", "j").applyInArrow(search, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """One row per document: ``doc_id``, ``name`` (a hash of its text), ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``name`` (a hash of its text), ``n_shingles``,
+    ``component_id`` and ``kept``.
 
     Words are separated by ASCII white space, and ASCII letters count as lower
     case.  Documents are linked when the Jaccard similarity of their sets of
     5-word sequences is at least 0.75; ``component_id`` is the smallest id that
     links reach.  A text with fewer words has one sequence; one without words
     has none and is linked with nothing.  Ids may be null or repeated; a
-    component without any id has a null one.
+    component without any id has a null one.  The document with the smallest id,
+    then hash, is ``kept``; identical rows share their result.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("name"))
@@ -286,16 +290,17 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     labelled = rows.join(components, rows["set"] == components["node"], "left").withColumn(
         "component", F.coalesce("component", "set"))
     labelled = stored(labelled.select("doc_id", "name", "n_shingles", "component"), "labelled-texts")
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "component").select("doc_id", "name", "n_shingles", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "name")).alias("first")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("name") == F.col("first.name"))
+    return labelled.join(labelled.groupBy("component").agg(first), "component").select(
+        "doc_id", "name", "n_shingles", F.col("first.doc_id").alias("component_id"), stays.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` without those that are linked to a row that stays: one per component."""
     found = near_duplicates(docs, text_col, id_col)
-    dropped = found.where("doc_id <> component_id").select("doc_id", "name").distinct()
-    dropped = stored(dropped, "near-duplicates")
-    return docs.join(dropped, (docs[id_col].cast("bigint") == dropped["doc_id"])
+    dropped = stored(found.where("NOT kept").select("doc_id", "name").distinct(), "near-duplicates")
+    return docs.join(dropped, docs[id_col].cast("bigint").eqNullSafe(dropped["doc_id"])
                      & (F.xxhash64(docs[text_col]) == dropped["name"]), "left_anti")
 
 
