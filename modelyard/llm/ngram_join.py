@@ -241,18 +241,23 @@ def links_between_components(sets: DataFrame, components: DataFrame) -> DataFram
     """All remaining links: between sets of different components that share a rare sequence.
 
     Two similar sets share one of their first sequences, rare ones first, when
-    each lists as many as it can miss, plus one.  Lists within one component
-    need no search.  Sets are searched in cells of such sequences, and large
+    each lists as many as it can miss, plus one.  Sequences within one component
+    cannot link two, so sets of which under 75% lie in several need no search.  Sets are searched in cells of such sequences, and large
     cells in pairs of blocks, so a task holds at most about ``2 * SEARCH_TEXTS``.
     """
     spark = sets.sparkSession
-    labelled = stored(sets.join(components, sets["set"] == components["node"], "left").select(
-        "set", "n_shingles", "shared", F.coalesce("component", "set").alias("component")), "similar-sets")
+    labelled = sets.join(components, sets["set"] == components["node"], "left").select(
+        "set", "n_shingles", "shared", F.coalesce("component", "set").alias("component"))
+    every = labelled.select("set", "component", F.explode("shared").alias("shingle"))
+    mixed = every.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = stored(mixed.where("low <> high").select("shingle"), "mixed-shingles")
+    common = every.join(mixed, "shingle").groupBy("set").agg(F.count("*").alias("common"))
+    labelled = stored(labelled.join(common, "set").where(100 * F.col("common") >= PERCENT * F.col("n_shingles")),
+                      "open-sets").drop("common")
     missed = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) - (F.col("n_shingles") - F.size("shared"))
-    first = labelled.select("set", "component", F.explode(F.slice("shared", 1, (missed + 1).cast("int"))).alias("shingle"))
-    mixed = first.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    first = labelled.select("set", F.explode(F.slice("shared", 1, (missed + 1).cast("int"))).alias("shingle"))
     cells = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = stored(first.join(mixed.select("shingle"), "shingle").select(
+    members = stored(first.join(mixed, "shingle").select(
         F.pmod(F.xxhash64("shingle"), F.lit(cells)).alias("cell"), "set").distinct(), "search-cells")
     blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / SEARCH_TEXTS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
