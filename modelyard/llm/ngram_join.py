@@ -8,9 +8,7 @@ occur in at least T of a text's lists?
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +31,7 @@ SAMPLE_TEXTS, COMMON_TEXTS = 10_000, 10
 # Texts that one search task compares with as many others.
 SEARCH_TEXTS = 2_000
 COMMON_RANK = 31
-HUB_KEYS = 3
+HUB_KEYS = 2
 # From this length on, looking a few numbers up in a list is faster than merging it.
 LONG_LIST = 50
 
@@ -177,20 +175,16 @@ def links_to_hubs(sets: DataFrame) -> DataFrame:
 def occurrences(lists: list[np.ndarray], least: int, allowed: np.ndarray) -> dict[int, int]:
     """The numbers found in at least ``least`` of the sorted lists, with how many lists have them.
 
-    The longest lists are set aside.  The others are merged through a heap; only
-    numbers that can still reach ``least`` are looked up in the long lists by
-    binary search.  Numbers that are not ``allowed`` are skipped.
+    The longest lists are set aside.  The others are merged; only numbers that
+    can still reach ``least`` are looked up in the long lists by binary search.
+    Numbers that are not ``allowed`` are skipped.
     """
     lists = sorted(lists, key=len)
     n_long = min(least - 1, sum(len(own) > LONG_LIST for own in lists))
     short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-    found = {}
-    for number, same in groupby(heapq.merge(*[own[allowed[own]].tolist() for own in short])):
-        times = sum(1 for _ in same)
-        if times + n_long >= least:
-            found[number] = times
-    numbers = np.fromiter(found, np.int64, len(found))
-    times = np.fromiter(found.values(), np.int64, len(found))
+    numbers, times = np.unique(np.concatenate(short), return_counts=True)
+    hopeful = allowed[numbers] & (times + n_long >= least)
+    numbers, times = numbers[hopeful], times[hopeful]
     for left, own in zip(range(n_long - 1, -1, -1), reversed(long)):
         if not len(numbers):
             break
@@ -228,6 +222,8 @@ def search(table: pa.Table) -> pa.Table:
             continue
         own = slice(offsets[i], offsets[i + 1])
         lists = [inverted[starts[k]:ends[k]] for k in keys[own][several[own]]]
+        if len(lists) < -(-PERCENT * int(size[i]) // 100):
+            continue
         for j, common in occurrences(lists, -(-PERCENT * int(size[i]) // 100), allowed).items():
             if component[i] != component[j] and 100 * common >= PERCENT * (size[i] + size[j] - common):
                 links.append((i, j))
@@ -251,9 +247,12 @@ def links_between_components(sets: DataFrame, components: DataFrame) -> DataFram
     every = labelled.select("set", "component", F.explode("shared").alias("shingle"))
     mixed = every.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = stored(mixed.where("low <> high").select("shingle"), "mixed-shingles")
-    common = every.join(mixed, "shingle").groupBy("set").agg(F.count("*").alias("common"))
-    labelled = stored(labelled.join(common, "set").where(100 * F.col("common") >= PERCENT * F.col("n_shingles")),
-                      "open-sets").drop("common")
+    # From here on, a set is its sequences that lie in several components.
+    labelled = stored(labelled.select("set", "component", "n_shingles", F.explode("shared").alias("shingle")).join(
+        mixed, "shingle").groupBy("set").agg(
+            F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles"),
+            F.array_sort(F.collect_list("shingle")).alias("shared")).where(
+                100 * F.size("shared") >= PERCENT * F.col("n_shingles")), "open-sets")
     missed = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) - (F.col("n_shingles") - F.size("shared"))
     first = labelled.select("set", F.explode(F.slice("shared", 1, (missed + 1).cast("int"))).alias("shingle"))
     cells = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
