@@ -45,12 +45,12 @@ def choose_blocks(sizes: np.ndarray, target: float) -> np.ndarray:
     passes = int(target // total) if total else 0
     rest, chosen = target - passes * total, np.zeros(len(sizes), np.int64)
     for i, size in enumerate(sizes):
-        if size <= rest:
+        if 0 < size <= rest:
             chosen[i], rest = 1, rest - size
     left = np.flatnonzero(chosen == 0)
     if len(left) and rest > 0:
         nearest = left[np.argmin(np.abs(sizes[left] - rest))]
-        chosen[nearest] = abs(sizes[nearest] - rest) < rest
+        chosen[nearest] = passes < 2 and abs(sizes[nearest] - rest) < rest
     return passes + chosen
 
 
@@ -116,7 +116,8 @@ def place_in_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: f
         for batch in batches:
             for shard in batch["id"]:
                 own = shard_quotas(draws, shards, int(shard), seed)
-                yield pd.DataFrame({"key": names, "shard": shard, "quota": own})[own > 0]
+                if own.any():
+                    yield pd.DataFrame({"key": names, "shard": shard, "quota": own})[own > 0]
 
     def deal(own: pd.DataFrame, quota: pd.DataFrame) -> pd.DataFrame:
         """Give the source's draws to the shards in random order; a second use follows all first ones."""
