@@ -46,8 +46,8 @@ def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
     rows = parsed.select(
         "request_id", "model_name", "received_at",
         F.when(F.col("_elements").isNull(), F.lit("not_json_array"))
-        .when(F.size("_elements") == 0, F.lit("empty")).alias("payload_reason"),
-        F.coalesce(F.size("_elements"), F.lit(0)).cast("int").alias("n_records"),
+        .when(F.array_size("_elements") == 0, F.lit("empty")).alias("payload_reason"),
+        F.coalesce(F.array_size("_elements"), F.lit(0)).cast("int").alias("n_records"),
         F.posexplode_outer(RQ.checked_elements(F.col("_elements"), vocabulary)).alias("pos", "c"))
     checked = rows.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "model_name", "received_at",

@@ -40,9 +40,9 @@ JOBS = (
 
 
 def census_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw census records read with the declared schema, names normalised."""
-    path = f"{data_dir.rstrip('/')}/census_rows.parquet"
-    return prep.normalize_columns(spark.read.schema(CENSUS_SCHEMA).parquet(path))
+    """Raw census records with normalised names and the declared types; a missing column is an error."""
+    raw = prep.normalize_columns(read_table(spark, data_dir, "census_rows"))
+    return raw.select(*[F.col(field.name).cast(field.dataType) for field in CENSUS_SCHEMA])
 
 
 def prepared_records(raw: DataFrame) -> DataFrame:

@@ -25,19 +25,13 @@ class EntityStore:
     rejects: str
 
 
-_STORES: dict[tuple[str, str], EntityStore] = {}
-
-
 def build_store(spark: SparkSession, data_dir: str) -> EntityStore:
-    """Insert all stored writes into a new entity store, once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STORES:
-        out = new_work_dir(spark, "entities")
-        store = EntityStore(f"{out}/store", f"{out}/rejects")
-        EN.insert_entities(spark, read_table(spark, data_dir, "entity_writes"), store.store,
-                           store.rejects, f"{out}/staging")
-        _STORES[key] = store
-    return _STORES[key]
+    """Insert all current writes into a new entity store."""
+    out = new_work_dir(spark, "entities")
+    store = EntityStore(f"{out}/store", f"{out}/rejects")
+    EN.insert_entities(spark, read_table(spark, data_dir, "entity_writes"), store.store,
+                       store.rejects, f"{out}/staging")
+    return store
 
 
 def entity_insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

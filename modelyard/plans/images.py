@@ -32,6 +32,7 @@ JOBS = (
     "scale_pixels",
     "resize_image_32",
     "expand_image_archives",
+    "archive_rejects",
     "decode_image_payload",
     "image_to_rgb",
     "train_image_classifier",
@@ -102,6 +103,11 @@ def expand_image_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.expand_archives(read_table(spark, data_dir, "image_blobs"))
 
 
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed archives, and members of them, that cannot be extracted, with the reason."""
+    return LD.archive_rejects(read_table(spark, data_dir, "image_blobs"))
+
+
 # --- image requests ---------------------------------------------------------------------
 
 def distinct_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +138,6 @@ class ImageModelRun:
     final: list[tuple[str, int, float, float]]
 
 
-_IMAGE_RUNS: dict[tuple[str, str], ImageModelRun] = {}
-
-
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = image_blob_scan(spark, data_dir)
     prepared = IM.model_input(scan, "pixels", "height", "width")
@@ -144,10 +147,7 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_image_model(spark: SparkSession, data_dir: str) -> ImageModelRun:
-    """Train (once per application) the softmax image classifier with its history."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key in _IMAGE_RUNS:
-        return _IMAGE_RUNS[key]
+    """Train the softmax image classifier on the current images, with its history."""
     out = new_work_dir(spark, "image-model")
     # Files set aside (bad names, unknown classes, undecodable data) are listed beside the model.
     image_blob_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -168,9 +168,7 @@ def train_image_model(spark: SparkSession, data_dir: str) -> ImageModelRun:
     model.write().overwrite().save(model_path)
     final_rows = IM.accuracy_and_loss(IM.scored_classes(model, data), ["split"]).collect()
     final = [(r["split"], int(r["n_images"]), float(r["accuracy"]), float(r["loss"])) for r in final_rows]
-    run = ImageModelRun(model, model_path, history, final)
-    _IMAGE_RUNS[key] = run
-    return run
+    return ImageModelRun(model, model_path, history, final)
 
 
 def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +183,10 @@ def image_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(run.history, "epoch int, split string, accuracy double, loss double")
 
 
-def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_image_folder(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicted class of every usable landed image, flagged when it differs from the name."""
-    run = train_image_model(spark, data_dir)
-    model = MultilayerPerceptronClassificationModel.load(run.model_path)
+    model = MultilayerPerceptronClassificationModel.load(
+        model_path or train_image_model(spark, data_dir).model_path)
     scored = IM.scored_classes(model, labelled_features(spark, data_dir))
     named = scored.join(F.broadcast(class_names(spark, data_dir).withColumnRenamed("class_idx", "predicted")
                                     .withColumnRenamed("class_name", "predicted_name")), "predicted", "left")
@@ -196,14 +194,14 @@ def classify_image_folder(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("predicted") != F.col("class_idx")).alias("wrong"))
 
 
-def classify_image_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_image_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """One class name per distinct image request, or the reason it could not be read.
 
     Every request goes through the model in one pass: a request that cannot be
     decoded is given an all-zero placeholder image and its class is dropped.
     """
-    run = train_image_model(spark, data_dir)
-    model = MultilayerPerceptronClassificationModel.load(run.model_path)
+    model = MultilayerPerceptronClassificationModel.load(
+        model_path or train_image_model(spark, data_dir).model_path)
     decoded = IM.decode_image_bodies(distinct_image_requests(spark, data_dir))
     ok = F.col("status") == "ok"
     blank = F.array_repeat(F.lit(0).cast("smallint"), IM.N_FEATURES)

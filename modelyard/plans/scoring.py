@@ -52,13 +52,14 @@ class ScoringRun:
 
 
 def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
-                batch_id: int = 0) -> ScoringRun:
+                batch_id: int) -> ScoringRun:
     """Score distinct requests and write every output table under ``out_dir``.
 
     Outcomes are computed once and kept (memory, then disk) while the four
     tables are written from them.  Every table is partitioned by ``batch_id``
     (audit tables also by model and day), and a batch's partition is replaced
-    as a whole: running a batch again replaces its rows.
+    as a whole: running a batch again replaces its rows.  Batches that share
+    ``out_dir`` need different ids.
     """
     run = ScoringRun(*(f"{out_dir}/{name}" for name in
                        ("results", "rejects", "audit_inputs", "audit_predictions")))
@@ -73,17 +74,13 @@ def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
     return run
 
 
-_RUNS: dict[tuple[str, str], ScoringRun] = {}
+def scoring_run(spark: SparkSession, data_dir: str, model_path: str | None = None) -> ScoringRun:
+    """Score all requests stored now, in a folder of their own.
 
-
-def scoring_run(spark: SparkSession, data_dir: str) -> ScoringRun:
-    """Score all stored requests once per application and data folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RUNS:
-        model = load_release_model(spark, data_dir)
-        _RUNS[key] = run_scoring(spark, distinct_requests(spark, data_dir), model,
-                                 new_work_dir(spark, "scoring"))
-    return _RUNS[key]
+    Uses the saved model at ``model_path``, or trains one on the current records.
+    """
+    model = load_release_model(spark, data_dir, model_path)
+    return run_scoring(spark, distinct_requests(spark, data_dir), model, new_work_dir(spark, "scoring"), batch_id=0)
 
 
 RESULT_COLUMNS = ["request_id", "model_name", "n_records", "n_rejected", "result"]
@@ -125,7 +122,7 @@ def request_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_volume_by_model_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and records per model and UTC day of first receipt."""
     first = distinct_requests(spark, data_dir)
-    n = F.coalesce(F.size(RQ.payload_elements(RQ.parsed_payload(F.col("payload")))), F.lit(0))
+    n = F.coalesce(F.array_size(RQ.payload_elements(RQ.parsed_payload(F.col("payload")))), F.lit(0))
     return (first.select("model_name", SC.utc_date(F.col("received_at")).alias("day"), n.alias("n"))
             .groupBy("model_name", "day")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_requests"),

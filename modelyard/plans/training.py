@@ -213,25 +213,14 @@ def fit_release_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ReleaseRun(model, model_path, metrics_path, train, test, metrics)
 
 
-_RELEASE_CACHE: dict[tuple[str, str], str] = {}
-
-
-def release_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of the saved release model for ``data_dir``, training it once per application."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RELEASE_CACHE:
-        _RELEASE_CACHE[key] = fit_release_model(spark, data_dir).model_path
-    return _RELEASE_CACHE[key]
-
-
-def load_release_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    return PipelineModel.load(release_model_path(spark, data_dir))
+def load_release_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The saved model at ``model_path``; without a path, a model trained on the current records."""
+    return PipelineModel.load(model_path or fit_release_model(spark, data_dir).model_path)
 
 
 def train_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release job: one row of test size, scored size, counts and AUCs."""
     run = fit_release_model(spark, data_dir)
-    _RELEASE_CACHE[(spark.sparkContext.applicationId, data_dir)] = run.model_path
     m = run.metrics
     row = (run.test.count(), m["n_test"], m["auc_roc"], m["auc_pr"], m["tp"], m["fp"], m["tn"], m["fn"])
     return spark.createDataFrame(
@@ -239,9 +228,9 @@ def train_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
                "tp bigint, fp bigint, tn bigint, fn bigint")
 
 
-def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_rows(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Margin, probability and class of every record the release model can score."""
-    model = load_release_model(spark, data_dir)
+    model = load_release_model(spark, data_dir, model_path)
     prepared = prepared_records(census_records(spark, data_dir))
     complete = prepared.where(F.greatest(*[F.col(c).isNull() for c in FEATURES]) == F.lit(False))
     # Without the label column the label indexer is skipped, so unlabelled rows score.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,26 +95,54 @@ def resize_to_32(rgb: Column, height: Column, width: Column) -> Column:
     return _resize_batch(rgb, height, width)
 
 
-def _expand_zip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _member(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[bytes | None, str | None]:
+    """The member's content, or why it cannot be extracted."""
+    if info.flag_bits & 1:
+        return None, "encrypted"
+    if info.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+        return None, "unsupported"
+    try:
+        data = archive.read(info)
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
+        return None, "corrupt"
+    return (data, None) if len(data) == info.file_size else (None, "corrupt")
+
+
+def _zip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["blob_id", "archive", "member", "length", "content", "reason"]
     for batch in batches:
-        for archive, content in zip(batch["archive"], batch["content"]):
+        for blob_id, path, content in zip(batch["blob_id"], batch["archive"], batch["content"]):
             try:
-                zf = zipfile.ZipFile(io.BytesIO(content))
-                infos = [i for i in zf.infolist() if not i.filename.endswith("/")]
-            except (zipfile.BadZipFile, OSError, ValueError):
+                archive = zipfile.ZipFile(io.BytesIO(content))
+            except (zipfile.BadZipFile, OSError, ValueError, TypeError, NotImplementedError):
+                yield pd.DataFrame([(blob_id, path, None, None, None, "unreadable")], columns=columns)
                 continue
-            rows = []
-            for info in infos:
-                try:
-                    data = zf.read(info)
-                except (zipfile.BadZipFile, OSError, ValueError, EOFError):
-                    continue
-                rows.append((archive, info.filename, len(data), data))
-                if len(rows) >= _MEMBERS_PER_BATCH:
-                    yield pd.DataFrame(rows, columns=["archive", "member", "length", "content"])
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=["archive", "member", "length", "content"])
+            files = [info for info in archive.infolist() if not info.filename.endswith("/")]
+            for at in range(0, len(files), _MEMBERS_PER_BATCH):
+                rows = []
+                for info in files[at:at + _MEMBERS_PER_BATCH]:
+                    data, reason = _member(archive, info)
+                    rows.append((blob_id, path, info.filename, None if data is None else len(data), data, reason))
+                yield pd.DataFrame(rows, columns=columns)
+
+
+def _archive_parts(files: DataFrame, path_col: str, content_col: str) -> DataFrame:
+    blob_id = F.col("blob_id") if "blob_id" in files.columns else F.lit(None).cast("bigint")
+    zips = files.where(F.col(path_col).endswith(".zip")).select(
+        blob_id.alias("blob_id"), F.col(path_col).alias("archive"), F.col(content_col).alias("content"))
+    return zips.mapInPandas(_zip_batches, "blob_id bigint, archive string, member string, length bigint, "
+                                          "content binary, reason string")
+
+
+def archive_rejects(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """Archives and members that cannot be extracted: (blob_id, archive, member, reason).
+
+    An archive without a readable list of members is one row with a null
+    member and the reason 'unreadable'; a member is 'encrypted', 'unsupported'
+    (neither stored nor deflated) or 'corrupt'.
+    """
+    return _archive_parts(files, path_col, content_col).where("reason IS NOT NULL").select(
+        "blob_id", "archive", "member", "reason")
 
 
 def expand_archives(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
@@ -123,9 +152,8 @@ def expand_archives(files: DataFrame, path_col: str = "path", content_col: str =
     archive is one row and expands in one task, so parallelism comes from the
     number of archives; expanded rows are yielded in bounded batches.
     """
-    zips = files.where(F.col(path_col).endswith(".zip")).select(
-        F.col(path_col).alias("archive"), F.col(content_col).alias("content"))
-    return zips.mapInPandas(_expand_zip_batches, ARCHIVE_MEMBER)
+    return _archive_parts(files, path_col, content_col).where("reason IS NULL").select(
+        "archive", "member", "length", "content")
 
 
 def _idx_file_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -31,9 +31,19 @@ def first_deliveries(requests: DataFrame, key: str = "request_id", time_col: str
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in others], time_col))
 
 
+END_MARK = "<end>"
+
+
 def parsed_payload(payload: Column) -> Column:
-    """The payload as a VARIANT, or NULL when it is not strict JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a VARIANT, or NULL when it is not strict JSON.
+
+    The parser ignores text after a complete value, so the payload is parsed as
+    the first element of an array that must end with a marker.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    parts = F.array(F.try_variant_get(marked, "$", "array<variant>"))
+    whole = lambda own: (F.array_size(own) == 2) & (F.try_variant_get(F.get(own, 1), "$", "string") == END_MARK)
+    return F.element_at(F.transform(parts, lambda own: F.when(whole(own), F.get(own, 0))), 1)
 
 
 def payload_elements(variant: Column) -> Column:

@@ -20,16 +20,16 @@ def _write(text: str) -> str:
 def test_padded_hyphenated_csv(spark):
     # Made-up records in the layout of the census source file.
     path = _write("age, work-class, hours-per-week, native-country, income\n"
-                  " 39, State-gov , 40, United-States, <=50K\n"
-                  " 50, ?, 13, \"Korea, South\" , >50K.\n"
-                  " 38, , 40, Côte-d'Ivoire, <=50K\n")
+                  " 61, Private , 22, Portugal, <=50K\n"
+                  " 72, ?, 9, \"Bonaire, Saba\" , >50K.\n"
+                  " 19, , 31, Côte-Bleue, <=50K\n")
     df = read_census_csv(spark, path)
     assert df.columns == ["age", "work_class", "hours_per_week", "native_country", "income"]
     assert dict(df.dtypes)["age"] == "int"
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [(38, None, 40, "Côte-d'Ivoire", "<=50K"),
-                    (39, "State-gov", 40, "United-States", "<=50K"),
-                    (50, "?", 13, "Korea, South", ">50K.")]
+    assert rows == [(19, None, 31, "Côte-Bleue", "<=50K"),
+                    (61, "Private", 22, "Portugal", "<=50K"),
+                    (72, "?", 9, "Bonaire, Saba", ">50K.")]
 
 
 def test_colliding_names_fail(spark):

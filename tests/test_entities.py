@@ -18,16 +18,16 @@ def _writes(spark, rows):
 
 def test_rules_and_reruns(spark):
     rows = [
-        (1, 10, "Car", "Tesla", {"text": "Musk", "color": "Purple", "price": "5"}),
-        (2, 10, "Car", "Audi", {"text": "Germany", "color": "Green", "price": "15"}),
-        (3, 10, "Bike", "Audi", {"text": "Germany", "color": "Green", "price": "5"}),
-        (4, 10, " Car", "Tesla", {"price": " 5"}),
-        (5, 10, "Car", "Dup", {}), (6, 10, "Car", "Dup", {}),
+        (1, 10, "Kettle", "Copper", {"text": "whistles", "color": "Teal", "price": "5"}),
+        (2, 10, "Kettle", "Enamel", {"text": "hand made", "color": "Amber", "price": "12"}),
+        (3, 10, "Lamp", "Enamel", {"text": "hand made", "color": "Amber", "price": "5"}),
+        (4, 10, " Kettle", "Copper", {"price": " 5"}),
+        (5, 10, "Kettle", "Dup", {}), (6, 10, "Kettle", "Dup", {}),
         (7, 10, None, "NoKey", {}),
-        (8, 11, "Car", "Tesla", {"price": "5"}),
-        (9, 11, "Car", "Dup", {"price": "5.0"}),
-        (9, 11, "Car", "Dup", {"price": "5.0"}),
-        (10, 12, "Car", "Dup", {"price": "05"}),
+        (8, 11, "Kettle", "Copper", {"price": "5"}),
+        (9, 11, "Kettle", "Dup", {"price": "5.0"}),
+        (9, 11, "Kettle", "Dup", {"price": "5.0"}),
+        (10, 12, "Kettle", "Dup", {"price": "05"}),
     ]
     work = tempfile.mkdtemp(prefix="entities-", dir="/tmp")
     store, rejects = f"{work}/store", f"{work}/rejects"
@@ -37,8 +37,8 @@ def test_rules_and_reruns(spark):
     EN.insert_entities(spark, writes, store, rejects, f"{work}/s3")  # everything again: no change
 
     stored = {(r.PartitionKey, r.RowKey): r.write_id for r in EN.read_store(spark, store).collect()}
-    assert stored == {("Car", "Tesla"): 1, ("Car", "Audi"): 2, ("Bike", "Audi"): 3, (" Car", "Tesla"): 4,
-                      ("Car", "Dup"): 9}
+    assert stored == {("Kettle", "Copper"): 1, ("Kettle", "Enamel"): 2, ("Lamp", "Enamel"): 3, (" Kettle", "Copper"): 4,
+                      ("Kettle", "Dup"): 9}
     refused = {r.write_id: r.reason for r in EN.read_rejects(spark, rejects).collect()}
     assert refused == {5: "repeated_in_batch", 6: "repeated_in_batch", 7: "null_key",
                        8: "already_stored", 10: "already_stored"}
@@ -48,17 +48,17 @@ def test_rules_and_reruns(spark):
     assert {w: reason for w, reason in bulk.items() if reason is not None} == refused
 
     store_df = EN.read_store(spark, store)
-    assert [r.RowKey for r in EN.get_entity(store_df, "Car", "Tesla").collect()] == ["Tesla"]
-    assert EN.get_entity(store_df, "car", "Tesla").count() == 0
+    assert [r.RowKey for r in EN.get_entity(store_df, "Kettle", "Copper").collect()] == ["Copper"]
+    assert EN.get_entity(store_df, "kettle", "Copper").count() == 0
     price5 = {(r.PartitionKey, r.RowKey) for r in EN.filter_by_property(store_df, "price", "5", ["text"]).collect()}
-    assert price5 == {("Car", "Tesla"), ("Bike", "Audi")}
+    assert price5 == {("Kettle", "Copper"), ("Lamp", "Enamel")}
 
 
 def test_lookup_by_table_of_keys(spark):
-    rows = [(1, 1, "Car", "A", {"price": "5"}), (2, 1, "Car", "B", {}), (3, 2, "Bike", "A", {})]
+    rows = [(1, 1, "Kettle", "A", {"price": "5"}), (2, 1, "Kettle", "B", {}), (3, 2, "Lamp", "A", {})]
     work = tempfile.mkdtemp(prefix="entities-keys-", dir="/tmp")
     EN.insert_entities(spark, _writes(spark, rows), f"{work}/store", f"{work}/rejects", f"{work}/s")
-    keys = spark.createDataFrame([("Car", "A"), ("Car", "A"), ("Bike", "A"), ("Boat", "Z")],
+    keys = spark.createDataFrame([("Kettle", "A"), ("Kettle", "A"), ("Lamp", "A"), ("Boat", "Z")],
                                  "PartitionKey string, RowKey string")
     found = sorted((r.PartitionKey, r.RowKey) for r in EN.get_entities(EN.read_store(spark, f"{work}/store"), keys).collect())
-    assert found == [("Bike", "A"), ("Car", "A")]
+    assert found == [("Kettle", "A"), ("Lamp", "A")]

@@ -45,7 +45,7 @@ def _rows(df):
 def test_scoring_stream_equals_batch_with_restarts_and_replay(spark, sf0001):
     work = tempfile.mkdtemp(prefix="score-stream-", dir="/tmp")
     landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
-    model_path = training.release_model_path(spark, sf0001)
+    model_path = training.fit_release_model(spark, sf0001).model_path
     for part in _arrivals(read_table(spark, sf0001, "score_requests"), "received_at", 3):
         part.coalesce(1).write.mode("append").parquet(landing)
         start_scoring_stream(spark, landing, out, ckpt, model_path).awaitTermination()
