@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame
 from modelyard.session import new_work_dir
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     The rows are then fixed, so later steps that read them twice agree even if
-    an executor is lost between the reads.
+    an executor is lost between the reads.  The shuffle files of the write are
+    removed when it ends, as nothing reads them again.
     """
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
