@@ -156,20 +156,38 @@ def _smallest_hash(seed: int) -> Column:
     return F.array_min(F.transform("shared", lambda shingle: F.xxhash64(shingle, F.lit(seed))))
 
 
-def links_to_hubs(sets: DataFrame) -> DataFrame:
-    """Links between each set and one other with the same smallest hash, where they are similar.
+def with_hubs(rows: DataFrame) -> DataFrame:
+    """The different sets, once each, with the sets to compare them to first (``hubs``).
 
-    That one is the set of which most is shared, such as the original of many
-    edited copies.  This joins most of a large group through few comparisons.
+    These have the same smallest hash and a fitting size.  Of the sets with one
+    smallest hash, the hub is that of which most is shared, such as the original
+    of many edited copies.  A hub lists itself too.  Hubs are chosen from the
+    hashes alone, so the sequences are sent only once, to bring equal sets together.
     """
-    keyed = sets.withColumn("key", F.explode(F.array(*map(_smallest_hash, range(HUB_KEYS)))))
+    rows = rows.where("shared IS NOT NULL")
     unshared = (F.col("n_shingles") - F.size("shared")) / F.col("n_shingles")
-    hubs = keyed.groupBy("key").agg(F.min_by(F.struct("set", "n_shingles", "shared"), F.struct(unshared, "set")).alias("hub"),
+    keyed = rows.select("set", "n_shingles", unshared.alias("unshared"), F.explode(
+        F.array(*map(_smallest_hash, range(HUB_KEYS)))).alias("key")).distinct()
+    hubs = keyed.groupBy("key").agg(F.min(F.struct("unshared", "set", "n_shingles")).alias("hub"),
                                     F.count("*").alias("members")).where("members > 1")
-    common = F.size(F.array_intersect("shared", "hub.shared"))
-    near = keyed.join(hubs, "key").where((F.col("set") != F.col("hub.set"))
-                                         & _similar(common, F.col("n_shingles"), F.col("hub.n_shingles")))
-    return near.select(F.col("set").alias("a"), F.col("hub.set").alias("b"))
+    pairs = keyed.join(hubs, "key").where((F.col("set") != F.col("hub.set")) & _similar(
+        F.least("n_shingles", "hub.n_shingles"), F.col("n_shingles"), F.col("hub.n_shingles")))
+    pairs = stored(pairs.select("set", F.col("hub.set").alias("hub")).distinct(), "hub-pairs")
+    own = pairs.unionByName(pairs.select(F.col("hub").alias("set"), "hub")).groupBy("set").agg(F.collect_set("hub").alias("hubs"))
+    sets = rows.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared"))
+    return sets.join(own, "set", "left")
+
+
+def links_to_hubs(sets: DataFrame) -> DataFrame:
+    """Links between sets and their hubs, where they are similar.
+
+    This joins most of a large group through few comparisons.
+    """
+    hubs = sets.where(F.array_contains("hubs", F.col("set"))).select(
+        F.col("set").alias("b"), F.col("n_shingles").alias("size"), F.col("shared").alias("other"))
+    near = sets.select(F.col("set").alias("a"), "n_shingles", "shared", F.explode("hubs").alias("b")).where("a <> b")
+    common = F.size(F.array_intersect("shared", "other"))
+    return near.join(hubs, "b").where(_similar(common, F.col("n_shingles"), F.col("size"))).select("a", "b")
 
 
 def occurrences(lists: list[np.ndarray], least: int, allowed: np.ndarray) -> dict[int, int]:
@@ -233,31 +251,50 @@ def search(table: pa.Table) -> pa.Table:
     return pa.table({"a": sets[found[:, 0]], "b": sets[found[:, 1]]})
 
 
+def _first_shared() -> Column:
+    """As many of a set's shared sequences, rare ones first, as it can miss, plus one."""
+    missed = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) - (F.col("n_shingles") - F.size("shared"))
+    return F.slice("shared", 1, (missed + 1).cast("int"))
+
+
+def _in_several_components(rows: DataFrame) -> DataFrame:
+    """The values of ``shingle`` that occur with more than one ``component``."""
+    ends = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return ends.where("low <> high").select("shingle")
+
+
 def links_between_components(sets: DataFrame, components: DataFrame) -> DataFrame:
     """All remaining links: between sets of different components that share a rare sequence.
 
     Two similar sets share one of their first sequences, rare ones first, when
-    each lists as many as it can miss, plus one.  Sequences within one component
-    cannot link two, so sets of which under 75% lie in several need no search.  Sets are searched in cells of such sequences, and large
-    cells in pairs of blocks, so a task holds at most about ``2 * SEARCH_TEXTS``.
+    each lists as many as it can miss, plus one.  So only sets with such a
+    sequence in another component are searched, and of these only the ones that
+    have 75% of their sequences in several components.  Every such sequence leads
+    to one of the sets that list it, the one with the most to list, and all sets
+    led to the same one are searched together.  Texts that have much in common
+    thus meet in few cells.  Large cells are searched in pairs of blocks, so a
+    task holds at most about ``2 * SEARCH_TEXTS``.
     """
     spark = sets.sparkSession
-    labelled = sets.join(components, sets["set"] == components["node"], "left").select(
-        "set", "n_shingles", "shared", F.coalesce("component", "set").alias("component"))
-    every = labelled.select("set", "component", F.explode("shared").alias("shingle"))
-    mixed = every.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = stored(mixed.where("low <> high").select("shingle"), "mixed-shingles")
+    first = sets.select("set", _first_shared().alias("first"))
+    component = F.coalesce("component", "set").alias("component")
+    firsts = first.join(components, first["set"] == components["node"], "left").select(component, F.explode("first").alias("shingle"))
+    bridges = stored(_in_several_components(firsts), "bridging-shingles")
+    open_sets = stored(first.select("set", F.explode("first").alias("shingle")).join(
+        bridges, "shingle", "left_semi").select("set").distinct(), "bridged-sets")
+    labelled = sets.join(open_sets, "set", "left_semi").join(components, sets["set"] == components["node"], "left").select(
+        "set", component, "n_shingles", F.explode("shared").alias("shingle"))
+    labelled = stored(labelled, "bridged-shingles")
+    mixed = stored(_in_several_components(labelled), "mixed-shingles")
     # From here on, a set is its sequences that lie in several components.
-    labelled = stored(labelled.select("set", "component", "n_shingles", F.explode("shared").alias("shingle")).join(
-        mixed, "shingle").groupBy("set").agg(
-            F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles"),
-            F.array_sort(F.collect_list("shingle")).alias("shared")).where(
-                100 * F.size("shared") >= PERCENT * F.col("n_shingles")), "open-sets")
-    missed = F.floor(F.col("n_shingles") * (100 - PERCENT) / 100) - (F.col("n_shingles") - F.size("shared"))
-    first = labelled.select("set", F.explode(F.slice("shared", 1, (missed + 1).cast("int"))).alias("shingle"))
-    cells = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = stored(first.join(mixed, "shingle").select(
-        F.pmod(F.xxhash64("shingle"), F.lit(cells)).alias("cell"), "set").distinct(), "search-cells")
+    labelled = stored(labelled.join(mixed, "shingle").groupBy("set").agg(
+        F.first("component").alias("component"), F.first("n_shingles").alias("n_shingles"),
+        F.array_sort(F.collect_list("shingle")).alias("shared")).where(
+            100 * F.size("shared") >= PERCENT * F.col("n_shingles")), "open-sets")
+    first = labelled.select("set", F.size(_first_shared()).alias("n"), F.explode(_first_shared()).alias("shingle"))
+    cells = first.groupBy("shingle").agg(F.min(F.struct(-F.col("n"), "set"))["set"].alias("cell"),
+                                         F.count("*").alias("members")).where("members > 1")
+    members = stored(first.join(cells, "shingle").select("cell", "set").distinct(), "search-cells")
     blocks = members.groupBy("cell").agg(F.ceil(F.count("*") / SEARCH_TEXTS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     pairs = members.join(blocks, "cell").withColumn("own", own).withColumn(
@@ -265,7 +302,8 @@ def links_between_components(sets: DataFrame, components: DataFrame) -> DataFram
     tasks = pairs.select("set", "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                          (F.col("own") > F.col("other")).alias("side"))
     # A fixed number of partitions: the rows are few, but each group takes long.
-    held = tasks.join(labelled, "set").repartition(cells // 4, "cell", "i", "j")
+    held = tasks.join(labelled, "set").repartition(
+        2 * int(spark.conf.get("spark.sql.shuffle.partitions")), "cell", "i", "j")
     return held.groupBy("cell", "i", "j").applyInArrow(search, "a bigint, b bigint")
 
 
@@ -284,8 +322,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"),
                         F.xxhash64(text_col).alias("name"))
     rows = stored(shared_sets(texts), "shared-shingles")
-    sets = stored(rows.where("shared IS NOT NULL").groupBy("set").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("shared").alias("shared")), "shingle-sets")
+    sets = stored(with_hubs(rows), "shingle-sets")
     links = stored(links_to_hubs(sets), "hub-links")
     components = stored(connected_components(links), "near-copies")
     others = stored(links_between_components(sets, components), "other-links")
