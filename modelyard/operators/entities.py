@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY = ["PartitionKey", "RowKey"]
-# Directory partition column of the store: a copy of PartitionKey, so that the
-# key itself stays an exact data column (an empty string or a number-like key
-# would not survive the round trip through a directory name).
+# Directory partition column of the store: PartitionKey behind a prefix, since an
+# empty directory value would be read back as null.  The key itself stays an
+# exact data column.
 PARTITION_COL = "partition_key"
+PARTITION_PREFIX = "key-"
 
 STORE_SCHEMA = T.StructType([
     T.StructField("PartitionKey", T.StringType()),
@@ -102,7 +103,7 @@ def insert_entities(spark: SparkSession, writes: DataFrame, store_path: str, rej
     outcomes = spark.read.parquet(staging_path)
     (outcomes.where(F.col("reason").isNull())
      .select("PartitionKey", "RowKey", "write_id", "batch_id", "props", "written_at",
-             F.col("PartitionKey").alias(PARTITION_COL))
+             F.concat(F.lit(PARTITION_PREFIX), "PartitionKey").alias(PARTITION_COL))
      .write.mode("append").partitionBy(PARTITION_COL).parquet(store_path))
     (outcomes.where(F.col("reason").isNotNull())
      .select("write_id", "batch_id", "PartitionKey", "RowKey", "reason")
@@ -111,7 +112,7 @@ def insert_entities(spark: SparkSession, writes: DataFrame, store_path: str, rej
 
 def get_entity(store: DataFrame, partition_key: str, row_key: str) -> DataFrame:
     """The entity with this exact key, or no row.  Filters the partition column first."""
-    hit = store.where((F.col(PARTITION_COL) == partition_key) & (F.col("PartitionKey") == partition_key)
+    hit = store.where((F.col(PARTITION_COL) == PARTITION_PREFIX + partition_key) & (F.col("PartitionKey") == partition_key)
                       & (F.col("RowKey") == row_key))
     return hit.select("PartitionKey", "RowKey", "props")
 

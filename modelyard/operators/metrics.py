@@ -101,9 +101,6 @@ def _areas_from_points(points: DataFrame, group_cols: Sequence[str]) -> DataFram
     across slices is needed.  The PR curve starts at recall 0 with the first
     point's precision.
     """
-    totals = points.groupBy(*group_cols).agg(
-        F.sum("pos").cast("bigint").alias("n_pos"), F.sum("neg").cast("bigint").alias("n_neg"))
-    with_tot = points.join(totals, on=list(group_cols), how="inner")
     cum_pos = F.col("cum_pos").cast("double")
     cum_neg = F.col("cum_neg").cast("double")
     pos = F.col("pos").cast("double")
@@ -111,13 +108,13 @@ def _areas_from_points(points: DataFrame, group_cols: Sequence[str]) -> DataFram
     prec = cum_pos / (cum_pos + cum_neg)
     prev_all = cum_pos - pos + cum_neg - neg
     prev_prec = F.when(prev_all == 0, prec).otherwise((cum_pos - pos) / prev_all)
-    terms = with_tot.select(
-        *group_cols, "n_pos", "n_neg",
+    terms = points.select(
+        *group_cols, "pos", "neg",
         (neg * (cum_pos - pos / 2.0)).alias("roc_term"),
         (pos * (prec + prev_prec) / 2.0).alias("pr_term"),
     )
-    n_pos = F.first("n_pos")
-    n_neg = F.first("n_neg")
+    n_pos = F.sum("pos").cast("bigint")
+    n_neg = F.sum("neg").cast("bigint")
     return terms.groupBy(*group_cols).agg(
         n_pos.alias("n_pos"),
         n_neg.alias("n_neg"),
@@ -172,9 +169,9 @@ def multiclass_accuracy(scored: DataFrame, group_cols: Sequence[str], label_col:
 
 
 def true_class_probability(probs: Column, label: Column) -> Column:
-    """Probability of the true class after normalising the vector to sum 1."""
+    """Probability of the true class after normalising the vector to sum 1; null if there is no such class."""
     total = F.aggregate(probs, F.lit(0.0), lambda acc, x: acc + x)
-    return F.try_divide(F.try_element_at(probs, label + 1), total)
+    return F.try_divide(F.get(probs, label), total)
 
 
 def clipped_log_loss(p: Column, eps: float = 1e-7) -> Column:

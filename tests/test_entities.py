@@ -62,3 +62,12 @@ def test_lookup_by_table_of_keys(spark):
                                  "PartitionKey string, RowKey string")
     found = sorted((r.PartitionKey, r.RowKey) for r in EN.get_entities(EN.read_store(spark, f"{work}/store"), keys).collect())
     assert found == [("Kettle", "A"), ("Lamp", "A")]
+
+
+def test_empty_partition_key_is_found(spark):
+    work = tempfile.mkdtemp(prefix="entities-empty-", dir="/tmp")
+    EN.insert_entities(spark, _writes(spark, [(1, 1, "", "A", {"price": "5"}), (2, 1, "7", "A", {})]),
+                       f"{work}/store", f"{work}/rejects", f"{work}/s")
+    store = EN.read_store(spark, f"{work}/store")
+    assert [r.props for r in EN.get_entity(store, "", "A").collect()] == [{"price": "5"}]
+    assert EN.get_entity(store, "7", "A").count() == 1

@@ -98,3 +98,9 @@ def test_running_totals_span_slices(spark):
 def test_argmax_ties_lowest(spark):
     df = spark.createDataFrame([([0.1, 0.5, 0.5],), ([0.2, 0.2],)], "p array<double>")
     assert [r[0] for r in df.select(M.argmax_index(df.p)).collect()] == [1, 0]
+
+
+def test_probability_of_a_class_that_does_not_exist(spark):
+    rows = spark.createDataFrame([([1.0, 3.0], 1), ([1.0, 3.0], -1), ([1.0, 3.0], 2), ([1.0, 3.0], None)], "probs array<double>, label int")
+    found = rows.select(M.true_class_probability(rows.probs, rows.label).alias("p")).collect()
+    assert [r.p for r in found] == [0.75, None, None, None]
