@@ -1,26 +1,36 @@
-"""Removal of passages that other documents have too, found by runs of sentences.
+"""Removal of passages that other documents have too, to the word.
 
-From every sentence on, the shortest run of sentences with at least 25 words is
-hashed.  All but the first occurrence of a repeated run lose their sentences.
+Every run of 25 words that occurs again is removed where it is not the first, so
+a longer passage goes whole, wherever in a sentence it begins or ends.
+
+Each run picks the smallest hash of its 13-word parts, and equal runs pick equal
+parts.  Neighbouring runs that pick the same part form a stretch.  Only stretches
+whose part was picked at several places are compared: first whole, then, for the
+ends of passages, run by run among the stretches that differ.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.storage import stored
 from modelyard.sources.tables import read_table
 
-RUN_WORDS = 25
+RUN_WORDS, PART_WORDS = 25, 13
+# Repeated parts are marked by this many bits of their hash; parts that share them only cost time.
+SLOT_BITS, BITMAP_BITS = 28, 15
+FACTOR, OTHER_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 # A sentence ends with its stops and the white space after them, or with its line.
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s)[^.!?\n]*)*(?:[.!?]+[ \t]*\n?|\n|$)")
-RUNS = pa.schema([("doc_id", pa.int64()), ("name", pa.int64()), ("run", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
+WORD = re.compile(r"\s*\S+\s*")
 
 
 def sentences(text: str) -> list[str]:
@@ -28,57 +38,118 @@ def sentences(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
-def runs(text: str) -> Iterator[tuple[int, int, int]]:
-    """Hash, first and last sentence of every run; white space and the text around it do not matter."""
-    words = [s.split() for s in sentences(text)]
-    last, held = -1, 0
-    for first, own in enumerate(words):
-        while held < RUN_WORDS and last + 1 < len(words):
-            last += 1
-            held += len(words[last])
-        if held < RUN_WORDS:
-            return
-        if own:
-            joined = " ".join(" ".join(w) for w in words[first:last + 1] if w)
-            yield int.from_bytes(blake2b(joined.encode(), digest_size=8).digest(), "little", signed=True), first, last
-        held -= len(own)
+def stretches(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all runs and, of every stretch, its first run, text, first word and part.
+
+    White space and the text around a run do not matter.
+    """
+    words = [(t or "").split() for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    count = int(sizes.sum()) - RUN_WORDS + 1
+    if count < 1:
+        return (np.empty(0, np.int64),) * 5
+    hashes = hash_array(np.array(list(chain.from_iterable(words)), object), categorize=False)
+    parts = np.zeros(len(hashes) - PART_WORDS + 1, np.uint64)
+    for k in range(PART_WORDS):
+        parts = parts * FACTOR + hashes[k:k + len(parts)]
+    # A run is its first and its last part, which share the word in the middle.
+    runs = mixed(parts[:count], parts[PART_WORDS - 1:])
+    picked = np.lib.stride_tricks.sliding_window_view(parts, PART_WORDS).argmin(axis=1) + np.arange(count)
+    text = np.repeat(np.arange(len(sizes)), sizes)[:count]
+    first = np.arange(count) - (np.cumsum(sizes) - sizes)[text]
+    whole = first + RUN_WORDS <= sizes[text]
+    begins = np.unique(picked[whole], return_index=True)[1]
+    return runs[whole].view(np.int64), begins, text[whole][begins], first[whole][begins], parts[picked[whole][begins]].view(np.int64)
+
+
+def mixed(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in their order."""
+    return (one ^ (one >> np.uint64(29))) * OTHER_FACTOR + other
+
+
+def without_words(text: str, spans: list[dict[str, int]]) -> tuple[str, int]:
+    """The text without the words of these spans of runs, and how many sentences lost words."""
+    words = WORD.findall(text)
+    gone = np.zeros(len(words) + 1, np.int64)
+    for span in spans:
+        gone[span["first"]] += 1
+        gone[span["first"] + span["n"] + RUN_WORDS - 1] -= 1
+    gone = np.cumsum(gone) > 0
+    ends = np.cumsum([0, *(len(s.split()) for s in sentences(text))])
+    lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[ends])
+    return "".join(w for w, g in zip(words, gone.tolist()) if not g), int((lost > 0).sum())
+
+
+def repeated_parts(texts: DataFrame) -> np.ndarray:
+    """A bitmap of the parts that were picked at several places."""
+    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                yield pa.RecordBatch.from_arrays([pa.array(stretches(batch.column(0).slice(at, 200).to_pylist())[-1])], ["part"])
+
+    several = texts.mapInArrow(picked, "part bigint").groupBy("part").count().where("count > 1")
+    slot = F.col("part").bitwiseAND((1 << SLOT_BITS) - 1)
+    maps = several.groupBy(F.shiftright(slot, BITMAP_BITS).alias("at")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND((1 << BITMAP_BITS) - 1)).alias("bits")).toArrow()
+    bitmap = np.zeros((1 << SLOT_BITS - BITMAP_BITS, 1 << BITMAP_BITS - 3), np.uint8)
+    for at, bits in zip(maps["at"].to_pylist(), maps["bits"].to_pylist()):
+        bitmap[at] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
 
 def drop_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Remove from every text the sentences of passages that an earlier document or place has.
+    """Remove from every text the passages of 25 words or more that an earlier document or place has.
 
     The first occurrence, by id (null first) and place, stays.  Adds
-    ``n_removed``, the number of sentences removed; other columns and all rows
-    stay, and a null text stays null.  Identical rows count as one document.
+    ``n_removed``, the number of sentences that lost words; other columns and all
+    rows stay, and a null text stays null.  Identical rows count as one document.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("bigint").alias("doc_id"),
                        F.xxhash64(text_col).alias("name"), F.col(text_col).alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(repeated_parts(rows.select("text")))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = shared.value
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200).to_pylist()
-                found = [(r["doc_id"], r["name"], *run) for r in part for run in runs(r["text"] or "")]
-                columns = zip(*found) if found else [[]] * len(RUNS)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RUNS)], schema=RUNS)
-
-    places = rows.select("doc_id", "name", "text").mapInArrow(hashed, "doc_id bigint, name bigint, run bigint, first int, last int")
+                part = batch.slice(at, 200)
+                runs, begins, text, first, own = stretches(part["text"].to_pylist())
+                ends = np.append(begins[1:], len(runs))[:len(begins)]
+                slots = own & ((1 << SLOT_BITS) - 1)
+                several = (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                sizes = (ends - begins)[several]
+                edges = runs.view(np.uint64)[begins[several]], runs.view(np.uint64)[ends[several] - 1]
+                stretch = mixed(*edges) + sizes.astype(np.uint64) * FACTOR
+                lists = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), runs[np.repeat(several, ends - begins)])
+                text = pa.array(text[several])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(text), part["name"].take(text), pa.array(first[several].astype(np.int32)),
+                     pa.array(own[several]), pa.array(stretch.view(np.int64)), lists],
+                    ["doc_id", "name", "first", "part", "stretch", "runs"])
+
+    places = rows.select("doc_id", "name", "text").mapInArrow(
+        compared, "doc_id bigint, name bigint, first int, part bigint, stretch bigint, runs array<bigint>")
     here = F.struct("doc_id", "name", "first")
-    repeated = places.groupBy("run").agg(F.min(here).alias("original"), F.max(here).alias("other")).where("original <> other")
-    repeated = stored(repeated.select("run", "original"), "repeated-runs")
-    later = places.join(repeated, "run").where(~here.eqNullSafe(F.col("original")))
-    spans = later.groupBy("doc_id", "name").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+
+    def later(found: DataFrame, key: str, originals: DataFrame) -> DataFrame:
+        return found.join(originals, key).where(~here.eqNullSafe(F.col("original"))).select("doc_id", "name", "first", "n")
+
+    kinds = places.groupBy("stretch").agg(F.min(F.struct("doc_id", "name", "first", "part", "runs")).alias("own"))
+    kinds = stored(kinds.select("stretch", "own.*"), "different-stretches")
+    copies = later(places.select("doc_id", "name", "first", "stretch", F.size("runs").alias("n")), "stretch",
+                   kinds.select("stretch", here.alias("original")))
+    # The first place of a run is always in the first of equal stretches.
+    varied = kinds.join(kinds.groupBy("part").count().where("count > 1").select("part"), "part")
+    single = varied.select("doc_id", "name", "first", F.posexplode("runs").alias("at", "run")).select(
+        "doc_id", "name", (F.col("first") + F.col("at")).alias("first"), "run", F.lit(1).alias("n"))
+    ends = later(single, "run", single.groupBy("run").agg(F.min(here).alias("original")))
+    spans = copies.union(ends).groupBy("doc_id", "name").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
     spans = stored(spans.withColumnRenamed("doc_id", "id"), "repeated-passages")
 
     @F.arrow_udf("struct<text:string,n_removed:int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        result = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
-            gone = {i for span in own or () for i in range(span["first"], span["last"] + 1)}
-            if gone:
-                text = "".join(s for i, s in enumerate(sentences(text)) if i not in gone)
-            result.append({"text": text, "n_removed": len(gone)})
-        return pa.array(result, pa.struct([("text", pa.string()), ("n_removed", pa.int32())]))
+        done = [without_words(t, own) if own else (t, 0) for t, own in zip(texts.to_pylist(), spans.to_pylist())]
+        return pa.array([{"text": t, "n_removed": n} for t, n in done], pa.struct([("text", pa.string()), ("n_removed", pa.int32())]))
 
     joined = rows.join(spans.withColumnRenamed("name", "of"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("name") == F.col("of")), "left")
     done = joined.withColumn("done", cut("text", "spans"))
@@ -87,5 +158,5 @@ def drop_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one has, and how many sentences it lost."""
+    """Every document without the passages that an earlier one has, and how many of its sentences lost words."""
     return drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
