@@ -1,7 +1,7 @@
 """A text quality classifier: random-indexing word vectors and a small neural network.
 
 A word form (its case, marks and ending) gets a sparse random vector, plus those
-of the forms found beside it in the training texts.  A document is the mean of
+of the forms found beside it in all texts.  A document is the mean of
 its words' vectors.  A two-layer network, fitted on a bounded sample of labelled
 texts, turns it into a probability, calibrated by a temperature.
 """
@@ -9,7 +9,8 @@ texts, turns it into a probability, calibrated by a temperature.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from modelyard.llm.words import split_at_blanks
 from modelyard.sources.tables import read_table
 
-FORMS, SIZE, NONZERO, HIDDEN = 1 << 14, 48, 6, 24
+FORMS, SIZE, NONZERO, HIDDEN, BLOCKS = 1 << 14, 48, 6, 24, 32
 TRAINING_TEXTS = 6000
 TRAINING_CHARACTERS = 20_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+@lru_cache(1 << 17)
 def word_form(word: str) -> int:
     """The number of a word's form: case of its letters, other characters, and its last two letters."""
     case = lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a"
@@ -42,17 +44,55 @@ def form_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return forms, begins
 
 
-def form_vectors(forms: np.ndarray) -> np.ndarray:
-    """Random-indexing vectors of all word forms from the sequence of forms in the training texts."""
+def index_vectors() -> np.ndarray:
+    """The sparse random vector of every word form."""
     random = np.random.default_rng(0)
-    index = np.zeros((FORMS, SIZE), np.float32)
+    index = np.zeros((FORMS, SIZE), np.int8)
     places = random.random((FORMS, SIZE)).argsort(axis=1)[:, :NONZERO]
-    np.put_along_axis(index, places, random.choice(np.float32([-1, 1]), (FORMS, NONZERO)), axis=1)
-    beside = np.zeros_like(index)
-    pairs, times = np.unique(np.concatenate([forms[:-1] * FORMS + forms[1:], forms[1:] * FORMS + forms[:-1]]), return_counts=True)
-    np.add.at(beside, pairs // FORMS, index[pairs % FORMS] * times[:, None].astype(np.float32))
-    norm = np.linalg.norm(beside, axis=1, keepdims=True)
-    return index + beside / np.maximum(norm, 1)
+    np.put_along_axis(index, places, random.choice(np.int8([-1, 1]), (FORMS, NONZERO)), axis=1)
+    return index
+
+
+def neighbour_sums(forms: np.ndarray, begins: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """For every form, the sum of the index vectors of the forms beside it in the same text."""
+    inside = np.setdiff1d(np.arange(1, len(forms)), begins)
+    here, beside = np.concatenate([forms[inside], forms[inside - 1]]), np.concatenate([forms[inside - 1], forms[inside]])
+    places = np.nonzero(index)[1].reshape(FORMS, NONZERO)
+    signs = np.take_along_axis(index, places, axis=1)
+    cells = (here[:, None] * SIZE + places[beside]).ravel()
+    return np.bincount(cells, signs[beside].ravel(), FORMS * SIZE).astype(np.int64)
+
+
+def form_vectors(texts: DataFrame) -> np.ndarray:
+    """Random-indexing vectors of all word forms from all whole texts (the only column).
+
+    Every task adds up its texts; the sums meet in blocks, so only one matrix reaches the driver.
+    """
+    index = index_vectors()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FORMS * SIZE, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                total += neighbour_sums(*form_sequences(batch.column(0).slice(at, 500)), index)
+        blocks = {k: block.tobytes() for k, block in enumerate(np.split(total, BLOCKS)) if block.any()}
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(blocks.values(), pa.binary())], ["block", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
+                totals[block] = totals.get(block, 0) + np.frombuffer(sums.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+                                         ["block", "sums"])
+
+    schema = "block int, sums binary"
+    found = texts.mapInArrow(count, schema).repartition(BLOCKS, "block").mapInArrow(add, schema).toArrow()
+    beside = np.zeros((BLOCKS, FORMS * SIZE // BLOCKS), np.float32)
+    for block, sums in zip(found["block"].to_pylist(), found["sums"].to_pylist()):
+        beside[block] = np.frombuffer(sums, np.int64)
+    beside = beside.reshape(FORMS, SIZE)
+    return index + beside / np.maximum(np.linalg.norm(beside, axis=1, keepdims=True), 1)
 
 
 def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -97,9 +137,10 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, steps: int = 600) -> Cal
     return lambda new: sigmoid(layers((new - mean) / spread)[1] / temperature)
 
 
-def fit_quality_model(labelled: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+def fit_quality_model(labelled: DataFrame, corpus: DataFrame | None = None) -> Callable[[pa.Array], np.ndarray]:
     """Fit on ``text`` and ``label`` (0 or 1) of at most ``TRAINING_TEXTS`` rows.
 
+    Word vectors come from the ``text`` of the whole corpus, or of all labelled rows without one.
     Longer training texts are fitted by their first ``TRAINING_CHARACTERS``;
     scores always read whole texts.  With labels of one kind only, every text
     gets that label's share as its score; without any, 0.5.
@@ -111,7 +152,7 @@ def fit_quality_model(labelled: DataFrame) -> Callable[[pa.Array], np.ndarray]:
         constant = float(labels.mean()) if len(labels) else 0.5
         return lambda texts: np.full(len(texts), constant)
     texts = sample["text"].combine_chunks()
-    vectors = form_vectors(form_sequences(texts)[0])
+    vectors = form_vectors((labelled if corpus is None else corpus).select("text"))
     network = fit_network(document_vectors(texts, vectors), labels)
     return lambda new: network(document_vectors(new, vectors))
 
@@ -130,6 +171,6 @@ def document_scores(spark: SparkSession, data_dir: str, limit: float = 0.7) -> D
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(docs.join(labels, "doc_id"))
+    model = fit_quality_model(docs.join(labels, "doc_id"), docs)
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= limit).cast("int").alias("predicted"))
