@@ -1,8 +1,8 @@
 """A text quality classifier: random-indexing word vectors and a small neural network.
 
-A word form (its case, marks and ending) gets a sparse random vector, plus those
-of the forms found beside it in all texts.  A document is the mean of
-its words' vectors.  A two-layer network, fitted on a bounded sample of labelled
+Every word gets a sparse random vector, plus those of the words found beside it in
+all texts; so does every word form (case, marks and ending).  A document is the
+mean of its words' vectors and that of their forms.  A two-layer network, fitted on a bounded sample of labelled
 texts, turns it into a probability, calibrated by a temperature.
 """
 
@@ -22,93 +22,101 @@ from pyspark.sql import functions as F
 from modelyard.llm.words import split_at_blanks
 from modelyard.sources.tables import read_table
 
-FORMS, SIZE, NONZERO, HIDDEN, BLOCKS = 1 << 14, 48, 6, 24, 32
+# Words have the numbers below ``WORDS``, word forms the next ``WORDS`` numbers.
+WORDS, SIZE, NONZERO, HIDDEN, BLOCKS = 1 << 14, 48, 6, 24, 32
+ROWS = 2 * WORDS
 TRAINING_TEXTS = 6000
 TRAINING_CHARACTERS = 20_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @lru_cache(1 << 17)
-def word_form(word: str) -> int:
-    """The number of a word's form: case of its letters, other characters, and its last two letters."""
+def word_numbers(word: str) -> tuple[int, int]:
+    """The numbers of a word and of its form: case of its letters, other characters, and its last two letters."""
     case = lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a"
-    return crc32(f"{LETTERS.sub(case, word)[:12]} {word.lower()[-2:]}".encode()) % (FORMS - 1) + 1
+    form = crc32(f"{LETTERS.sub(case, word)[:12]} {word.lower()[-2:]}".encode()) % (WORDS - 1) + 1
+    return crc32(word.encode()) % WORDS, WORDS + form
 
 
-def form_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word forms of all texts in a row, and where each text begins; form 0 is a word equal to the one before."""
+def word_sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words and, in a second row, word forms of all texts, and where each text begins.
+
+    The first form stands for a word equal to the one before.
+    """
     words, order, begins = split_at_blanks(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "))
-    forms = np.array([word_form(w) for w in words])[order]
+    numbers = np.array([word_numbers(w) for w in words], np.int64).reshape(-1, 2).T[:, order]
     echo = np.flatnonzero(order[1:] == order[:-1]) + 1
-    forms[np.setdiff1d(echo, begins)] = 0
-    return forms, begins
+    numbers[1, np.setdiff1d(echo, begins)] = WORDS
+    return numbers, begins
 
 
 def index_vectors() -> np.ndarray:
-    """The sparse random vector of every word form."""
+    """The sparse random vector of every word and word form."""
     random = np.random.default_rng(0)
-    index = np.zeros((FORMS, SIZE), np.int8)
-    places = random.random((FORMS, SIZE)).argsort(axis=1)[:, :NONZERO]
-    np.put_along_axis(index, places, random.choice(np.int8([-1, 1]), (FORMS, NONZERO)), axis=1)
+    index = np.zeros((ROWS, SIZE), np.int8)
+    places = random.random((ROWS, SIZE)).argsort(axis=1)[:, :NONZERO]
+    np.put_along_axis(index, places, random.choice(np.int8([-1, 1]), (ROWS, NONZERO)), axis=1)
     return index
 
 
-def neighbour_sums(forms: np.ndarray, begins: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """For every form, the sum of the index vectors of the forms beside it in the same text."""
-    inside = np.setdiff1d(np.arange(1, len(forms)), begins)
-    here, beside = np.concatenate([forms[inside], forms[inside - 1]]), np.concatenate([forms[inside - 1], forms[inside]])
-    places = np.nonzero(index)[1].reshape(FORMS, NONZERO)
+def neighbour_sums(numbers: np.ndarray, begins: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """For every word and form, the sum of the index vectors of those beside it in the same text."""
+    inside = np.setdiff1d(np.arange(1, numbers.shape[1]), begins)
+    after, before = numbers[:, inside].ravel(), numbers[:, inside - 1].ravel()
+    here, beside = np.concatenate([after, before]), np.concatenate([before, after])
+    places = np.nonzero(index)[1].reshape(ROWS, NONZERO)
     signs = np.take_along_axis(index, places, axis=1)
     cells = (here[:, None] * SIZE + places[beside]).ravel()
-    return np.bincount(cells, signs[beside].ravel(), FORMS * SIZE).astype(np.int64)
+    return np.bincount(cells, signs[beside].ravel(), ROWS * SIZE).astype(np.int64)
 
 
-def form_vectors(texts: DataFrame) -> np.ndarray:
-    """Random-indexing vectors of all word forms from all whole texts (the only column).
+def word_vectors(texts: DataFrame) -> np.ndarray:
+    """Random-indexing vectors of all words and forms from all whole texts (the only column).
 
     Every task adds up its texts; the sums meet in blocks, so only one matrix reaches the driver.
     """
     index = index_vectors()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FORMS * SIZE, np.int64)
+        total = np.zeros(ROWS * SIZE, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                total += neighbour_sums(*form_sequences(batch.column(0).slice(at, 500)), index)
+                total += neighbour_sums(*word_sequences(batch.column(0).slice(at, 500)), index)
         blocks = {k: block.tobytes() for k, block in enumerate(np.split(total, BLOCKS)) if block.any()}
-        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(blocks.values(), pa.binary())], ["block", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int32()), pa.array(list(blocks.values()), pa.binary())], ["block", "sums"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
                 totals[block] = totals.get(block, 0) + np.frombuffer(sums.as_buffer(), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
                                          ["block", "sums"])
 
     schema = "block int, sums binary"
     found = texts.mapInArrow(count, schema).repartition(BLOCKS, "block").mapInArrow(add, schema).toArrow()
-    beside = np.zeros((BLOCKS, FORMS * SIZE // BLOCKS), np.float32)
+    beside = np.zeros((BLOCKS, ROWS * SIZE // BLOCKS), np.float32)
     for block, sums in zip(found["block"].to_pylist(), found["sums"].to_pylist()):
         beside[block] = np.frombuffer(sums, np.int64)
-    beside = beside.reshape(FORMS, SIZE)
+    beside = beside.reshape(ROWS, SIZE)
     return index + beside / np.maximum(np.linalg.norm(beside, axis=1, keepdims=True), 1)
 
 
 def document_vectors(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """The mean vector of each text's words."""
+    """The mean vectors of each text's words and of their forms."""
     parts = []
     for at in range(0, len(texts), 100):
-        forms, begins = form_sequences(texts.slice(at, 100))
-        parts.append(np.add.reduceat(vectors[forms], begins[:-1], axis=0) / np.diff(begins)[:, None])
-    return np.concatenate(parts) if parts else np.zeros((0, SIZE), np.float32)
+        numbers, begins = word_sequences(texts.slice(at, 100))
+        sums = [np.add.reduceat(vectors[own], begins[:-1], axis=0) for own in numbers]
+        parts.append(np.concatenate(sums, axis=1) / np.diff(begins)[:, None])
+    return np.concatenate(parts) if parts else np.zeros((0, 2 * SIZE), np.float32)
 
 
 def fit_network(inputs: np.ndarray, labels: np.ndarray, steps: int = 600) -> Callable[[np.ndarray], np.ndarray]:
     """Fit the network by gradient descent on 80% of the rows and its temperature on the rest."""
     random = np.random.default_rng(0)
     mean, spread = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
-    weights = [random.normal(0, SIZE ** -0.5, (SIZE, HIDDEN)), np.zeros(HIDDEN), random.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
+    weights = [random.normal(0, inputs.shape[1] ** -0.5, (inputs.shape[1], HIDDEN)), np.zeros(HIDDEN), random.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
     moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
 
     def layers(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +160,7 @@ def fit_quality_model(labelled: DataFrame, corpus: DataFrame | None = None) -> C
         constant = float(labels.mean()) if len(labels) else 0.5
         return lambda texts: np.full(len(texts), constant)
     texts = sample["text"].combine_chunks()
-    vectors = form_vectors((labelled if corpus is None else corpus).select("text"))
+    vectors = word_vectors((labelled if corpus is None else corpus).select("text"))
     network = fit_network(document_vectors(texts, vectors), labels)
     return lambda new: network(document_vectors(new, vectors))
 
