@@ -146,7 +146,7 @@ def fit_network(inputs: np.ndarray, labels: np.ndarray, steps: int = 600) -> Cal
 
 
 def fit_quality_model(labelled: DataFrame, corpus: DataFrame | None = None) -> Callable[[pa.Array], np.ndarray]:
-    """Fit on ``text`` and ``label`` (0 or 1) of at most ``TRAINING_TEXTS`` rows.
+    """Fit on ``text`` and ``label`` (0 or 1) of at most ``TRAINING_TEXTS`` different texts; copies share their mean label.
 
     Word vectors come from the ``text`` of the whole corpus, or of all labelled rows without one.
     Longer training texts are fitted by their first ``TRAINING_CHARACTERS``;
@@ -154,7 +154,7 @@ def fit_quality_model(labelled: DataFrame, corpus: DataFrame | None = None) -> C
     gets that label's share as its score; without any, 0.5.
     """
     rows = labelled.where("text IS NOT NULL AND label IS NOT NULL").select(F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"), "label")
-    sample = rows.orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).toArrow()
+    sample = rows.groupBy("text").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).toArrow()
     labels = np.asarray(sample["label"]).astype(float)
     if len(set(labels)) < 2:
         constant = float(labels.mean()) if len(labels) else 0.5
