@@ -26,7 +26,6 @@ from modelyard.sources.tables import read_table
 WORDS, SIZE, NONZERO, HIDDEN, BLOCKS = 1 << 14, 48, 6, 24, 32
 ROWS = 2 * WORDS
 TRAINING_TEXTS = 6000
-TRAINING_CHARACTERS = 20_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -149,19 +148,27 @@ def fit_quality_model(labelled: DataFrame, corpus: DataFrame | None = None) -> C
     """Fit on ``text`` and ``label`` (0 or 1) of at most ``TRAINING_TEXTS`` different texts; copies share their mean label.
 
     Word vectors come from the ``text`` of the whole corpus, or of all labelled rows without one.
-    Longer training texts are fitted by their first ``TRAINING_CHARACTERS``;
-    scores always read whole texts.  With labels of one kind only, every text
+    Training and scores read whole texts.  With labels of one kind only, every text
     gets that label's share as its score; without any, 0.5.
     """
-    rows = labelled.where("text IS NOT NULL AND label IS NOT NULL").select(F.left("text", F.lit(TRAINING_CHARACTERS)).alias("text"), "label")
-    sample = rows.groupBy("text").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).toArrow()
+    rows = labelled.where("text IS NOT NULL AND label IS NOT NULL").select(F.xxhash64("text").alias("name"), "text", "label")
+    sample = rows.groupBy("name").agg(F.avg("label").alias("label")).orderBy("name").limit(TRAINING_TEXTS).toArrow()
     labels = np.asarray(sample["label"]).astype(float)
     if len(set(labels)) < 2:
         constant = float(labels.mean()) if len(labels) else 0.5
         return lambda texts: np.full(len(texts), constant)
-    texts = sample["text"].combine_chunks()
     vectors = word_vectors((labelled if corpus is None else corpus).select("text"))
-    network = fit_network(document_vectors(texts, vectors), labels)
+    names = np.asarray(sample["name"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pc.is_in(batch["name"], pa.array(names)))
+            means = document_vectors(batch["text"], vectors).astype(np.float64)
+            yield pa.RecordBatch.from_arrays([batch["name"], pa.array(list(means), pa.list_(pa.float64()))], ["name", "means"])
+
+    means = rows.select("name", "text").mapInArrow(read, "name bigint, means array<double>")
+    means = means.groupBy("name").agg(F.first("means").alias("means")).orderBy("name").toArrow()
+    network = fit_network(np.array(means["means"].to_pylist()), labels)
     return lambda new: network(document_vectors(new, vectors))
 
 
