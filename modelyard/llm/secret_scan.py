@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.columns import computed_once
+from modelyard.llm.columns import computed_once, let
 from modelyard.sources.tables import read_table
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -18,14 +18,17 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-# Strings long enough to be a key, with a digit among the first characters.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}"
+# Strings long enough to be a key.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ENTROPY_WINDOW = 20
 # Bits per character above which a window of a character class looks random.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
-# Not secrets: placeholders, UUIDs, dates and numbers, paths, and words joined by hyphens or underscores.
-ALLOWED = (r"(?i)example|sample|dummy|placeholder|x{6}|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-           r"|^[0-9+/_=-]+$|/[a-z]+/|^[A-Za-z]+([_-]([A-Za-z]+|[0-9]+))+$")
+# Not secrets: documentation keys, and strings of digits and marks.
+ALLOWED = "EXAMPLE(KEY)?$|^[0-9+/_=-]+$"
+# Parts between slashes that say nothing of the rest: placeholders, UUIDs, and words and numbers, also joined.
+WORD = "(?:[A-Z]?[a-z]*(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+)"
+ALLOWED_PART = (r"(?<![^/])(?:[^/]*(?i:example|sample|dummy|placeholder|x{6})[^/]*"
+                rf"|(?i:[0-9a-f]{{8}}(?:-[0-9a-f]{{4}}){{3}}-[0-9a-f]{{12}})|{WORD}(?:[_-]{WORD})*)(?:/|$)")
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -89,9 +92,12 @@ def random_spans(text: Column, known: Column) -> Column:
     """Spans of random-looking strings that are not allowed and do not touch a ``known`` span."""
     def secret(span: Column) -> Column:
         string = F.substr(text, span["start"] + 1, span["end"] - span["start"])
-        bits = F.when(string.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
         free = ~F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return free & ~string.rlike(ALLOWED) & (highest_entropy(string) >= bits)
+        return free & ~string.rlike(ALLOWED) & let(F.regexp_replace(string, ALLOWED_PART, ""), looks_random)
+
+    def looks_random(rest: Column) -> Column:
+        bits = F.when(rest.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+        return (F.char_length(rest) >= ENTROPY_WINDOW) & (highest_entropy(rest) >= bits)
 
     return F.filter(match_spans(text, CANDIDATE, KINDS.index("entropy")), secret)
 
@@ -121,7 +127,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         where(text.contains("AKIA"), match_spans(text, ACCESS, 1)),
         where(text.rlike(HEX), match_spans(text, HEX, 2)))
     rows = computed_once(rows, known=known)
-    found = where(text.rlike("[0-9]") & text.rlike(CANDIDATE), random_spans(text, F.col("known")))
+    found = where(text.rlike(CANDIDATE), random_spans(text, F.col("known")))
     rows = computed_once(rows, random=found)
     names = [c for c in docs.columns if c.lower() not in ("known_spans", "random_spans")]
     return rows.select(*[F.col("doc")[c].alias(c) for c in names], F.col("known").alias("known_spans"),
