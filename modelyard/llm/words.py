@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
@@ -27,6 +27,14 @@ def once_per_worker(spark: SparkSession, build: Callable[[str], Any], source: st
     return get
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices whose texts have about ``most`` bytes together; a longer text stands alone."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        borders = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(borders, borders[1:]) if b > a)
+
+
 def split_at_blanks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different strings between blanks, their numbers in text order, and where each text begins.
 
