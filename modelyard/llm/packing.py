@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from modelyard.llm.words import once_per_worker, split_at_blanks, split_mark
+from modelyard.llm.words import once_per_worker, split_at_blanks, split_mark, text_slices
 from modelyard.sources.tables import read_table
 
 CACHED_WORDS = 400_000
 # Ids held while packing; more documents than that are packed in several rounds.
-BUFFERED_IDS = 8_000_000
+BUFFERED_IDS = 4_000_000
+TEXT_BYTES = 8_000_000  # of documents that are tokenised at once
 
 
 class WordIds(dict):
@@ -35,6 +37,7 @@ class WordIds(dict):
 
     def __init__(self, vocabulary: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_str(vocabulary)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -170,15 +173,17 @@ class Packer:
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
-                    ("token_ids", pa.binary())])
+                    ("ids_crc32", pa.int64()), ("token_ids", pa.binary())])
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int = 4096, slack: int = 32) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int = 4096, slack: int = 32,
+                   with_ids: bool = True) -> DataFrame:
     """Pack the documents (``doc_id``, ``text``) into windows of at most ``size`` tokens.
 
     One row per piece of a document: ``start`` counts the document's tokens
     before it, ``offset`` is its place in window ``sequence_id``, ``token_ids``
-    are its ids as little-endian unsigned 32-bit integers.  Every document ends
+    are its ids as little-endian unsigned 32-bit integers and ``ids_crc32`` is
+    their checksum.  ``with_ids=False`` leaves the ids out.  Every document ends
     with ``end_id``, so a null or empty text is one token.  Repeated rows and
     null ids are packed like any other; other columns are not read.
 
@@ -192,29 +197,28 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size, slack, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                for doc, ids in zip(part.column(0).to_pylist(), words().encode(part.column(1))):
-                    packer.add(doc, ids.tobytes() + end)
-                if packer.held >= BUFFERED_IDS:
-                    yield from _batches(packer.pack(last=False))
-        yield from _batches(packer.pack(last=True))
-
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text")).mapInArrow(
+        for batch in text_slices(batches, "text", TEXT_BYTES):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), words().encode(batch["text"])):
+                packer.add(doc, ids.tobytes() + end)
+            if packer.held >= BUFFERED_IDS:
+                yield from _batches(packer.pack(last=False), with_ids)
+        yield from _batches(packer.pack(last=True), with_ids)
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         pack, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
-              "offset bigint, token_ids binary")
+              "offset bigint, ids_crc32 bigint" + ", token_ids binary" * with_ids)
 
 
-def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(rows), 2000):
-        columns = zip(*rows[at:at + 2000])
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
+def _batches(rows: list[tuple], with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The finished pieces, few enough at a time that their ids take some megabytes."""
+    for at in range(0, len(rows), 256):
+        part = [(*facts, crc32(ids), ids) for *facts, ids in rows[at:at + 256]]
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*part), PIECES)]
+        yield pa.RecordBatch.from_arrays(columns, schema=PIECES).select(PIECES.names[:len(PIECES) - (not with_ids)])
 
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed windows, with a checksum of its ids."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), path)
-    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
-                         "sequence_id", "offset")
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), path, with_ids=False)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
