@@ -77,6 +77,10 @@ def _share_of_words(count: Callable[[Column, Column], Column], most: float) -> C
     return lambda text, words: count(text, words) > most * F.size(words)
 
 
+def _count(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern))
+
+
 def _echoes(words: Column) -> Column:
     """Words that equal the word before them."""
     return F.size(F.filter(words, lambda word, i: F.coalesce(word == F.get(words, i - 1), F.lit(False))))
@@ -88,7 +92,7 @@ REPETITIVE = Rule("over 20% of words in repeated passages",
 RULES = (
     SHORT,
     Rule("a symbol on every tenth word", _share_of_words(lambda text, words: symbols(text), 0.1)),
-    Rule("over 30% capital letters", lambda text, words: F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.3 * F.char_length(text)),
+    Rule("over 30% capital letters", lambda text, words: _count(text, r"\p{Lu}") > 0.3 * _count(text, r"\p{L}")),
     Rule("over 30% of words echo the word before", _share_of_words(lambda text, words: _echoes(words), 0.3)),
     Rule("over 30% of lines repeated",
          lambda text, words: repeated_lines(text) > 0.3 * F.regexp_count(text, F.lit(r"[^\n]+"))),
@@ -98,15 +102,21 @@ RULES = (
 
 def by_rejections_per_second(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text",
                              sample_rows: int = 2000) -> list[Rule]:
-    """The rules ordered by how many texts each rejects per second, measured on ``sample_rows`` rows."""
-    sample = stored(docs.select(F.col(text_col).alias("text")).limit(sample_rows), "rule-sample")
+    """The rules ordered by how many texts each rejects per second, measured on about ``sample_rows`` rows."""
+    texts = docs.select(F.col(text_col).alias("text"))
+    sample = stored(texts.sample(min(1.0, sample_rows / max(1, docs.count())), seed=0), "rule-sample")
     sample = computed_once(sample, words=word_hashes(F.col("text"))).cache()
     sample.count()
+
+    def timed(figure: Column) -> tuple[int, float]:
+        start = time.perf_counter()
+        return sample.select(figure).first()[0], time.perf_counter() - start
+
+    _, job_start = timed(F.count_if(F.size("words") < 0))
     rates = {}
     for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.select(F.count_if(rule.rejects(F.col("text"), F.col("words")))).first()[0]
-        rates[rule.name] = rejected / (time.perf_counter() - start)
+        rejected, seconds = timed(F.count_if(rule.rejects(F.col("text"), F.col("words"))))
+        rates[rule.name] = rejected / max(seconds - job_start, 1e-3)
     sample.unpersist()
     return sorted(rules, key=lambda rule: -rates[rule.name])
 
