@@ -8,6 +8,7 @@ micro-batch of the stream.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,33 +27,49 @@ def utc_date(ts: Column) -> Column:
 OUTCOME_COLUMNS = ["request_id", "pos", "model_name", "received_at", "payload_reason", "n_records",
                    "input", "status", "reason", "probability", "prediction"]
 
+# Columns of the stored tables, besides those that only partition them.
+RESULTS = "request_id bigint, received_at timestamp, model_name string, n_records int, n_rejected int, result string"
+REJECTS = "request_id bigint, received_at timestamp, pos int, reason string"
+AUDIT_INPUTS = "request_id bigint, pos int, model_name string, received_at timestamp, input string"
+AUDIT_PREDICTIONS = ("request_id bigint, pos int, received_at timestamp, status string, reason string, "
+                     "probability double, prediction double")
 
-def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
-    """Validate and score the payloads of distinct requests in one pass.
+
+def check_payloads(requests: DataFrame, vocabulary: dict[str, list[str]]) -> DataFrame:
+    """Validate the payloads of requests against a model's category vocabulary.
 
     ``requests`` has one row per request: request_id, model_name, received_at,
-    payload.  The result has one row per array element (``status`` 'scored'
-    or 'rejected' with its ``reason``) and, for a payload that yields no
-    records, one row with ``pos`` NULL and its ``payload_reason``.
-
-    Elements are validated against the model's own category vocabulary.  So
-    that every row goes through the model in the same pass, a rejected element
-    is given placeholder values the model accepts (each column's most frequent
-    category, zero for numbers) and its prediction is dropped afterwards.
+    payload.  The result has one row per array element, with the element's text
+    as sent, its features and the ``reason`` it cannot be scored, if any; and,
+    for a payload that yields no records, one row with ``pos`` NULL and its
+    ``payload_reason``.
     """
-    vocabulary = category_labels(model)
     parsed = requests.select("request_id", "model_name", "received_at",
-                             RQ.payload_elements(RQ.parsed_payload(F.col("payload"))).alias("_elements"))
+                             RQ.payload_elements(RQ.parsed_payload(F.col("payload"))).alias("_elements"),
+                             RQ.element_texts(F.col("payload")).alias("_texts"))
     rows = parsed.select(
         "request_id", "model_name", "received_at",
         F.when(F.col("_elements").isNull(), F.lit("not_json_array"))
         .when(F.array_size("_elements") == 0, F.lit("empty")).alias("payload_reason"),
         F.coalesce(F.array_size("_elements"), F.lit(0)).cast("int").alias("n_records"),
-        F.posexplode_outer(RQ.checked_elements(F.col("_elements"), vocabulary)).alias("pos", "c"))
-    checked = rows.select(
+        F.posexplode_outer(RQ.checked_elements(F.col("_elements"), vocabulary, F.col("_texts"))).alias("pos", "c"))
+    return rows.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "model_name", "received_at",
         "payload_reason", "n_records", F.col("c.input").alias("input"), F.col("c.reason").alias("reason"),
         *[F.col(f"c.{f}").alias(f) for f in FEATURES])
+
+
+def score_payloads(requests: DataFrame, model: PipelineModel) -> DataFrame:
+    """Validate and score the payloads of distinct requests in one pass.
+
+    Adds to the rows of ``check_payloads`` their ``status`` ('scored' or
+    'rejected'), probability and prediction.  So that every row goes through the
+    model in the same pass, a rejected element is given placeholder values the
+    model accepts (each column's most frequent category, zero for numbers) and
+    its prediction is dropped afterwards.
+    """
+    vocabulary = category_labels(model)
+    checked = check_payloads(requests, vocabulary)
     ok = F.col("pos").isNotNull() & F.col("reason").isNull()
     placeholders = {c: vocabulary[c][0] if c in vocabulary else 0 for c in FEATURES}
     model_input = checked.select(
@@ -76,7 +93,7 @@ def request_results(outcomes: DataFrame) -> DataFrame:
     every group is bounded by the size of a single request.
     """
     slot = F.when(F.col("status") == "scored", F.col("prediction").cast("string")).otherwise(F.lit(""))
-    grouped = outcomes.groupBy("request_id").agg(
+    grouped = outcomes.groupBy("request_id", "received_at").agg(
         F.first("model_name").alias("model_name"),
         F.first("payload_reason", ignorenulls=True).alias("_payload_reason"),
         F.count_if(F.col("pos").isNotNull()).cast("int").alias("n_records"),
@@ -86,27 +103,51 @@ def request_results(outcomes: DataFrame) -> DataFrame:
     result = F.when(F.col("_payload_reason").isNotNull(),
                     F.concat(F.lit('{"error": "'), F.col("_payload_reason"), F.lit('"}'))).otherwise(
         F.concat(F.lit('{"result": "'), F.array_join(F.col("_slots.slot"), ","), F.lit('"}')))
-    return grouped.select("request_id", "model_name", "n_records", "n_rejected", result.alias("result"))
+    return grouped.select("request_id", "received_at", "model_name", "n_records", "n_rejected", result.alias("result"))
 
 
-def request_rejects(outcomes: DataFrame) -> DataFrame:
-    """Every payload or element that cannot be scored: request_id, pos, reason."""
-    refused = outcomes.where(F.col("payload_reason").isNotNull() | (F.col("status") == "rejected"))
-    return refused.select("request_id", "pos", F.coalesce("payload_reason", "reason").alias("reason"))
+def request_rejects(checked: DataFrame) -> DataFrame:
+    """Every payload or element that cannot be scored, from checked or scored payloads, with its reason."""
+    reason = F.coalesce("payload_reason", "reason")
+    return checked.where(reason.isNotNull()).select("request_id", "received_at", "pos", reason.alias("reason"))
 
 
 def audit_inputs(outcomes: DataFrame) -> DataFrame:
-    """Audit rows of inputs, keyed by (request_id, pos), with partition columns."""
-    elements = outcomes.where(F.col("pos").isNotNull())
-    return elements.select("request_id", "pos", "model_name", "received_at", "input",
-                           utc_date(F.col("received_at")).alias("day"))
+    """Audit rows of inputs, keyed by (request_id, received_at, pos)."""
+    return outcomes.where(F.col("pos").isNotNull()).select(
+        "request_id", "pos", "model_name", "received_at", "input", *_audit_partition())
 
 
 def audit_predictions(outcomes: DataFrame) -> DataFrame:
-    """Audit rows of outcomes, keyed by (request_id, pos), with partition columns."""
-    elements = outcomes.where(F.col("pos").isNotNull())
-    return elements.select("request_id", "pos", "model_name", "status", "reason", "probability",
-                           "prediction", utc_date(F.col("received_at")).alias("day"))
+    """Audit rows of outcomes, keyed by (request_id, received_at, pos)."""
+    return outcomes.where(F.col("pos").isNotNull()).select(
+        "request_id", "pos", "received_at", "status", "reason", "probability", "prediction", *_audit_partition())
+
+
+def _audit_partition() -> list[Column]:
+    """Copies to partition by: a name in a path loses its type, and an empty one its value."""
+    return [F.col("model_name").alias("model"), utc_date(F.col("received_at")).alias("day")]
+
+
+def audit_rows(inputs: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One row per scored or rejected element: the audit inputs with their outcomes."""
+    outcomes = predictions.select("request_id", "received_at", "pos", "status", "probability", "prediction")
+    return inputs.join(outcomes, ["request_id", "received_at", "pos"]).select(
+        "request_id", "pos", "model_name", "received_at", "input", "status", "probability", "prediction")
+
+
+def first_delivered(rows: DataFrame) -> DataFrame:
+    """The rows that belong to the earliest stored delivery of their request."""
+    firsts = rows.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    return rows.join(firsts, ["request_id", "received_at"], "left_semi")
+
+
+def audit_differences(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows that only one of two audit trails has, with ``n_one`` and ``n_other``: how often each has them."""
+    sides = one.withColumn("_side", F.lit(1)).unionByName(other.withColumn("_side", F.lit(2)))
+    counted = sides.groupBy(*one.columns).agg(F.count_if(F.col("_side") == 1).alias("n_one"),
+                                              F.count_if(F.col("_side") == 2).alias("n_other"))
+    return counted.where(F.col("n_one") != F.col("n_other"))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
@@ -124,3 +165,23 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols: tuple[s
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(f"{root}/batch_id={batch_id}")
+
+
+def claim_batch(outcomes: DataFrame, root: str, batch_id: int) -> None:
+    """Note which requests a batch holds; refuse an id that other requests already have.
+
+    A retry brings the same requests and may replace what it wrote before.
+    """
+    spark, path = outcomes.sparkSession, f"{root}/batch_id={batch_id}"
+    own = outcomes.agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("request_id", "received_at", "pos")).alias("digest"))
+    own = spark.createDataFrame(own.collect(), own.schema)
+    try:
+        earlier = spark.read.schema(own.schema).parquet(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        earlier = None
+    if earlier is None:
+        own.coalesce(1).write.mode("overwrite").parquet(path)
+    elif earlier != own.first():
+        raise ValueError(f"batch {batch_id} already holds other requests; choose a new id")

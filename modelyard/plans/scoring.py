@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators import scoring as SC
-from modelyard.plans.training import load_release_model
+from modelyard.plans.training import load_release_model, release_vocabulary
 from modelyard.session import new_work_dir
 from modelyard.sources import requests as RQ
 from modelyard.sources.tables import read_table
@@ -44,12 +44,16 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class ScoringRun:
-    """Paths of the tables one scoring run wrote."""
+    """Paths of the tables one scoring run or stream writes."""
     results: str
     rejects: str
     audit_inputs: str
     audit_predictions: str
 
+    @classmethod
+    def under(cls, out_dir: str) -> ScoringRun:
+        return cls(*(f"{out_dir}/{name}" for name in ("results", "rejects", "audit_inputs", "audit_predictions")))
+
 
 def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
                 batch_id: int) -> ScoringRun:
@@ -58,17 +62,17 @@ def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
     Outcomes are computed once and kept (memory, then disk) while the four
     tables are written from them.  Every table is partitioned by ``batch_id``
     (audit tables also by model and day), and a batch's partition is replaced
-    as a whole: running a batch again replaces its rows.  Batches that share
-    ``out_dir`` need different ids.
+    as a whole: running a batch again replaces its rows.  An id that already
+    holds other requests is refused.
     """
-    run = ScoringRun(*(f"{out_dir}/{name}" for name in
-                       ("results", "rejects", "audit_inputs", "audit_predictions")))
+    run = ScoringRun.under(out_dir)
     outcomes = SC.score_payloads(requests, model).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        SC.claim_batch(outcomes, f"{out_dir}/batches", batch_id)
         SC.write_batch(SC.request_results(outcomes), run.results, batch_id)
         SC.write_batch(SC.request_rejects(outcomes), run.rejects, batch_id)
-        SC.write_batch(SC.audit_inputs(outcomes), run.audit_inputs, batch_id, ("model_name", "day"))
-        SC.write_batch(SC.audit_predictions(outcomes), run.audit_predictions, batch_id, ("model_name", "day"))
+        SC.write_batch(SC.audit_inputs(outcomes), run.audit_inputs, batch_id, ("model", "day"))
+        SC.write_batch(SC.audit_predictions(outcomes), run.audit_predictions, batch_id, ("model", "day"))
     finally:
         outcomes.unpersist()
     return run
@@ -88,30 +92,45 @@ RESULT_COLUMNS = ["request_id", "model_name", "n_records", "n_rejected", "result
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result per distinct request: model, record count, rejects and response."""
-    return spark.read.parquet(scoring_run(spark, data_dir).results).select(*RESULT_COLUMNS)
+    return spark.read.schema(SC.RESULTS).parquet(scoring_run(spark, data_dir).results).select(*RESULT_COLUMNS)
 
 
 def score_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payload or record that could not be scored, with its reason."""
-    return spark.read.parquet(scoring_run(spark, data_dir).rejects).select("request_id", "pos", "reason")
+    """Every payload or record that could not be scored, with its reason.
+
+    Whether a record can be scored depends on the release model's categories
+    only, so no classifier is fitted.
+    """
+    checked = SC.check_payloads(distinct_requests(spark, data_dir), release_vocabulary(spark, data_dir))
+    return SC.request_rejects(checked).select("request_id", "pos", "reason")
 
 
 def collect_request_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response documents of requests whose payload is a non-empty JSON array."""
-    results = spark.read.parquet(scoring_run(spark, data_dir).results)
+    results = spark.read.schema(SC.RESULTS).parquet(scoring_run(spark, data_dir).results)
     return results.where(F.col("result").startswith('{"result"')).select(
         "request_id", F.col("result").alias("response"))
 
 
-def audit_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_results(spark: SparkSession, run: ScoringRun) -> DataFrame:
+    """The result of each request's earliest delivery."""
+    return SC.first_delivered(spark.read.schema(SC.RESULTS).parquet(run.results))
+
+
+def read_audit_trail(spark: SparkSession, run: ScoringRun) -> DataFrame:
+    """The audit trail of a scoring run or stream: each element of every request as first delivered.
+
+    A first delivery may hold no elements, so the results, which name every
+    delivery, decide which one counts.
+    """
+    inputs = spark.read.schema(SC.AUDIT_INPUTS).parquet(run.audit_inputs)
+    inputs = inputs.join(first_results(spark, run), ["request_id", "received_at"], "left_semi")
+    return SC.audit_rows(inputs, spark.read.schema(SC.AUDIT_PREDICTIONS).parquet(run.audit_predictions))
+
+
+def audit_capture(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The audit trail: each scored input and its outcome under the model name."""
-    run = scoring_run(spark, data_dir)
-    inputs = spark.read.parquet(run.audit_inputs)
-    outcomes = spark.read.parquet(run.audit_predictions).select(
-        "request_id", "pos", "batch_id", "status", "probability", "prediction")
-    joined = inputs.join(outcomes, ["request_id", "pos", "batch_id"])
-    return joined.select("request_id", "pos", "model_name", "received_at", "input", "status",
-                         "probability", "prediction")
+    return read_audit_trail(spark, scoring_run(spark, data_dir, model_path))
 
 
 def request_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

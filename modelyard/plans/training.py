@@ -190,23 +190,39 @@ class ReleaseRun:
     metrics: dict
 
 
+def release_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean records the release model learns from and those it is tested on."""
+    records = with_split(clean_records(spark, data_dir).drop("label"))
+    return tuple(records.where(F.col("split") == own).drop("split") for own in ("train", "test"))
+
+
+def release_vocabulary(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The categories a release model trained on the current records knows, without training it."""
+    train, _ = release_split(spark, data_dir)
+    return FT.category_labels(FT.fit_features(train, CATEGORICAL, NUMERIC, label_text_col=None, handle_invalid="skip"))
+
+
 def fit_release_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> ReleaseRun:
-    """Fit the release pipeline on the train split, save it and its metrics document.
+    """Fit the release pipeline on the train split, save it and its metrics document."""
+    train, test = release_split(spark, data_dir)
+    return evaluated_release(release_pipeline(), train, test, out_dir or new_work_dir(spark, "release"), RELEASE_MODEL_NAME)
+
+
+def evaluated_release(pipeline: Pipeline, train: DataFrame, test: DataFrame, out_dir: str, name: str) -> ReleaseRun:
+    """Fit a whole pipeline, save it under ``out_dir`` and write its metrics document beside it.
 
     Test predictions are computed once and kept while the counts and both
     areas are taken from them; the one-row result is the metrics document.
     """
-    out_dir = out_dir or new_work_dir(spark, "release")
-    records = with_split(clean_records(spark, data_dir).drop("label"))
-    train = records.where(F.col("split") == "train").drop("split")
-    test = records.where(F.col("split") == "test").drop("split")
-    model = release_pipeline().fit(train)
-    model_path = f"{out_dir}/model/{RELEASE_MODEL_NAME}"
+    model = pipeline.fit(train)
+    model_path = f"{out_dir}/model/{name}"
     model.write().overwrite().save(model_path)
     scored = _scored_columns(model.transform(test)).withColumn("_all", F.lit(1))
-    metrics = evaluate(scored, ["_all"]).first().asDict()
-    metrics_path = f"{out_dir}/{RELEASE_MODEL_NAME}_metrics.json"
-    doc = spark.createDataFrame(
+    # Without a scored record there are no rows to count.
+    metrics = evaluate(scored, ["_all"]).first()
+    metrics = metrics.asDict() if metrics else dict.fromkeys(("tp", "fp", "tn", "fn", "n_test"), 0) | {"auc_roc": None, "auc_pr": None}
+    metrics_path = f"{out_dir}/{name}_metrics.json"
+    doc = test.sparkSession.createDataFrame(
         [(metrics["auc_roc"], metrics["auc_pr"], metrics["tp"], metrics["fp"], metrics["tn"], metrics["fn"])],
         METRICS_DOCUMENT_SCHEMA)
     write_metrics_document(doc, metrics_path)
@@ -214,16 +230,20 @@ def fit_release_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_release_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
-    """The saved model at ``model_path``; without a path, a model trained on the current records."""
-    return PipelineModel.load(model_path or fit_release_model(spark, data_dir).model_path)
+    """The saved model at ``model_path``; without a path, one fitted on the current records."""
+    return PipelineModel.load(model_path) if model_path else release_pipeline().fit(release_split(spark, data_dir)[0])
 
 
 def train_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release job: one row of test size, scored size, counts and AUCs."""
-    run = fit_release_model(spark, data_dir)
+    return release_report(fit_release_model(spark, data_dir))
+
+
+def release_report(run: ReleaseRun) -> DataFrame:
+    """One row of test size, scored size, counts and AUCs."""
     m = run.metrics
     row = (run.test.count(), m["n_test"], m["auc_roc"], m["auc_pr"], m["tp"], m["fp"], m["tn"], m["fn"])
-    return spark.createDataFrame(
+    return run.test.sparkSession.createDataFrame(
         [row], "n_test bigint, n_scored bigint, auc_roc double, auc_pr double, "
                "tp bigint, fp bigint, tn bigint, fn bigint")
 
@@ -267,9 +287,7 @@ def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out_dir = new_work_dir(spark, "income-sweep")
     parent = f"sweep-{out_dir.rsplit('-', 1)[-1]}"
-    records = with_split(clean_records(spark, data_dir).drop("label"))
-    train_raw = records.where(F.col("split") == "train").drop("split")
-    test_raw = records.where(F.col("split") == "test").drop("split")
+    train_raw, test_raw = release_split(spark, data_dir)
     stages = FT.feature_stages(CATEGORICAL, NUMERIC, label_text_col=LABEL, handle_invalid="skip")
     feature_model = Pipeline(stages=stages).fit(train_raw)
     train = feature_model.transform(train_raw).select(KEY, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
@@ -289,7 +307,7 @@ def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         train.unpersist()
         test.unpersist()
-    columns = [c for c in records.columns if c not in (KEY, "split")]
+    columns = [c for c in train_raw.columns if c != KEY]
     events = []
     for name, param, value, _ in children:
         events += _child_events(parent, name, param, value, metrics[name], columns)

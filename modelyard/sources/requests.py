@@ -9,6 +9,11 @@ leaving the JVM.
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,21 +36,59 @@ def first_deliveries(requests: DataFrame, key: str = "request_id", time_col: str
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in others], time_col))
 
 
-END_MARK = "<end>"
-
-
 def parsed_payload(payload: Column) -> Column:
     """The payload as a VARIANT, or NULL when it is not strict JSON.
 
     The parser ignores text after a complete value, so the payload is parsed as
-    the first element of an array that must end with a marker.
+    the first element of an array that must end with a marker.  The marker is
+    new for every plan, so no payload can contain it.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    mark = uuid.uuid4().hex
+    marked = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{mark}"]')))
     parts = F.array(F.try_variant_get(marked, "$", "array<variant>"))
-    whole = lambda own: (F.array_size(own) == 2) & (F.try_variant_get(F.get(own, 1), "$", "string") == END_MARK)
+    whole = lambda own: (F.array_size(own) == 2) & (F.try_variant_get(F.get(own, 1), "$", "string") == mark)
     return F.element_at(F.transform(parts, lambda own: F.when(whole(own), F.get(own, 0))), 1)
 
 
+_BLANKS = re.compile(r"[ \t\n\r]*")
+
+
+def array_parts(payload: str | None, decoder: json.JSONDecoder) -> list[str] | None:
+    """The elements of a JSON array, each exactly as written; None if the text is no such array."""
+    try:
+        at = _BLANKS.match(payload).end()
+        if payload[at] != "[":
+            return None
+        at = _BLANKS.match(payload, at + 1).end()
+        parts: list[str] = []
+        while payload[at] != "]" or parts:
+            _, end = decoder.raw_decode(payload, at)
+            parts.append(payload[at:end])
+            at = _BLANKS.match(payload, end).end()
+            if payload[at] == "]":
+                break
+            if payload[at] != ",":
+                return None
+            at = _BLANKS.match(payload, at + 1).end()
+        return parts
+    except (TypeError, ValueError, IndexError, RecursionError):
+        return None
+
+
+def element_texts(payload: Column) -> Column:
+    """The elements of a JSON array as ``array<string>``: fields, their order and numbers stay as sent.
+
+    A parsed value has lost how it was written, so the text itself is cut,
+    Arrow-batched.  NULL where the payload is no array.
+    """
+    @F.arrow_udf("array<string>")
+    def cut(payloads: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=str)
+        return pa.array([array_parts(payload, decoder) for payload in payloads.to_pylist()], pa.list_(pa.string()))
+
+    return cut.asNondeterministic()(payload)  # keeps the optimiser from moving it into other expressions
+
+
 def payload_elements(variant: Column) -> Column:
     """The elements of a JSON array as an array of VARIANT (NULL if not an array)."""
     return F.try_variant_get(variant, "$", "array<variant>")
@@ -106,10 +149,12 @@ def _values(fields: Column, types: dict[str, Column]) -> list[Column]:
     return out
 
 
-def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None = None) -> Column:
+def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None = None,
+                     texts: Column | None = None) -> Column:
     """Per element of an ``array<variant>``: struct(input, reason, the 14 typed features).
 
-    ``input`` is the element as JSON text.  ``reason`` is the first reason the
+    ``input`` is the element's own entry of ``texts``, its JSON text as sent;
+    without one, the parsed element written anew.  ``reason`` is the first reason the
     element cannot be scored, or NULL: 'not_object', 'missing_field',
     'null_field', 'wrong_type' and, when a vocabulary of seen category values
     is given, 'unseen_category' (compared exactly: case and spaces count).
@@ -121,31 +166,22 @@ def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None =
     by the caller: the generator keeps the optimiser from copying the checks
     into every column that uses them.
     """
-    with_fields = F.transform(
-        elements, lambda e: F.struct(e.alias("element"), element_fields(e).alias("fields")))
+    sent = F.array().cast("array<string>") if texts is None else texts
+    with_fields = F.transform(elements, lambda e, i: F.struct(
+        F.coalesce(F.get(sent, i), F.to_json(e)).alias("input"), element_fields(e).alias("fields")))
     with_types = F.transform(with_fields, lambda s: F.struct(
-        s["element"].alias("element"), s["fields"].alias("fields"),
+        s["input"].alias("input"), s["fields"].alias("fields"),
         *[field_type(s["fields"], c).alias(type_column(c)) for c in FEATURES]))
 
     def check(s: Column) -> Column:
         types = {c: s[type_column(c)] for c in FEATURES}
-        return F.struct(F.to_json(s["element"]).alias("input"),
+        return F.struct(s["input"],
                         _reason(s["fields"], types, vocabulary).alias("reason"),
                         *_values(s["fields"], types))
 
     return F.transform(with_types, check)
 
 
-def explode_payloads(requests: DataFrame, keep: list[str], payload_col: str = "payload") -> DataFrame:
-    """One row per element of each array payload: ``keep + [pos, element]``.
-
-    Payloads that are not arrays, or empty arrays, give no rows.
-    """
-    parsed = requests.select(*keep, payload_elements(parsed_payload(F.col(payload_col))).alias("_elements"))
-    return parsed.select(*keep, F.posexplode("_elements").alias("pos", "element")).withColumn(
-        "pos", F.col("pos").cast("int"))
-
-
 def request_json_scan(requests: DataFrame) -> DataFrame:
     """Typed rows of the first delivery of every request, in array order."""
     distinct = first_deliveries(requests.select("request_id", "received_at", "payload"))

@@ -1,23 +1,24 @@
 """Scoring requests as they arrive, with the same outputs as the batch job.
 
-Requests are read as a file stream.  A stateful ``dropDuplicates`` on
-``request_id`` (kept in the checkpoint's state store) lets only the first
-delivery of a request through, even when a redelivery arrives in a later
-micro-batch.  Each micro-batch is scored by the batch scoring code and every
-output table is written into the micro-batch's own partition with dynamic
-overwrite, so a batch replayed after a failure replaces its rows instead of
-adding them.  There is no event-time window: late requests score like any
-other.
+Requests are read as a file stream.  A stateful ``dropDuplicates`` on request
+and delivery time (kept in the checkpoint's state store) lets each delivery
+through once.  Each micro-batch is scored by the batch scoring code and written
+as a batch of its own, so one replayed after a failure replaces its rows
+instead of adding them.  A request may be delivered again, and the deliveries may arrive in any
+order, also long apart; readers take the rows of the earliest one.  So neither
+the order of arrival nor the size of the micro-batches changes what they see.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from modelyard.operators import scoring as SC
+from modelyard.sources.requests import first_deliveries
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("model_name", T.StringType()),
@@ -29,7 +30,7 @@ REQUEST_SCHEMA = T.StructType([
 
 
 def start_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         model_path: str, files_per_batch: int = 1, available_now: bool = True,
+                         model_path: str, files_per_batch: int | None = None, available_now: bool = True,
                          redelivery_horizon: str | None = None) -> StreamingQuery:
     """Start scoring the request files landing in ``source_dir``.
 
@@ -37,47 +38,52 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, che
     micro-batch.  Outputs (results, rejects, audit inputs and predictions)
     go under ``out_dir`` exactly as the batch job writes them.
 
-    By default every request id ever seen stays in the state store, so a
-    redelivery is dropped however late it comes.  ``redelivery_horizon`` (for
-    example ``"30 days"``) bounds that state instead: ids are forgotten once
-    ``received_at`` has moved that far past them.
+    By default every delivery ever seen stays in the state store, so a copy is
+    dropped however late it comes.  ``redelivery_horizon`` (for example
+    ``"30 days"``) bounds that state instead: deliveries are forgotten once
+    ``received_at`` has moved that far past them.  ``files_per_batch`` limits
+    the size of a micro-batch.
     """
     from modelyard.plans.scoring import run_scoring
 
     model = PipelineModel.load(model_path)
-    requests = (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-                .parquet(source_dir))
-    requests = requests.select("request_id", "model_name", "received_at", "payload")
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    requests = reader.parquet(source_dir).select("request_id", "model_name", "received_at", "payload")
     if redelivery_horizon is None:
-        firsts = requests.dropDuplicates(["request_id"])
+        deliveries = requests.dropDuplicates(["request_id", "received_at"])
     else:
-        firsts = requests.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["request_id"])
+        deliveries = requests.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
+            ["request_id", "received_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_scoring(batch.sparkSession, batch, model, out_dir, batch_id=batch_id)
+        run_scoring(batch.sparkSession, first_deliveries(batch), model, out_dir, batch_id=batch_id)
 
-    writer = firsts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = deliveries.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def stream_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All results the stream has written so far."""
-    from modelyard.plans.scoring import RESULT_COLUMNS
+    """The result of every request the stream has scored so far."""
+    from modelyard.plans.scoring import RESULT_COLUMNS, ScoringRun, first_results
 
-    return spark.read.parquet(f"{out_dir}/results").select(*RESULT_COLUMNS)
+    return first_results(spark, ScoringRun.under(out_dir)).select(*RESULT_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rejects").select("request_id", "pos", "reason")
+    """Every payload or record the stream could not score so far, with the reason."""
+    from modelyard.plans.scoring import ScoringRun, first_results
+
+    run = ScoringRun.under(out_dir)
+    rejects = spark.read.schema(SC.REJECTS).parquet(run.rejects)
+    return rejects.join(first_results(spark, run), ["request_id", "received_at"], "left_semi").select(
+        "request_id", "pos", "reason")
 
 
 def stream_audit_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Audit inputs joined with outcomes across all micro-batches."""
-    inputs = spark.read.parquet(f"{out_dir}/audit_inputs")
-    outcomes = spark.read.parquet(f"{out_dir}/audit_predictions").select(
-        "request_id", "pos", "batch_id", "status", "probability", "prediction")
-    return inputs.join(outcomes, ["request_id", "pos", "batch_id"]).select(
-        "request_id", "pos", "model_name", "received_at", "input", "status", "probability",
-        F.col("prediction"))
+    """The audit trail of all requests the stream has scored so far."""
+    from modelyard.plans.scoring import ScoringRun, read_audit_trail
+
+    return read_audit_trail(spark, ScoringRun.under(out_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.features import category_labels
 from modelyard.plans import scoring, training
 from modelyard.sources.census import CATEGORICAL, FEATURES, NUMERIC
+from modelyard.sources.requests import request_json_scan
 
 
 class _Invalid(ValueError):
@@ -103,11 +105,9 @@ def test_request_json_scan_types(spark):
             "capital_loss": 3, "hours_per_week": 22, "native_country": "Portugal"}
     odd = dict(good, age="61", comment="ünïcode")
     payloads = [(1, json.dumps([good, odd, 5])), (2, "[{'age': None}]"), (3, "[]"), (4, None), (5, '{"a": 1}')]
-    import datetime as dt
     at = dt.datetime(2026, 1, 5, 12, 0, 0)
     df = spark.createDataFrame(
         [(i, p, at) for i, p in payloads], "request_id long, payload string, received_at timestamp")
-    from modelyard.sources.requests import request_json_scan
     rows = {(r.request_id, r.pos): r for r in request_json_scan(df).collect()}
     assert set(rows) == {(1, 0), (1, 1), (1, 2)}
     assert rows[(1, 0)].age == 61 and rows[(1, 0)].native_country == "Portugal"
@@ -141,3 +141,38 @@ def test_request_json_scan_matches_python(spark, data_root, scale):
     got = [tuple(row) for row in scoring.request_json_scan(spark, data_dir).collect()]
     key = lambda t: (t[0], t[1])
     assert sorted(got, key=key) == sorted(expected, key=key)
+
+
+def _requests(spark, *rows):
+    at = dt.datetime(2026, 3, 1, 8)
+    return spark.createDataFrame([(i, name, at, payload) for i, name, payload in rows],
+                                 "request_id bigint, model_name string, received_at timestamp, payload string")
+
+
+def test_audit_keeps_inputs_and_names_as_sent(spark, sf0001, tmp_path):
+    # Made-up payloads whose numbers, field order, names and escapes a rewritten text would change.
+    sent = ['{"b":39.0,"a":1}', '1e2', '{"z": [1.50, {"y": "],\\" [", "x": null}]}', '"\\u00e9, ]"', "-0.0"]
+    requests = _requests(spark, (1, "007", f"[ {sent[0]} ,{sent[1]},\n{sent[2]},{sent[3]}, {sent[4]}]"), (2, "", "[true]"), (3, " a", "[]"))
+    model = training.load_release_model(spark, sf0001)
+    run = scoring.run_scoring(spark, requests, model, str(tmp_path), batch_id=3)
+    trail = scoring.read_audit_trail(spark, run).orderBy("request_id", "pos").collect()
+    assert [(r.model_name, r.input) for r in trail] == [("007", s) for s in sent] + [("", "true")]
+    assert {r.status for r in trail} == {"rejected"}
+
+    scoring.run_scoring(spark, requests, model, str(tmp_path), batch_id=3)  # a retry replaces its own rows
+    assert scoring.read_audit_trail(spark, run).count() == len(trail)
+    with pytest.raises(ValueError, match="batch 3"):
+        scoring.run_scoring(spark, _requests(spark, (9, "m", "[1]")), model, str(tmp_path), batch_id=3)
+
+
+def test_audit_of_unusable_payloads_is_empty(spark, sf0001, tmp_path):
+    model = training.load_release_model(spark, sf0001)
+    run = scoring.run_scoring(spark, _requests(spark, (1, "m", None), (2, "m", "{")), model, str(tmp_path), batch_id=0)
+    assert scoring.read_audit_trail(spark, run).count() == 0
+
+
+def test_text_after_the_array_is_refused(spark):
+    # Made-up payloads that go on after a complete array.
+    payloads = ['[1],"<end>"] x', "[1] x", "[1],2", '[1],"', " [1]\n"]
+    rows = _requests(spark, *[(i, "m", p) for i, p in enumerate(payloads)])
+    assert [r.request_id for r in request_json_scan(rows).collect()] == [4]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
@@ -9,10 +10,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from modelyard.operators import runs as RN
+from modelyard.operators.scoring import audit_differences
 from modelyard.plans import scoring, training
 from modelyard.sources.tables import read_table
 from modelyard.streaming.run_metrics import current_run_metrics, start_run_metrics_stream
-from modelyard.streaming.scoring import start_scoring_stream, stream_audit_rows, stream_rejects, stream_results
+from modelyard.streaming.scoring import (REQUEST_SCHEMA, start_scoring_stream, stream_audit_rows,
+                                         stream_rejects, stream_results)
 
 
 def _arrivals(df, col, n):
@@ -52,12 +55,32 @@ def test_scoring_stream_equals_batch_with_restarts_and_replay(spark, sf0001):
     _drop_last_commit(ckpt)
     start_scoring_stream(spark, landing, out, ckpt, model_path).awaitTermination()
 
-    batch = scoring.scoring_run(spark, sf0001)
     assert _rows(stream_results(spark, out)) == _rows(scoring.score_requests_batch(spark, sf0001))
     assert _rows(stream_rejects(spark, out)) == _rows(scoring.score_request_rejects(spark, sf0001))
     audit = stream_audit_rows(spark, out)
-    assert audit.count() == audit.select("request_id", "pos").distinct().count()
-    assert audit.count() == spark.read.parquet(batch.audit_inputs).count()
+    assert audit.count() == audit.select("request_id", "pos").distinct().count() > 0
+    assert audit_differences(audit, scoring.audit_capture(spark, sf0001, model_path)).count() == 0
+
+
+def test_stream_keeps_the_earliest_delivery_in_any_order(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="score-order-", dir="/tmp")
+    model = training.load_release_model(spark, sf0001)
+    model.write().save(f"{work}/model")
+    day = lambda d: dt.datetime(2026, 2, d, 9)
+    # Made-up deliveries: request 1 comes last in its first version, request 2 twice in one file.
+    arrivals = [[(1, "m", day(5), '[{"late": 1}]'), (2, "m", day(7), "[7]"), (2, "m", day(6), "[6, 6]")],
+                [(3, "m", day(1), "no array"), (1, "m", day(9), "[]")],
+                [(1, "n", day(2), '[{"first": 1.0}, 2]'), (3, "m", day(3), "[3]")]]
+    for rows in arrivals:
+        rows = [(i, name, "c", at, at, payload) for i, name, at, payload in rows]
+        spark.createDataFrame(rows, REQUEST_SCHEMA).write.mode("append").parquet(f"{work}/landing")
+        start_scoring_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", f"{work}/model").awaitTermination()
+    audit = stream_audit_rows(spark, f"{work}/out").orderBy("request_id", "pos").collect()
+    assert [(r.request_id, r.pos, r.model_name, r.received_at, r.input) for r in audit] == [
+        (1, 0, "n", day(2), '{"first": 1.0}'), (1, 1, "n", day(2), "2"), (2, 0, "m", day(6), "6"), (2, 1, "m", day(6), "6")]
+    results = {r.request_id: r.result for r in stream_results(spark, f"{work}/out").collect()}
+    assert results == {1: '{"result": ","}', 2: '{"result": ","}', 3: '{"error": "not_json_array"}'}
+    assert {(r.request_id, r.pos) for r in stream_rejects(spark, f"{work}/out").collect()} == {(1, 0), (1, 1), (2, 0), (2, 1), (3, None)}
 
 
 def test_run_metrics_stream_equals_batch_with_replay(spark, sf0001):
