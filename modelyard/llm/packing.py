@@ -8,6 +8,7 @@ each remainder, longest first, goes into the open window it fits most tightly.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from modelyard.llm.words import once_per_worker, split_at_blanks, split_mark, text_slices
 from modelyard.sources.tables import read_table
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 # Ids held while packing; more documents than that are packed in several rounds.
 BUFFERED_IDS = 4_000_000
 TEXT_BYTES = 8_000_000  # of documents that are tokenised at once
@@ -48,7 +49,7 @@ class WordIds(dict):
         parts = [split_mark(word) for word in words]
         new = list({".", ",", *(word for word, _ in parts)} - self.keys())
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+            self[word] = array("I", found.ids).tobytes()
         known = [self[word] + self[mark] if mark else self[word] for word, mark in parts]
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         ids = np.frombuffer(b"".join(known), "<u4")
