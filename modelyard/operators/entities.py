@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from modelyard.operators.metrics import running_totals
+
 KEY = ["PartitionKey", "RowKey"]
 # Directory partition column of the store: PartitionKey behind a prefix, since an
 # empty directory value would be read back as null.  The key itself stays an
@@ -72,6 +74,21 @@ def write_outcomes(writes: DataFrame, stored_keys: DataFrame | None = None) -> D
     return decided.unionByName(nulls)
 
 
+def write_history(writes: DataFrame) -> DataFrame:
+    """Every distinct write with its place ``seq`` among those to its key, its outcome and the reason, if refused.
+
+    Writes to a key are numbered by batch, then ``write_id``, with running
+    counts over slices of keys, so a key that every source writes is shared by
+    many tasks.  A write without a full key has no place.
+    """
+    outcomes = write_outcomes(writes).withColumn("place", F.struct("batch_id", "write_id"))
+    keyed = F.col("PartitionKey").isNotNull() & F.col("RowKey").isNotNull()
+    numbered = running_totals(outcomes.where(keyed), KEY, "place", [], descending=False)
+    every = numbered.withColumnRenamed("cum_rows", "seq").unionByName(outcomes.where(~keyed), allowMissingColumns=True)
+    return every.select(*KEY, "seq", "write_id", "batch_id", "written_at", "props",
+                        F.when(F.col("reason").isNull(), "stored").otherwise("refused").alias("outcome"), "reason")
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored entities (empty if nothing was stored yet)."""
     try:
@@ -161,3 +178,11 @@ ENTITY_GET_SQL = _OUTCOMES_SQL + """
 SELECT "PartitionKey", "RowKey", props FROM outcomes
 WHERE reason IS NULL AND "PartitionKey" = 'Car' AND "RowKey" = 'Voltara'
 """
+
+ENTITY_HISTORY_SQL = _OUTCOMES_SQL + """
+SELECT "PartitionKey", "RowKey",
+       CASE WHEN "PartitionKey" IS NOT NULL AND "RowKey" IS NOT NULL
+            THEN row_number() OVER (PARTITION BY "PartitionKey", "RowKey" ORDER BY batch_id, write_id) END AS seq,
+       write_id, batch_id, written_at, props, CASE WHEN reason IS NULL THEN 'stored' ELSE 'refused' END AS outcome, reason
+FROM outcomes
+"""

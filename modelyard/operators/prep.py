@@ -71,15 +71,24 @@ def quarantine_reason(label_col: str, features: Sequence[str]) -> Column:
             .when(any_null, F.lit("null_feature")))
 
 
+def _key_digits(key: Column, seed: int, first: int) -> Column:
+    """Eight hex digits of md5('<seed>:<key>') from place ``first``, as an unsigned integer."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
+    return F.conv(F.substring(digest, first, 8), 16, 10).cast("bigint")
+
+
 def keyed_uniform(key: Column, seed: int = SPLIT_SEED) -> Column:
-    """A uniform number in [0, 1) from md5('<seed>:<key>').
+    """A uniform number in [0, 1): the first 8 hex digits of md5('<seed>:<key>') divided by 2**32.
 
-    The first 8 hex digits of the digest, read as an unsigned integer, divided
-    by 2**32.  It depends only on the key, so the split repeats across engines,
+    It depends only on the key, so the split repeats across engines,
     partitionings and reruns.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return _key_digits(key, seed, 1) / F.lit(4294967296.0)
+
+
+def keyed_fold(key: Column, folds: int, seed: int = SPLIT_SEED) -> Column:
+    """A fold number from 0, from the next 8 digits: independent of the split, and as repeatable."""
+    return (_key_digits(key, seed, 9) % folds).cast("int")
 
 
 def keyed_split(key: Column, seed: int = SPLIT_SEED, train_share: float = TRAIN_SHARE) -> Column:

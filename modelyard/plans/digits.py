@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.idx import IMAGES_MAGIC, LABELS_MAGIC
-from modelyard.sources import landing as LD
 from modelyard.session import new_work_dir
+from modelyard.sources import landing as LD
 from modelyard.sources.tables import read_table
 
 # Jobs of this module that take (spark, data_dir), by name.
@@ -18,61 +17,26 @@ JOBS = (
 )
 
 
-def shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored IDX files with their shard stem and kind."""
-    return LD.idx_files(read_table(spark, data_dir, "digit_shards").select("path", "content"))
-
+def read_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digits of all stored shard pairs, and a row with the reason for each pair left out.
 
-def shard_pairs(files: DataFrame) -> DataFrame:
-    """Per shard stem: whether its image/label pair is usable, and why not.
-
-    A pair is valid when both files exist, each has its kind's magic number,
-    each data length matches its header, and the two counts agree.
+    Written once (``digit-shards-*``), so digits and report come from one reading.
     """
-    headers = LD.idx_headers(files)
-    expected = F.when(F.col("kind") == "images", F.lit(IMAGES_MAGIC)).otherwise(F.lit(LABELS_MAGIC))
-    checked = headers.withColumn(
-        "problem", F.coalesce(F.col("problem"), F.when(F.col("magic") != expected, F.lit("bad_magic"))))
-    per = checked.groupBy("shard").agg(
-        F.max(F.when(F.col("kind") == "images", F.lit(1))).alias("_has_images"),
-        F.max(F.when(F.col("kind") == "labels", F.lit(1))).alias("_has_labels"),
-        F.count(F.lit(1)).alias("_files"),
-        F.first(F.when(F.col("kind") == "images", F.col("problem")), ignorenulls=True).alias("_img_problem"),
-        F.first(F.when(F.col("kind") == "labels", F.col("problem")), ignorenulls=True).alias("_lbl_problem"),
-        F.max(F.when(F.col("kind") == "images", F.col("count"))).alias("n_images"),
-        F.max(F.when(F.col("kind") == "labels", F.col("count"))).alias("n_labels"))
-    reason = (F.when(F.col("_has_images").isNull(), F.lit("missing_images"))
-              .when(F.col("_has_labels").isNull(), F.lit("missing_labels"))
-              .when(F.col("_files") > 2, F.lit("duplicate_files"))
-              .when(F.col("_img_problem").isNotNull(), F.concat(F.lit("images_"), F.col("_img_problem")))
-              .when(F.col("_lbl_problem").isNotNull(), F.concat(F.lit("labels_"), F.col("_lbl_problem")))
-              .when(F.col("n_images") != F.col("n_labels"), F.lit("count_mismatch")))
-    return per.select("shard", "n_images", "n_labels", reason.alias("reason"),
-                      reason.isNull().alias("valid"))
+    path = new_work_dir(spark, "digit-shards")
+    LD.read_digit_pairs(read_table(spark, data_dir, "digit_shards")).write.parquet(path)
+    return spark.read.schema(LD.DIGIT).parquet(path)
 
 
 def digit_shard_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid shard pair with the reason its images are left out."""
-    return shard_pairs(shard_files(spark, data_dir)).where(~F.col("valid")).select(
-        "shard", "n_images", "n_labels", "reason")
+    pairs = LD.read_digit_pairs(read_table(spark, data_dir, "digit_shards"))
+    return pairs.where(F.col("reason").isNotNull()).select("shard", "n_images", "n_labels", "reason")
 
 
 def load_digit_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per digit image of a valid pair: shard, position, label and pixels.
-
-    The pair check is written first (``digit-shards-*/pairs``), so every
-    invalid pair is reported with its reason, and only valid pairs are read.
-    """
-    files = shard_files(spark, data_dir)
-    pairs_path = f"{new_work_dir(spark, 'digit-shards')}/pairs"
-    shard_pairs(files).write.mode("overwrite").parquet(pairs_path)
-    valid = spark.read.parquet(pairs_path).where(F.col("valid")).select("shard")
-    items = LD.idx_items(files.join(valid, "shard", "left_semi"))
-    images = items.where(F.col("kind") == "images").select(
-        "shard", "pos", "height", "width", F.col("values").alias("pixels"))
-    labels = items.where(F.col("kind") == "labels").select(
-        "shard", "pos", F.col("values")[0].cast("int").alias("label"))
-    return images.join(labels, ["shard", "pos"]).select("shard", "pos", "label", "height", "width", "pixels")
+    """One row per digit image of a valid pair: shard, position, label and pixels."""
+    return read_shards(spark, data_dir).where(F.col("reason").isNull()).select(
+        "shard", "pos", "label", "height", "width", "pixels")
 
 
 def digit_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ JOBS = (
     "entity_insert_rejects",
     "entity_get",
     "entity_filter_price",
+    "entity_history",
 )
 
 
@@ -56,3 +57,8 @@ def entity_filter_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored entities whose 'price' property is exactly '5', with text and color."""
     store = EN.read_store(spark, build_store(spark, data_dir).store)
     return EN.filter_by_property(store, "price", "5", ["text", "color"])
+
+
+def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write to each key in order, stored or refused, and why."""
+    return EN.write_history(read_table(spark, data_dir, "entity_writes"))

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("split", prep.keyed_split(F.col(KEY)))
 
 
-def _scored_columns(pred: DataFrame, *extra: str) -> DataFrame:
+def scored_columns(pred: DataFrame, *extra: str) -> DataFrame:
     """Label, probability of class 1 and predicted class of a model's output."""
     return pred.select(*extra, "label", MD.positive_probability().alias("probability"), "prediction")
 
@@ -145,7 +145,7 @@ def _sweep(spark: SparkSession, data_dir: str, estimator, param, values, tag: st
         fitted = dict(enumerate(fit_concurrently([estimator.copy({param: v}) for v in values], train)))
         scored = None
         for i, v in enumerate(values):
-            part = _scored_columns(fitted[i].transform(test)).withColumn(tag, F.lit(v))
+            part = scored_columns(fitted[i].transform(test)).withColumn(tag, F.lit(v))
             scored = part if scored is None else scored.unionByName(part)
         return evaluate(scored, [tag]).select(tag, "n_test", "auc_roc", "auc_pr", "tp", "fp", "tn", "fn")
     finally:
@@ -217,7 +217,7 @@ def evaluated_release(pipeline: Pipeline, train: DataFrame, test: DataFrame, out
     model = pipeline.fit(train)
     model_path = f"{out_dir}/model/{name}"
     model.write().overwrite().save(model_path)
-    scored = _scored_columns(model.transform(test)).withColumn("_all", F.lit(1))
+    scored = scored_columns(model.transform(test)).withColumn("_all", F.lit(1))
     # Without a scored record there are no rows to count.
     metrics = evaluate(scored, ["_all"]).first()
     metrics = metrics.asDict() if metrics else dict.fromkeys(("tp", "fp", "tn", "fn", "n_test"), 0) | {"auc_roc": None, "auc_pr": None}
@@ -264,6 +264,12 @@ def predict_rows(spark: SparkSession, data_dir: str, model_path: str | None = No
 SWEEP_EXPERIMENT = "income-sweep"
 
 
+def sweep_candidates() -> list[tuple[str, str, float, Estimator]]:
+    """Run name, parameter, its value and the classifier of every setting that the sweeps compare."""
+    return ([(f"reg-{v}", "regParam", float(v), MD.logistic_regression(reg_param=float(v))) for v in REG_PARAMS]
+            + [(f"maxd-{d}", "maxDepth", float(d), MD.decision_tree(d)) for d in MAX_DEPTHS])
+
+
 def _child_events(parent: str, run_name: str, param: str, value: float, metrics: dict,
                   columns: list[str]) -> list[tuple]:
     run_id = f"{parent}-{run_name}"
@@ -283,7 +289,7 @@ def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     and column list once under one parent run, and is saved as a whole
     pipeline (encoders plus classifier).
     """
-    from modelyard.operators.runs import append_run_events
+    from modelyard.operators.runs import append_run_events, new_events
 
     out_dir = new_work_dir(spark, "income-sweep")
     parent = f"sweep-{out_dir.rsplit('-', 1)[-1]}"
@@ -293,15 +299,13 @@ def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     train = feature_model.transform(train_raw).select(KEY, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     test = feature_model.transform(test_raw).select(KEY, "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        children = [(f"reg-{v}", "regParam", float(v), MD.logistic_regression(reg_param=float(v)))
-                    for v in REG_PARAMS]
-        children += [(f"maxd-{d}", "maxDepth", float(d), MD.decision_tree(d)) for d in MAX_DEPTHS]
+        children = sweep_candidates()
         fitted_all = fit_concurrently([c[3] for c in children], train)
         scored = None
         for (name, _param, _value, _est), fitted in zip(children, fitted_all):
             PipelineModel(stages=feature_model.stages + [fitted]).write().overwrite().save(
                 f"{out_dir}/models/{name}")
-            part = _scored_columns(fitted.transform(test)).withColumn("run_name", F.lit(name))
+            part = scored_columns(fitted.transform(test)).withColumn("run_name", F.lit(name))
             scored = part if scored is None else scored.unionByName(part)
         metrics = {r["run_name"]: r.asDict() for r in evaluate(scored, ["run_name"]).collect()}
     finally:
@@ -311,13 +315,9 @@ def income_sweep_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     events = []
     for name, param, value, _ in children:
         events += _child_events(parent, name, param, value, metrics[name], columns)
-    logged_at = F.current_timestamp()
-    event_rows = spark.createDataFrame(
+    event_rows = new_events(spark.createDataFrame(
         events, "experiment string, run_id string, parent_run_id string, name string, idx int, "
-                "value double, text string")
-    event_rows = event_rows.select(
-        F.xxhash64("run_id", "name", "idx").alias("event_id"), "experiment", "run_id", "parent_run_id",
-        "name", "idx", "value", "text", logged_at.alias("logged_at"))
+                "value double, text string"))
     append_run_events(spark, event_rows, f"{out_dir}/runs")
     rows = [(name, param, value, metrics[name]["auc_roc"], metrics[name]["auc_pr"], metrics[name]["tp"],
              metrics[name]["fp"], metrics[name]["tn"], metrics[name]["fn"]) for name, param, value, _ in children]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.functions.idx import parse_idx
+from modelyard.functions.idx import IMAGES_MAGIC, LABELS_MAGIC, parse_idx
 from modelyard.functions.lanczos import resize_rgb
 from modelyard.functions.png import PngError, decode_png
 
@@ -32,14 +32,13 @@ DECODED_IMAGE = T.StructType([
     T.StructField("pixels", T.ArrayType(T.ShortType())),
 ])
 ARCHIVE_MEMBER = "archive string, member string, length bigint, content binary"
-IDX_FILE = ("shard string, kind string, magic bigint, count bigint, rows bigint, cols bigint, "
-            "problem string")
-IDX_ITEM = "shard string, kind string, pos int, height int, width int, values array<smallint>"
+DIGIT = ("shard string, n_images bigint, n_labels bigint, reason string, pos int, label int, height int, width int, "
+         "pixels array<smallint>")
 
 # Members yielded per output batch when expanding archives, to bound memory.
 _MEMBERS_PER_BATCH = 256
 # IDX suffixes of a shard pair: <stem>-images-idx3-ubyte.gz and <stem>-labels-idx1-ubyte.gz.
-IDX_PATTERN = r"^(.*)-(images|labels)-idx[13]-ubyte\.gz$"
+IDX_PATTERN = r"^(.*)-(images-idx3|labels-idx1)-ubyte\.gz$"
 
 
 def read_landing_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -156,46 +155,48 @@ def expand_archives(files: DataFrame, path_col: str = "path", content_col: str =
         "archive", "member", "length", "content")
 
 
-def _idx_file_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for shard, kind, content in zip(batch["shard"], batch["kind"], batch["content"]):
-            info = parse_idx(content)
-            rows.append((shard, kind, info["magic"], info["count"], info["rows"], info["cols"],
-                         info["problem"]))
-        yield pd.DataFrame(rows, columns=["shard", "kind", "magic", "count", "rows", "cols", "problem"])
-
-
-def _idx_item_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for shard, kind, content in zip(batch["shard"], batch["kind"], batch["content"]):
-            info = parse_idx(content)
-            if info["problem"] is not None:
-                continue
-            size = info["rows"] * info["cols"]
-            data = np.frombuffer(info["data"], dtype=np.uint8).astype(np.int16)
-            step = 4096
-            for start in range(0, info["count"], step):
-                stop = min(start + step, info["count"])
-                yield pd.DataFrame({
-                    "shard": shard, "kind": kind, "pos": np.arange(start, stop, dtype=np.int32),
-                    "height": np.int32(info["rows"]), "width": np.int32(info["cols"]),
-                    "values": [data[i * size:(i + 1) * size] for i in range(start, stop)]})
-
-
-def idx_files(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """IDX shard files with their stem and kind ('images' or 'labels')."""
-    return files.select(
-        F.regexp_extract(F.col(path_col), IDX_PATTERN, 1).alias("shard"),
-        F.regexp_extract(F.col(path_col), IDX_PATTERN, 2).alias("kind"),
-        F.col(content_col).alias("content")).where(F.col("kind") != "")
-
-
-def idx_headers(shard_files: DataFrame) -> DataFrame:
-    """Per IDX file of ``idx_files``: shard, kind, magic, count, rows, cols and problem."""
-    return shard_files.mapInPandas(_idx_file_batches, IDX_FILE)
-
-
-def idx_items(shard_files: DataFrame) -> DataFrame:
-    """Every item of every intact IDX file of ``idx_files``: shard, kind, pos and its bytes."""
-    return shard_files.mapInPandas(_idx_item_batches, IDX_ITEM)
+def _digit_rows(shard: str, files: dict[str, bytes | None], n_files: dict[str, int]) -> Iterator[pd.DataFrame]:
+    """The digits of one pair of files, or one row with the reason it cannot be read."""
+    read = {kind: parse_idx(content) if content is not None else {"count": None} for kind, content in files.items()}
+    images, labels = read["images"], read["labels"]
+    facts = {"shard": shard, "n_images": images["count"], "n_labels": labels["count"]}
+    reason = next((f"missing_{kind}" for kind in files if not n_files[kind]), None)
+    if reason is None and max(n_files.values()) > 1:
+        reason = "duplicate_files"
+    for kind, magic in (("images", IMAGES_MAGIC), ("labels", LABELS_MAGIC)):
+        if reason is None and (read[kind]["problem"] or read[kind]["magic"] != magic):
+            reason = f"{kind}_{read[kind]['problem'] or 'bad_magic'}"
+    if reason is None and images["count"] != labels["count"]:
+        reason = "count_mismatch"
+    if reason is not None:
+        yield pd.DataFrame([facts | {"reason": reason, "pos": None, "label": None, "height": None, "width": None, "pixels": None}])
+        return
+    pixels = np.frombuffer(images["data"], np.uint8).reshape(images["count"], images["rows"] * images["cols"])
+    classes = np.frombuffer(labels["data"], np.uint8)
+    for at in range(0, len(classes), 4096):
+        part = pixels[at:at + 4096].astype(np.int16)
+        yield pd.DataFrame(facts | {"reason": None, "pos": np.arange(at, at + len(part), dtype=np.int32),
+                                    "label": classes[at:at + 4096].astype(np.int32), "height": np.int32(images["rows"]),
+                                    "width": np.int32(images["cols"]), "pixels": list(part)})
+
+
+def read_digit_pairs(files: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
+    """Digits of all landed IDX pairs, and one row with a ``reason`` for every pair that cannot be used.
+
+    An image file and its label file, still compressed, meet by their stem in
+    one task, which unzips each of them once.  Other files are left alone.
+    """
+    parts = files.select(F.regexp_extract(path_col, IDX_PATTERN, 1).alias("shard"),
+                         F.substring(F.regexp_extract(path_col, IDX_PATTERN, 2), 1, 6).alias("kind"), F.col(content_col).alias("content"))
+    own = lambda kind: F.col("kind") == kind
+    pairs = parts.where(F.col("kind") != "").groupBy("shard").agg(
+        *[F.first(F.when(own(kind), F.col("content")), ignorenulls=True).alias(kind) for kind in ("images", "labels")],
+        *[F.count_if(own(kind)).alias(f"n_{kind}") for kind in ("images", "labels")])
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                yield from _digit_rows(row.shard, {"images": row.images, "labels": row.labels},
+                                       {"images": row.n_images, "labels": row.n_labels})
+
+    return pairs.mapInPandas(read, DIGIT)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -182,9 +183,9 @@ def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None =
     return F.transform(with_types, check)
 
 
-def request_json_scan(requests: DataFrame) -> DataFrame:
-    """Typed rows of the first delivery of every request, in array order."""
-    distinct = first_deliveries(requests.select("request_id", "received_at", "payload"))
+def request_json_scan(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of the first delivery of every request, in array order, with the request's columns in ``keep``."""
+    distinct = first_deliveries(requests.select(*dict.fromkeys(["request_id", "received_at", "payload", *keep])))
     checked = checked_elements(payload_elements(parsed_payload(F.col("payload"))))
-    rows = distinct.select("request_id", F.posexplode(checked).alias("pos", "c"))
-    return rows.select("request_id", F.col("pos").cast("int").alias("pos"), *[F.col(f"c.{f}").alias(f) for f in FEATURES])
+    rows = distinct.select("request_id", *keep, F.posexplode(checked).alias("pos", "c"))
+    return rows.select("request_id", *keep, F.col("pos").cast("int").alias("pos"), *[F.col(f"c.{f}").alias(f) for f in FEATURES])

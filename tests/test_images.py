@@ -118,6 +118,7 @@ def test_digit_shards_pair_and_report(spark):
     files = [
         ("d/a-images-idx3-ubyte.gz", _idx(2051, (2, 3, 3), img)),
         ("d/a-labels-idx1-ubyte.gz", _idx(2049, (2,), bytes([4, 7]))),
+        ("d/a-images-idx1-ubyte.gz", _idx(2051, (1, 3, 3), img[:9])),  # a stray file, not of the pair
         ("d/b-images-idx3-ubyte.gz", _idx(2051, (2, 3, 3), img)),
         ("d/b-labels-idx1-ubyte.gz", _idx(2049, (1,), bytes([4]))),
         ("d/c-images-idx3-ubyte.gz", _idx(9999, (2, 3, 3), img)),
