@@ -186,6 +186,8 @@ def document_scores(spark: SparkSession, data_dir: str, limit: float = 0.7) -> D
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(docs.join(labels, "doc_id"), docs)
+    # A bounded random choice of labels goes to the texts, so no text is shuffled; it leaves room for copies.
+    chosen = labels.where("label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(3 * TRAINING_TEXTS)
+    model = fit_quality_model(docs.join(F.broadcast(chosen), "doc_id"), docs)
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= limit).cast("int").alias("predicted"))
