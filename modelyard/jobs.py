@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.plans import (census, digits, entities, evaluation, image_scores, images, monitoring, releases, runs,
-                             scoring, training)
+from modelyard.plans import (census, digits, entities, evaluation, image_release, image_scores, images, monitoring,
+                             releases, runs, scoring, training)
 
 JOB_MODULES = (evaluation, image_scores, census, training, releases, scoring, monitoring, entities, runs, images,
-               digits)
+               image_release, digits)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -146,8 +146,8 @@ def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
                            IC.ordinal_split(F.col("num")).alias("split"))
 
 
-def train_image_model(spark: SparkSession, data_dir: str) -> ImageModelRun:
-    """Train the softmax image classifier on the current images, with its history."""
+def train_image_model(spark: SparkSession, data_dir: str, with_history: bool = False) -> ImageModelRun:
+    """Train the softmax image classifier on the current images; on request, evaluate it after every epoch."""
     out = new_work_dir(spark, "image-model")
     # Files set aside (bad names, unknown classes, undecodable data) are listed beside the model.
     image_blob_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -163,7 +163,7 @@ def train_image_model(spark: SparkSession, data_dir: str) -> ImageModelRun:
             name = "train" if row["split"] == "train" else "validation"
             history.append((epoch, name, float(row["accuracy"]), float(row["loss"])))
 
-    model = IM.train_in_epochs(train, on_epoch=record)
+    model = IM.train_in_epochs(train, on_epoch=record if with_history else None)
     model_path = f"{out}/model"
     model.write().overwrite().save(model_path)
     final_rows = IM.accuracy_and_loss(IM.scored_classes(model, data), ["split"]).collect()
@@ -179,7 +179,7 @@ def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and loss after every epoch, on the train and validation images."""
-    run = train_image_model(spark, data_dir)
+    run = train_image_model(spark, data_dir, with_history=True)
     return spark.createDataFrame(run.history, "epoch int, split string, accuracy double, loss double")
 
 

@@ -74,8 +74,11 @@ def _decode_png_batch(content: pd.Series) -> pd.DataFrame:
 
 
 def decode_png_column(content: Column) -> Column:
-    """struct(ok, height, width, channels, pixels) of PNG bytes; ok=false if undecodable."""
-    return _decode_png_batch(content)
+    """struct(ok, height, width, channels, pixels) of PNG bytes; ok=false if undecodable.
+
+    Marked as not repeatable, so that a filter on ``ok`` does not decode the image a second time.
+    """
+    return _decode_png_batch.asNondeterministic()(content)
 
 
 @F.pandas_udf(T.ArrayType(T.ShortType()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import math
 import struct
 
 import numpy as np
@@ -76,3 +77,27 @@ def test_label_text():
     spark = SparkSession.getActiveSession()
     df = spark.createDataFrame([(" >50K.",), (" <=50K ",), (None,), ("x..",)], "income string")
     assert [r[0] for r in df.select(prep.label_text(F.col("income"))).collect()] == [">50K", "<=50K", None, "x."]
+
+
+@pytest.mark.parametrize("size", [(50, 20), (21, 63), (32, 45)])
+def test_resize_weighs_pixels_by_the_lanczos_filter(size):
+    height, width = size
+    image = np.random.default_rng(height).integers(0, 256, (height, width, 3))
+
+    def lanczos(x):
+        return 0.0 if abs(x) >= 3 else 1.0 if x == 0 else 3 * math.sin(math.pi * x) * math.sin(math.pi * x / 3) / (math.pi * x) ** 2
+
+    def shrink(line, out=32):
+        """One line of pixels, every output pixel summed on its own."""
+        scale, pixels = len(line) / out, []
+        for i in range(out):
+            weights = [lanczos((x + 0.5 - (i + 0.5) * scale) / max(scale, 1)) for x in range(len(line))]
+            pixels.append(min(255, max(0, round(sum(w * v for w, v in zip(weights, line)) / sum(weights)))))
+        return pixels
+
+    expected = np.zeros((32, 32, 3), int)
+    for channel in range(3):
+        rows = [shrink(row) for row in image[:, :, channel].tolist()]
+        expected[:, :, channel] = np.array([shrink(list(column)) for column in zip(*rows)]).T
+    found = resize_rgb(image.astype(np.uint8).reshape(-1), height, width).reshape(32, 32, 3).astype(int)
+    assert np.abs(found - expected).max() <= 1

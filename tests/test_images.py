@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import glob
 import gzip
 import io
 import json
@@ -14,9 +15,13 @@ import zipfile
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 
 from modelyard.functions.png import encode_png
-from modelyard.plans import digits, images
+from modelyard.operators.landed_images import sample_with_replacement
+from modelyard.operators.runs import read_run_log, scalar_metrics
+from modelyard.plans import digits, image_release, image_scores, images
+from modelyard.session import checkpoint_root
 
 CLASSES = ["airplane", "automobile", "bird", "cat", "deer", "dog", "frog", "horse", "ship", "truck"]
 WHEN = dt.datetime(2026, 1, 5)
@@ -83,6 +88,39 @@ def test_archives_expand_members(spark, landing):
     assert bytes(members["pack/cat_1.png"].content) == _png(4, 4, 3)
 
 
+def test_release_compares_networks_on_one_test_set(spark, landing):
+    rows = {r.model: r for r in image_release.release_image_model(spark, landing, hidden=(4,)).collect()}
+    assert (rows["small"].n_train, rows["all"].n_train) == (2, 4) and {r.n_test for r in rows.values()} == {1}
+    assert sum(r.chosen for r in rows.values()) == 1
+    best = max(rows.values(), key=lambda r: (r.accuracy, -r.loss, r.model == "all"))
+    assert best.chosen
+    out = max(glob.glob(f"{checkpoint_root(spark)}/modelyard/image-release-*"), key=os.path.getmtime)
+    rejects = {(r.archive, r.path): r.reason for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {(None, "in/cat_x.png"): "bad_name", (None, "in/big_cat_3.png"): "bad_name", (None, "in/unicorn_3.png"): "unknown_class",
+                       (None, "in/frog_9.png"): "undecodable", (None, "in/Thumbs.db"): "not_png_name"}
+    logged = {r.name: r.value for r in scalar_metrics(read_run_log(spark, f"{out}/runs")).collect()}
+    assert logged == {f"{name}_{metric}": r[metric] for name, r in rows.items() for metric in ("accuracy", "loss")}
+    assert MultilayerPerceptronClassificationModel.load(f"{out}/model").weights.size > 3072 * 4
+
+
+def test_models_are_ranked_by_accuracy_loss_and_name(spark, tmp_path):
+    sure, torn = [1.0] + [0.0] * 9, [0.5, 0.5] + [0.0] * 8
+    runs = {"b": [sure, torn], "a": [sure, torn], "best": [sure, sure], "tied": [torn, torn], "wrong": [sure[::-1]] * 2}
+    rows = [(i, run, 1, 0, probs) for run, own in runs.items() for i, probs in enumerate(own)] + [(9, "unlabelled", 1, None, sure)]
+    spark.createDataFrame(rows, "score_id bigint, run_id string, blob_id bigint, label int, probs array<double>").write.parquet(
+        f"{tmp_path}/image_scores.parquet")
+    ranked = [r for r in image_scores.compare_image_models(spark, str(tmp_path)).orderBy("rank").collect() if r.run_id != "unlabelled"]
+    assert [(r.run_id, r["rank"], r.accuracy) for r in ranked] == [("best", 1, 1), ("a", 2, 1), ("b", 3, 1), ("tied", 4, 1), ("wrong", 5, 0)]
+
+
+def test_draws_are_uniform(spark):
+    rows = spark.range(8).withColumn("name", images.F.col("id") * 2)
+    drawn = sample_with_replacement(rows, "id", 400, seed=3).collect()
+    counts = np.bincount([r.id for r in drawn], minlength=8)
+    assert len(drawn) == 400 and counts.min() > 25 and counts.max() < 80 and all(r.name == 2 * r.id for r in drawn)
+    assert sample_with_replacement(rows.limit(0), "id", 5, seed=3).count() == 0
+
+
 def test_sample_with_replacement_is_repeatable(spark, landing):
     a = images.image_sample_with_replacement(spark, landing).orderBy("draw").collect()
     b = images.image_sample_with_replacement(spark, landing).orderBy("draw").collect()
