@@ -21,6 +21,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 # Strings long enough to be a key.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ENTROPY_WINDOW = 20
+# Windows are measured in pieces of so many, since finding a character takes longer the further back it stands.
+WINDOWS_PER_PIECE = 64
 # Bits per character above which a window of a character class looks random.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
 # Not secrets: documentation keys, and strings of digits and marks.
@@ -62,6 +64,16 @@ def match_spans(text: Column, pattern: str, kind: int, group: int = 0, least: in
 def highest_entropy(string: Column) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of the string.
 
+    Long strings are taken in pieces that overlap by less than a window, so each window lies in one of them.
+    """
+    begins = F.sequence(F.lit(1), F.greatest(F.char_length(string) - ENTROPY_WINDOW + 1, F.lit(1)), F.lit(WINDOWS_PER_PIECE))
+    return F.array_max(F.transform(begins, lambda at: let(
+        F.substr(string, at, F.lit(WINDOWS_PER_PIECE + ENTROPY_WINDOW - 1)), _entropy_of_piece)))
+
+
+def _entropy_of_piece(string: Column) -> Column:
+    """The largest entropy of any window of a short string.
+
     With ``c`` the count of each character, a window of ``n`` has the entropy
     ``log2(n) - sum(c * log2(c)) / n``.  Moving on by one character changes only
     the counts of the character that enters and of the one that leaves.
