@@ -23,10 +23,10 @@ from tokenizers import Tokenizer
 from modelyard.llm.words import once_per_worker, split_at_blanks, split_mark, text_slices
 from modelyard.sources.tables import read_table
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 # Ids held while packing; more documents than that are packed in several rounds.
-BUFFERED_IDS = 4_000_000
-TEXT_BYTES = 8_000_000  # of documents that are tokenised at once
+BUFFERED_IDS = 3_000_000
+TEXT_BYTES = 4_000_000  # of documents that are tokenised at once
 
 
 class WordIds(dict):
@@ -48,8 +48,10 @@ class WordIds(dict):
         words, order, begins = split_at_blanks(pc.replace_substring(texts, "\n", " "))
         parts = [split_mark(word) for word in words]
         new = list({".", ",", *(word for word, _ in parts)} - self.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = array("I", found.ids).tobytes()
+        for at in range(0, len(new), 4096):  # the library's results take far more memory than the ids
+            part = new[at:at + 4096]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[word] = array("I", found.ids).tobytes()
         known = [self[word] + self[mark] if mark else self[word] for word, mark in parts]
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         ids = np.frombuffer(b"".join(known), "<u4")
@@ -198,6 +200,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, size: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size, slack, TaskContext.get().partitionId() << 40)
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker have left
         for batch in text_slices(batches, "text", TEXT_BYTES):
             for doc, ids in zip(batch["doc_id"].to_pylist(), words().encode(batch["text"])):
                 packer.add(doc, ids.tobytes() + end)
