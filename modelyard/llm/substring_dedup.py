@@ -1,12 +1,11 @@
-"""Removal of passages that other documents have too, to the word.
+"""Removal of sentences that other documents have too, as parts of a longer passage.
 
-Every run of 25 words that occurs again is removed where it is not the first, so
-a longer passage goes whole, wherever in a sentence it begins or ends.
+Every run of consecutive sentences with 25 words or more is looked up in the whole
+corpus, and its sentences are removed where the run is not the first of its kind.
 
-Each run picks the smallest hash of its 13-word parts, and equal runs pick equal
-parts.  Neighbouring runs that pick the same part form a stretch.  Only stretches
-whose part was picked at several places are compared: first whole, then, for the
-ends of passages, run by run among the stretches that differ.
+A passage may be pasted into the middle of a sentence.  So sentences are cut
+further, before any word that has the lowest hash of the five words around it:
+these cuts depend on the nearest words only and travel with the passage.
 """
 
 from __future__ import annotations
@@ -22,136 +21,117 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm.storage import stored
+from modelyard.llm.words import text_slices
 from modelyard.sources.tables import read_table
 
-RUN_WORDS, PART_WORDS = 25, 13
-# Repeated parts are marked by this many bits of their hash; parts that share them only cost time.
-SLOT_BITS, BITMAP_BITS = 28, 15
-FACTOR, OTHER_FACTOR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-# A sentence ends with its stops and the white space after them, or with its line.
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+(?!\s)[^.!?\n]*)*(?:[.!?]+[ \t]*\n?|\n|$)")
+RUN_WORDS = 25
+SLICE_BYTES = 1_000_000
+# An odd factor and its inverse among 64-bit numbers, so that a run's hash doesn't depend on its place.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+STOPS = tuple(".!?")
 WORD = re.compile(r"\s*\S+\s*")
+RUNS = "doc_id bigint, name bigint, first int, n int, run bigint"
 
 
-def sentences(text: str) -> list[str]:
-    """The text cut into sentences; joined, they give the text again."""
-    return [s for s in SENTENCE.findall(text) if s]
+def powers(base: int, count: int) -> np.ndarray:
+    """The powers of ``base`` from 0 on, among 64-bit numbers."""
+    steps = np.full(count, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
-def stretches(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all runs and, of every stretch, its first run, text, first word and part.
+def part_starts(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where the parts of sentences begin, given the words' hashes and whether a sentence begins at each word."""
+    cuts = begins.copy()
+    if len(hashes) >= 5:
+        before2, before, here, after, after2 = (hashes[k:len(hashes) - 4 + k] for k in range(5))
+        lowest = (here < before) & (here < before2) & (here <= after) & (here <= after2)
+        one_sentence = ~(begins[1:-3] | begins[2:-2] | begins[3:-1] | begins[4:])
+        cuts[2:-2] |= lowest & one_sentence
+    return np.flatnonzero(cuts)
 
-    White space and the text around a run do not matter.
+
+def sentence_runs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first word, number of words and hash of the shortest runs that begin or end with each part.
+
+    Longer runs consist of these.  White space does not matter.
     """
     words = [(t or "").split() for t in texts]
     sizes = np.array([len(w) for w in words], np.int64)
-    count = int(sizes.sum()) - RUN_WORDS + 1
-    if count < 1:
-        return (np.empty(0, np.int64),) * 5
-    hashes = hash_array(np.array(list(chain.from_iterable(words)), object), categorize=False)
-    parts = np.zeros(len(hashes) - PART_WORDS + 1, np.uint64)
-    for k in range(PART_WORDS):
-        parts = parts * FACTOR + hashes[k:k + len(parts)]
-    # A run is its first and its last part, which share the word in the middle.
-    runs = mixed(parts[:count], parts[PART_WORDS - 1:])
-    picked = np.lib.stride_tricks.sliding_window_view(parts, PART_WORDS).argmin(axis=1) + np.arange(count)
-    text = np.repeat(np.arange(len(sizes)), sizes)[:count]
-    first = np.arange(count) - (np.cumsum(sizes) - sizes)[text]
-    whole = first + RUN_WORDS <= sizes[text]
-    begins = np.unique(picked[whole], return_index=True)[1]
-    return runs[whole].view(np.int64), begins, text[whole][begins], first[whole][begins], parts[picked[whole][begins]].view(np.int64)
-
-
-def mixed(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """A hash of two hashes in their order."""
-    return (one ^ (one >> np.uint64(29))) * OTHER_FACTOR + other
+    flat = list(chain.from_iterable(words))
+    if not flat:
+        return (np.empty(0, np.int64),) * 4
+    hashes = hash_array(np.array(flat, object), categorize=False)
+    ends = np.cumsum(sizes)
+    begins = np.array([True, *(w.endswith(STOPS) for w in flat[:-1])])
+    begins[(ends - sizes)[sizes > 0]] = True
+    borders = np.append(part_starts(hashes, begins), len(flat))
+
+    till = np.searchsorted(borders, borders[:-1] + RUN_WORDS)
+    since = np.searchsorted(borders, borders[1:] - RUN_WORDS, side="right") - 1
+    forward, backward = till < len(borders), since >= 0
+    runs = np.concatenate([np.stack([borders[:-1][forward], borders[till[forward]]], axis=1),
+                           np.stack([borders[since[backward]], borders[1:][backward]], axis=1)])
+    first, end = runs[np.unique(runs[:, 0] * (len(flat) + 1) + runs[:, 1], return_index=True)[1]].T
+    text = np.searchsorted(ends, first, side="right")
+    whole = end <= ends[text]
+    text, first, end = text[whole], first[whole], end[whole]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(FACTOR, len(flat)), dtype=np.uint64)])
+    run = (sums[end] - sums[first]) * powers(INVERSE, len(flat))[first] + (end - first).astype(np.uint64)
+    return text, first - (ends - sizes)[text], end - first, run.view(np.int64)
 
 
 def without_words(text: str, spans: list[dict[str, int]]) -> tuple[str, int]:
-    """The text without the words of these spans of runs, and how many sentences lost words."""
+    """The text without the words of these spans, and how many sentences lost words."""
     words = WORD.findall(text)
-    gone = np.zeros(len(words) + 1, np.int64)
+    change = np.zeros(len(words) + 1, np.int64)
     for span in spans:
-        gone[span["first"]] += 1
-        gone[span["first"] + span["n"] + RUN_WORDS - 1] -= 1
-    gone = np.cumsum(gone) > 0
-    ends = np.cumsum([0, *(len(s.split()) for s in sentences(text))])
-    lost = np.diff(np.concatenate([[0], np.cumsum(gone)])[ends])
-    return "".join(w for w, g in zip(words, gone.tolist()) if not g), int((lost > 0).sum())
-
-
-def repeated_parts(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the parts that were picked at several places."""
-    def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                yield pa.RecordBatch.from_arrays([pa.array(stretches(batch.column(0).slice(at, 200).to_pylist())[-1])], ["part"])
-
-    several = texts.mapInArrow(picked, "part bigint").groupBy("part").count().where("count > 1")
-    slot = F.col("part").bitwiseAND((1 << SLOT_BITS) - 1)
-    maps = several.groupBy(F.shiftright(slot, BITMAP_BITS).alias("at")).agg(
-        F.bitmap_construct_agg(slot.bitwiseAND((1 << BITMAP_BITS) - 1)).alias("bits")).toArrow()
-    bitmap = np.zeros((1 << SLOT_BITS - BITMAP_BITS, 1 << BITMAP_BITS - 3), np.uint8)
-    for at, bits in zip(maps["at"].to_pylist(), maps["bits"].to_pylist()):
-        bitmap[at] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
+        change[span["first"]] += 1
+        change[span["first"] + span["n"]] -= 1
+    gone = np.cumsum(change)[:-1] > 0
+    sentence = np.cumsum([False, *(w.rstrip().endswith(STOPS) for w in words[:-1])])
+    return "".join(w for w, g in zip(words, gone.tolist()) if not g), len(np.unique(sentence[gone]))
+
+
+def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of every text, with the text's id and hash."""
+    for part in text_slices(batches, "text", SLICE_BYTES):
+        text, first, n, run = sentence_runs(part["text"].to_pylist())
+        own = pa.array(text)
+        yield pa.RecordBatch.from_arrays(
+            [part["doc_id"].take(own), part["name"].take(own), pa.array(first.astype(np.int32)), pa.array(n.astype(np.int32)),
+             pa.array(run)], ["doc_id", "name", "first", "n", "run"])
 
 
 def drop_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Remove from every text the passages of 25 words or more that an earlier document or place has.
+    """Remove from every text the sentences in runs of 25 words or more that an earlier document or place has.
 
-    The first occurrence, by id (null first) and place, stays.  Adds
+    The first occurrence, by id (null first) and place, stays.  Where a repeated
+    passage begins or ends within a sentence, that sentence loses only parts that
+    lie in the passage as a whole, so a few words can stay at either end.  Adds
     ``n_removed``, the number of sentences that lost words; other columns and all
     rows stay, and a null text stays null.  Identical rows count as one document.
     """
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("bigint").alias("doc_id"),
                        F.xxhash64(text_col).alias("name"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_parts(rows.select("text")))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                runs, begins, text, first, own = stretches(part["text"].to_pylist())
-                ends = np.append(begins[1:], len(runs))[:len(begins)]
-                slots = own & ((1 << SLOT_BITS) - 1)
-                several = (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-                sizes = (ends - begins)[several]
-                edges = runs.view(np.uint64)[begins[several]], runs.view(np.uint64)[ends[several] - 1]
-                stretch = mixed(*edges) + sizes.astype(np.uint64) * FACTOR
-                lists = pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), runs[np.repeat(several, ends - begins)])
-                text = pa.array(text[several])
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(text), part["name"].take(text), pa.array(first[several].astype(np.int32)),
-                     pa.array(own[several]), pa.array(stretch.view(np.int64)), lists],
-                    ["doc_id", "name", "first", "part", "stretch", "runs"])
-
-    places = rows.select("doc_id", "name", "text").mapInArrow(
-        compared, "doc_id bigint, name bigint, first int, part bigint, stretch bigint, runs array<bigint>")
-    here = F.struct("doc_id", "name", "first")
-
-    def later(found: DataFrame, key: str, originals: DataFrame) -> DataFrame:
-        return found.join(originals, key).where(~here.eqNullSafe(F.col("original"))).select("doc_id", "name", "first", "n")
-
-    kinds = places.groupBy("stretch").agg(F.min(F.struct("doc_id", "name", "first", "part", "runs")).alias("own"))
-    kinds = stored(kinds.select("stretch", "own.*"), "different-stretches")
-    copies = later(places.select("doc_id", "name", "first", "stretch", F.size("runs").alias("n")), "stretch",
-                   kinds.select("stretch", here.alias("original")))
-    # The first place of a run is always in the first of equal stretches.
-    varied = kinds.join(kinds.groupBy("part").count().where("count > 1").select("part"), "part")
-    single = varied.select("doc_id", "name", "first", F.posexplode("runs").alias("at", "run")).select(
-        "doc_id", "name", (F.col("first") + F.col("at")).alias("first"), "run", F.lit(1).alias("n"))
-    ends = later(single, "run", single.groupBy("run").agg(F.min(here).alias("original")))
-    spans = copies.union(ends).groupBy("doc_id", "name").agg(F.collect_list(F.struct("first", "n")).alias("spans"))
-    spans = stored(spans.withColumnRenamed("doc_id", "id"), "repeated-passages")
+    runs = rows.select("doc_id", "name", "text").mapInArrow(all_runs, RUNS)
+    several = runs.groupBy("run").count().where("count > 1").select("run")
+    places = stored(runs.join(several, "run", "left_semi"), "repeated-runs")
+
+    place = F.struct("doc_id", "name", "first")
+    originals = places.groupBy("run").agg(F.min(place).alias("original"))
+    later = places.join(originals, "run").where(~place.eqNullSafe(F.col("original")))
+    # A set, since rows that are repeated as a whole name the same places.
+    spans = later.groupBy("doc_id", "name").agg(F.collect_set(F.struct("first", "n")).alias("spans"))
+    spans = stored(spans.withColumnRenamed("doc_id", "id").withColumnRenamed("name", "of"), "repeated-passages")
 
     @F.arrow_udf("struct<text:string,n_removed:int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         done = [without_words(t, own) if own else (t, 0) for t, own in zip(texts.to_pylist(), spans.to_pylist())]
         return pa.array([{"text": t, "n_removed": n} for t, n in done], pa.struct([("text", pa.string()), ("n_removed", pa.int32())]))
 
-    joined = rows.join(spans.withColumnRenamed("name", "of"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("name") == F.col("of")), "left")
+    joined = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("name") == F.col("of")), "left")
     done = joined.withColumn("done", cut("text", "spans"))
     kept = [(F.col("done.text") if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns if c.lower() != "n_removed"]
     return done.select(*kept, F.col("done.n_removed").cast("bigint").alias("n_removed"))
