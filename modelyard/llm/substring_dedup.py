@@ -5,7 +5,8 @@ corpus, and its sentences are removed where the run is not the first of its kind
 
 A passage may be pasted into the middle of a sentence.  So sentences are cut
 further, before any word that has the lowest hash of the five words around it:
-these cuts depend on the nearest words only and travel with the passage.
+these cuts depend on the nearest words only and travel with the passage.  Equal
+words count as lowest together, so a word repeated on and on is cut as well.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def part_starts(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
     cuts = begins.copy()
     if len(hashes) >= 5:
         before2, before, here, after, after2 = (hashes[k:len(hashes) - 4 + k] for k in range(5))
-        lowest = (here < before) & (here < before2) & (here <= after) & (here <= after2)
+        lowest = (here <= before) & (here <= before2) & (here <= after) & (here <= after2)
         one_sentence = ~(begins[1:-3] | begins[2:-2] | begins[3:-1] | begins[4:])
         cuts[2:-2] |= lowest & one_sentence
     return np.flatnonzero(cuts)
