@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.plans import (census, digits, entities, evaluation, image_release, image_scores, images, monitoring,
-                             releases, runs, scoring, training)
+from modelyard.plans import (census, decisions, digits, entities, evaluation, image_release, image_scores, images,
+                             monitoring, releases, runs, scoring, training)
 
-JOB_MODULES = (evaluation, image_scores, census, training, releases, scoring, monitoring, entities, runs, images,
+JOB_MODULES = (evaluation, image_scores, census, training, releases, scoring, decisions, monitoring, entities, runs, images,
                image_release, digits)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.operators import metrics as M
+from modelyard.operators.calibration import calibration_stairs
 from modelyard.session import new_work_dir
 from modelyard.sources.tables import read_table
 
@@ -24,6 +25,7 @@ JOBS = (
     "auc_roc_binned",
     "compare_binary_runs",
     "metrics_json_roundtrip",
+    "calibrate_model_runs",
 )
 
 # Field names and types of the metrics document a release run writes.
@@ -55,6 +57,11 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.confusion_counts(holdout_rows(spark, data_dir), ["run_id"])
 
 
+def calibrate_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each run's stated probabilities come true, as a rising staircase over the probability."""
+    return calibration_stairs(holdout_rows(spark, data_dir), "run_id")
+
+
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each run; NULL where the ratio is undefined."""
     return M.precision_recall(confusion_counts(spark, data_dir), ["run_id"])
