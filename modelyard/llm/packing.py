@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
@@ -20,17 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from modelyard.llm.words import once_per_worker, split_at_blanks, split_mark, text_slices
+from modelyard.llm.words import once_per_worker, split_at_blanks, text_slices
 from modelyard.sources.tables import read_table
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 # Ids held while packing; more documents than that are packed in several rounds.
 BUFFERED_IDS = 3_000_000
-TEXT_BYTES = 4_000_000  # of documents that are tokenised at once
+TEXT_BYTES = 6_000_000  # of documents that are tokenised at once
 
 
 class WordIds(dict):
-    """Token ids, as bytes, by the text between blanks; emptied when it holds ``CACHED_WORDS``.
+    """Token ids, as bytes, by the text between blanks.
+
+    When it holds ``CACHED_WORDS``, the later half goes: frequent words come early.
 
     For vocabularies whose tokens never span white space, where the ids of a
     text are those of its words in a row.
@@ -44,15 +47,18 @@ class WordIds(dict):
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self) >= CACHED_WORDS:
-            self.clear()
+            for word in list(self)[CACHED_WORDS // 2:]:
+                del self[word]
         words, order, begins = split_at_blanks(pc.replace_substring(texts, "\n", " "))
-        parts = [split_mark(word) for word in words]
-        new = list({".", ",", *(word for word, _ in parts)} - self.keys())
+        # Tokens never join a letter and a mark, so a word and the marks after it are looked up apart.
+        heads = [word.rstrip(punctuation) for word in words]
+        parts = [(head, word[len(head):]) if head.isalpha() else (word, "") for head, word in zip(heads, words)]
+        new = list({*(word for word, _ in parts), *(marks for _, marks in parts)} - self.keys())
         for at in range(0, len(new), 4096):  # the library's results take far more memory than the ids
             part = new[at:at + 4096]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self[word] = array("I", found.ids).tobytes()
-        known = [self[word] + self[mark] if mark else self[word] for word, mark in parts]
+        known = [self[word] + self[marks] if marks else self[word] for word, marks in parts]
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         ids = np.frombuffer(b"".join(known), "<u4")
         lengths = sizes[order]
