@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 
+from modelyard.functions.image_arrays import SAMPLES_PER_GROUP, decoded_images
 from modelyard.functions.png import encode_png
 from modelyard.operators.landed_images import sample_with_replacement
 from modelyard.operators.runs import read_run_log, scalar_metrics
@@ -81,6 +82,26 @@ def test_names_scan_and_quarantine(spark, landing):
     assert set(resized[2]) == {200}
 
 
+def test_decoded_images_are_handed_back_in_bounded_groups():
+    # Made-up images: many small ones, one without samples and a large one.
+    small, large = np.full(SAMPLES_PER_GROUP // 10, 7, np.uint8), np.full(3 * SAMPLES_PER_GROUP, 9, np.uint8)
+    images = [(True, 1, len(small), 1, small)] * 25 + [(False, None, None, None, None), (True, 1, len(large), 1, large)]
+    taken = 0
+
+    def read():
+        nonlocal taken
+        for taken, image in enumerate(images, 1):
+            yield image
+
+    groups = []
+    for group in decoded_images(read(), "ok"):
+        groups.append(group)
+        assert taken == sum(map(len, groups))  # nothing is decoded ahead of its group
+    assert [len(group) for group in groups] == [10, 10, 7]
+    last = groups[-1].field("pixels")
+    assert last[5].as_py() is None and last[0].values.to_numpy().tolist() == small.tolist() and len(last[6]) == len(large)
+
+
 def test_archives_expand_members(spark, landing):
     members = {r.member: r for r in images.expand_image_archives(spark, landing).collect()}
     assert set(members) == {"pack/cat_1.png", "pack/cat_2.png"}
