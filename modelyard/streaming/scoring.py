@@ -19,6 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from modelyard.operators import scoring as SC
 from modelyard.sources.requests import first_deliveries
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("model_name", T.StringType()),
@@ -57,8 +59,18 @@ def start_scoring_stream(spark: SparkSession, source_dir: str, out_dir: str, che
         deliveries = requests.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(
             ["request_id", "received_at"])
 
+    adaptive = spark.conf.get(ADAPTIVE)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_scoring(batch.sparkSession, first_deliveries(batch), model, out_dir, batch_id=batch_id)
+        # A stream turns adaptive execution off for its state.  Without it the rows of a
+        # model and day are not gathered, and every task writes a file for each of them.
+        session = batch.sparkSession
+        own = session.conf.get(ADAPTIVE)
+        session.conf.set(ADAPTIVE, adaptive)
+        try:
+            run_scoring(session, first_deliveries(batch), model, out_dir, batch_id=batch_id)
+        finally:
+            session.conf.set(ADAPTIVE, own)
 
     writer = deliveries.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

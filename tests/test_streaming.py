@@ -83,6 +83,18 @@ def test_stream_keeps_the_earliest_delivery_in_any_order(spark, sf0001):
     assert {(r.request_id, r.pos) for r in stream_rejects(spark, f"{work}/out").collect()} == {(1, 0), (1, 1), (2, 0), (2, 1), (3, None)}
 
 
+def test_stream_gathers_the_audit_rows_of_a_model_and_day(spark, sf0001, tmp_path):
+    training.load_release_model(spark, sf0001).write().save(f"{tmp_path}/model")
+    at = dt.datetime(2026, 2, 3, 9)
+    # Made-up requests of one model and day, enough for every task to get some.
+    rows = [(i, "m", "c", at, at, "[1, 2]") for i in range(200)]
+    spark.createDataFrame(rows, REQUEST_SCHEMA).write.parquet(f"{tmp_path}/landing")
+    start_scoring_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ckpt", f"{tmp_path}/model").awaitTermination()
+    for table in ("audit_inputs", "audit_predictions"):
+        assert len(glob.glob(f"{tmp_path}/out/{table}/batch_id=0/model=m/day=*/*.parquet")) == 1
+    assert stream_audit_rows(spark, f"{tmp_path}/out").count() == 400
+
+
 def test_run_metrics_stream_equals_batch_with_replay(spark, sf0001):
     work = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
     landing, versions, ckpt = f"{work}/landing", f"{work}/versions", f"{work}/ckpt"
