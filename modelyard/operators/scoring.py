@@ -47,12 +47,15 @@ def check_payloads(requests: DataFrame, vocabulary: dict[str, list[str]]) -> Dat
     parsed = requests.select("request_id", "model_name", "received_at",
                              RQ.payload_elements(RQ.parsed_payload(F.col("payload"))).alias("_elements"),
                              RQ.element_texts(F.col("payload")).alias("_texts"))
-    rows = parsed.select(
+    # The facts of a payload are taken before its elements become rows; else every row carries all of them.
+    checked = parsed.select(
         "request_id", "model_name", "received_at",
         F.when(F.col("_elements").isNull(), F.lit("not_json_array"))
         .when(F.array_size("_elements") == 0, F.lit("empty")).alias("payload_reason"),
         F.coalesce(F.array_size("_elements"), F.lit(0)).cast("int").alias("n_records"),
-        F.posexplode_outer(RQ.checked_elements(F.col("_elements"), vocabulary, F.col("_texts"))).alias("pos", "c"))
+        RQ.checked_elements(F.col("_elements"), vocabulary, F.col("_texts")).alias("_checked"))
+    rows = checked.select("request_id", "model_name", "received_at", "payload_reason", "n_records",
+                          F.posexplode_outer("_checked").alias("pos", "c"))
     return rows.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "model_name", "received_at",
         "payload_reason", "n_records", F.col("c.input").alias("input"), F.col("c.reason").alias("reason"),

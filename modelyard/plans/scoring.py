@@ -70,7 +70,8 @@ def run_scoring(spark: SparkSession, requests: DataFrame, model, out_dir: str,
     try:
         SC.claim_batch(outcomes, f"{out_dir}/batches", batch_id)
         SC.write_batch(SC.request_results(outcomes), run.results, batch_id)
-        SC.write_batch(SC.request_rejects(outcomes), run.rejects, batch_id)
+        # Rejects are few and spread over all tasks; gathered, they take few files.
+        SC.write_batch(SC.request_rejects(outcomes).hint("rebalance"), run.rejects, batch_id)
         SC.write_batch(SC.audit_inputs(outcomes), run.audit_inputs, batch_id, ("model", "day"))
         SC.write_batch(SC.audit_predictions(outcomes), run.audit_predictions, batch_id, ("model", "day"))
     finally:

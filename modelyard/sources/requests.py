@@ -113,19 +113,23 @@ def type_column(name: str) -> str:
     return f"_type_{name}"
 
 
-def _reason(fields: Column, types: dict[str, Column], vocabulary: dict[str, list[str]] | None) -> Column:
+def _value(field: Column, kind: Column, name: str) -> Column:
+    """The field as its feature's type; NULL if absent, null or of another JSON type."""
+    if name in NUMERIC:
+        return F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(field, "$", "int"))
+    return F.when(kind == "STRING", F.try_variant_get(field, "$", "string"))
+
+
+def _reason(element: Column, vocabulary: dict[str, list[str]] | None) -> Column:
+    """Why an element cannot be scored, from its field types and feature values."""
     missing = F.lit(False)
     nulls = F.lit(False)
     wrong = F.lit(False)
     for c in FEATURES:
-        missing = missing | types[c].isNull()
-        nulls = nulls | (types[c] == "VOID")
-        if c in NUMERIC:
-            ok = types[c].isin(_INTEGER_TYPES) & F.try_variant_get(fields[c], "$", "int").isNotNull()
-        else:
-            ok = types[c] == "STRING"
-        wrong = wrong | ~ok
-    reason = (F.when(fields.isNull(), F.lit("not_object"))
+        missing = missing | element[type_column(c)].isNull()
+        nulls = nulls | (element[type_column(c)] == "VOID")
+        wrong = wrong | element[c].isNull()
+    reason = (F.when(~element["is_object"], F.lit("not_object"))
               .when(missing, F.lit("missing_field"))
               .when(nulls, F.lit("null_field"))
               .when(wrong, F.lit("wrong_type")))
@@ -134,22 +138,11 @@ def _reason(fields: Column, types: dict[str, Column], vocabulary: dict[str, list
         for c in CATEGORICAL:
             # The vocabulary is the fitted model's own category list: small and
             # already on the driver, so it travels with the expression.
-            unseen = unseen | ~F.try_variant_get(fields[c], "$", "string").isin(vocabulary[c])
+            unseen = unseen | ~element[c].isin(vocabulary[c])
         reason = reason.when(unseen, F.lit("unseen_category"))
     return reason
 
 
-def _values(fields: Column, types: dict[str, Column]) -> list[Column]:
-    out = []
-    for c in FEATURES:
-        if c in NUMERIC:
-            value = F.when(types[c].isin(_INTEGER_TYPES), F.try_variant_get(fields[c], "$", "int"))
-        else:
-            value = F.when(types[c] == "STRING", F.try_variant_get(fields[c], "$", "string"))
-        out.append(value.alias(c))
-    return out
-
-
 def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None = None,
                      texts: Column | None = None) -> Column:
     """Per element of an ``array<variant>``: struct(input, reason, the 14 typed features).
@@ -163,9 +156,9 @@ def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None =
     missing field, a null or another JSON type gives NULL.
 
     The work is staged in chained array transforms so that each element's
-    field map and field types are computed once, and the result is exploded
-    by the caller: the generator keeps the optimiser from copying the checks
-    into every column that uses them.
+    field map, field types and values are computed once, and the result is
+    exploded by the caller: the generator keeps the optimiser from copying the
+    checks into every column that uses them.
     """
     sent = F.array().cast("array<string>") if texts is None else texts
     with_fields = F.transform(elements, lambda e, i: F.struct(
@@ -174,13 +167,12 @@ def checked_elements(elements: Column, vocabulary: dict[str, list[str]] | None =
         s["input"].alias("input"), s["fields"].alias("fields"),
         *[field_type(s["fields"], c).alias(type_column(c)) for c in FEATURES]))
 
-    def check(s: Column) -> Column:
-        types = {c: s[type_column(c)] for c in FEATURES}
-        return F.struct(s["input"],
-                        _reason(s["fields"], types, vocabulary).alias("reason"),
-                        *_values(s["fields"], types))
-
-    return F.transform(with_types, check)
+    with_values = F.transform(with_types, lambda s: F.struct(
+        s["input"].alias("input"), s["fields"].isNotNull().alias("is_object"),
+        *[s[type_column(c)].alias(type_column(c)) for c in FEATURES],
+        *[_value(s["fields"][c], s[type_column(c)], c).alias(c) for c in FEATURES]))
+    return F.transform(with_values, lambda s: F.struct(
+        s["input"].alias("input"), _reason(s, vocabulary).alias("reason"), *[s[c].alias(c) for c in FEATURES]))
 
 
 def request_json_scan(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -92,6 +92,7 @@ def test_stream_gathers_the_audit_rows_of_a_model_and_day(spark, sf0001, tmp_pat
     start_scoring_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/ckpt", f"{tmp_path}/model").awaitTermination()
     for table in ("audit_inputs", "audit_predictions"):
         assert len(glob.glob(f"{tmp_path}/out/{table}/batch_id=0/model=m/day=*/*.parquet")) == 1
+    assert len(glob.glob(f"{tmp_path}/out/rejects/batch_id=0/*.parquet")) == 1
     assert stream_audit_rows(spark, f"{tmp_path}/out").count() == 400
 
 
